@@ -152,12 +152,12 @@ def time_gap_stats(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     crossing = buckets.select("address", "variant", (F.col("_lo") - F.lag("_hi").over(w_b)).alias("gap"))
     gaps = inner.unionByName(crossing).where(F.col("gap").isNotNull())
     minutes = F.col("gap") / F.lit(60.0)
-    aggs = []
-    for suffix, variant in (("", "all"), ("_sender", "in"), ("_receiver", "out")):
-        x = F.when(F.col("variant") == variant, minutes)
-        aggs += [F.avg(x).alias(f"mean_time_diff_transaction{suffix}"),
-                 F.stddev_samp(x).alias(f"std_time_diff_transaction{suffix}")]
-    return gaps.groupBy("address").agg(*aggs)
+    variants = (("", "all"), ("_sender", "in"), ("_receiver", "out"))
+    means = [F.avg(F.when(F.col("variant") == v, minutes)).alias(f"mean_time_diff_transaction{s}")
+             for s, v in variants]
+    stds = [F.stddev_samp(F.when(F.col("variant") == v, minutes)).alias(f"std_time_diff_transaction{s}")
+            for s, v in variants]
+    return gaps.groupBy("address").agg(*means, *stds)
 
 
 def balance_stats(grain: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
