@@ -28,11 +28,9 @@ HASH_BINS = 1 << 16
 def clean_features(df: DataFrame) -> DataFrame:
     """Nulls and infinities become 0, a lifetime of 0 becomes 1, and the three
     transactions-per-minute rates are recomputed with that lifetime."""
-    cols = []
-    for c in FEATURES:
-        x = F.col(c).cast("double")
-        cols.append(F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), F.lit(0.0)).otherwise(x).alias(c))
-    df = df.select("address", *cols, F.col(TARGET).cast("int").alias(TARGET))
+    finite = [F.nanvl(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES]
+    df = df.select("address", *finite, F.col(TARGET).cast("int").alias(TARGET))
+    df = df.replace([float("inf"), float("-inf")], 0.0, subset=list(FEATURES)).fillna(0.0, subset=list(FEATURES))
     df = df.withColumn("lifetime", F.when(F.col("lifetime") == 0, F.lit(1.0)).otherwise(F.col("lifetime")))
     for s in ("", "_sender", "_receiver"):
         df = df.withColumn(f"mean_transactions{s}", F.col(f"count_transactions{s}") / F.col("lifetime"))

@@ -85,9 +85,12 @@ def scope_rows(rows: DataFrame, targets: DataFrame) -> DataFrame:
 def address_features(rows: DataFrame, rates: DataFrame, markets: DataFrame, illicit: DataFrame,
                      targets: DataFrame | None = None,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """The 62-column table (address, 60 features, illicit) of a period ledger."""
-    if targets is not None:
-        rows = scope_rows(rows, targets)
+    """The 62-column table (address, 60 features, illicit) of a period ledger.
+
+    With ``targets``, ``rows`` must hold every row of each transaction a target
+    takes part in (see ``scope_rows``); transactions without a target may be
+    present or not, the result is the same.
+    """
     rows_tx = with_tx_stats(rows)
     grain = tx_address_grain(rows_tx)
     own_rows, own_grain = address_rows(rows_tx), grain

@@ -8,7 +8,7 @@ feature table restricts to the selected addresses and is written once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.operators import address_features as af
@@ -16,7 +16,7 @@ from chainlens.operators import feature_table as ft
 from chainlens.operators import network, tx_stats
 from chainlens.operators.ledger import read_ledger_rows
 from chainlens.plans.preparation import selected
-from chainlens.session import work_folder
+from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources.reference_lists import read_euro_rates, read_illicit_addresses, read_markets
 
 SIDES = ft.SIDES
@@ -125,17 +125,26 @@ def illicit_target(spark: SparkSession, folder: str, period: int = 1) -> DataFra
 
 
 def class_counts(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
-    from pyspark.sql import Window
-
     counts = illicit_target(spark, folder, period).groupBy(ft.TARGET).agg(F.count(F.lit(1)).alias("n"))
+    # At most two rows (one per class) reach this window.
     total = F.sum("n").over(Window.partitionBy())
     return counts.select(ft.TARGET, "n", (F.col("n") / total).alias("share"))
 
 
 def feature_table(spark: SparkSession, folder: str, period: int = 1, population: str = "selected") -> DataFrame:
-    """Plan of the 62-column table; ``population`` 'selected' or 'all' addresses."""
+    """Plan of the 62-column table; ``population`` 'selected' or 'all' addresses.
+
+    For the selected population, the selection and the ledger rows of the
+    transactions it touches are checkpointed first (shared checkpoint folder):
+    every feature pass then reads those materialised rows instead of
+    re-resolving the whole period, and size checks of the selection are cheap.
+    """
+    checkpoint_root(spark)
     rows = _rows(spark, folder, period)
-    targets = selected(spark, folder, period) if population == "selected" else None
+    targets = None
+    if population == "selected":
+        targets = selected(spark, folder, period).checkpoint()
+        rows = ft.scope_rows(rows, targets).checkpoint()
     return ft.address_features(rows, read_euro_rates(spark, folder), read_markets(spark, folder),
                                read_illicit_addresses(spark, folder), targets)
 
