@@ -49,7 +49,7 @@ def _next_round(state: DataFrame, edges: DataFrame) -> DataFrame:
     joined = state.join(votes, ["threshold", "address"], "left")
     share = F.coalesce(F.col("num"), F.lit(0)).cast("double") / F.col("den").cast("double")
     new = F.when(F.col("den") == 0, 1).when(share < F.col("threshold"), 0).otherwise(1)
-    return joined.drop("num").withColumn("new", new.cast("int"))
+    return joined.withColumn("new", new.cast("int")).drop("num")
 
 
 def propagate_fixed(neighbours: DataFrame, labelled: DataFrame, rounds: int = 3,

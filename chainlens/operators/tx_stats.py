@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import coins
 
-IS_IN = F.col("side") == "in"
-IS_OUT = F.col("side") == "out"
+
+def _is_in():
+    return F.col("side") == "in"
+
+
+def _is_out():
+    return F.col("side") == "out"
 
 
 def _nonzero(c):
@@ -25,18 +30,18 @@ def fee_per_tx(rows: DataFrame) -> DataFrame:
     Unresolved inputs add nothing; a transaction without outputs has no fee.
     """
     agg = rows.groupBy("txid").agg(
-        F.count(F.when(IS_IN, 1)).alias("n_in"),
-        F.count(F.when(IS_OUT, 1)).alias("n_out"),
-        F.sum(F.when(IS_IN, F.col("sat"))).alias("sat_in"),
-        F.sum(F.when(IS_OUT, F.col("sat"))).alias("sat_out"))
+        F.count(F.when(_is_in(), 1)).alias("n_in"),
+        F.count(F.when(_is_out(), 1)).alias("n_out"),
+        F.sum(F.when(_is_in(), F.col("sat"))).alias("sat_in"),
+        F.sum(F.when(_is_out(), F.col("sat"))).alias("sat_out"))
     fee_sat = F.when(F.col("n_out") > 0, F.coalesce("sat_in", F.lit(0)) - F.coalesce("sat_out", F.lit(0)))
     return agg.where(F.col("n_in") > 0).select("txid", coins(fee_sat).alias("fee"))
 
 
 def rows_per_tx(rows: DataFrame) -> DataFrame:
     """(txid, in_n, out_n, tot_n): rows per side, null for a side without rows."""
-    agg = rows.groupBy("txid").agg(F.count(F.when(IS_IN, 1)).alias("n_in"),
-                                   F.count(F.when(IS_OUT, 1)).alias("n_out"))
+    agg = rows.groupBy("txid").agg(F.count(F.when(_is_in(), 1)).alias("n_in"),
+                                   F.count(F.when(_is_out(), 1)).alias("n_out"))
     in_n, out_n = _nonzero(F.col("n_in")), _nonzero(F.col("n_out"))
     return agg.select("txid", in_n.alias("in_n"), out_n.alias("out_n"), (in_n + out_n).alias("tot_n"))
 
@@ -56,10 +61,10 @@ def with_tx_stats(rows: DataFrame) -> DataFrame:
     exchange, and every later (address, txid) grouping reuses its partitioning.
     """
     w = Window.partitionBy("txid")
-    n_in = F.count(F.when(IS_IN, 1)).over(w)
-    n_out = F.count(F.when(IS_OUT, 1)).over(w)
-    sat_in = F.sum(F.when(IS_IN, F.col("sat"))).over(w)
-    sat_out = F.sum(F.when(IS_OUT, F.col("sat"))).over(w)
+    n_in = F.count(F.when(_is_in(), 1)).over(w)
+    n_out = F.count(F.when(_is_out(), 1)).over(w)
+    sat_in = F.sum(F.when(_is_in(), F.col("sat"))).over(w)
+    sat_out = F.sum(F.when(_is_out(), F.col("sat"))).over(w)
     df = rows.select("*", n_in.alias("_n_in"), n_out.alias("_n_out"),
                      sat_in.alias("_sat_in"), sat_out.alias("_sat_out"))
     in_n, out_n = _nonzero(F.col("_n_in")), _nonzero(F.col("_n_out"))

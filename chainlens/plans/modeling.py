@@ -7,12 +7,15 @@ that period reads the written table.
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.ml import metrics, prep
+from chainlens.ml.stacking import DEFAULT_WORKERS, parallel_map
 from chainlens.ml.models import MODEL_NAMES, PRESETS, FittedModel, fit_model
 from chainlens.operators.feature_table import FEATURES, TARGET
 from chainlens.plans.features import feature_table
@@ -151,7 +154,8 @@ def _summarise(spark: SparkSession, model: str, folds: list[dict]) -> list[tuple
 
 
 def model_shortlist_cv(spark: SparkSession, folder: str, period: int = 1,
-                       models: tuple[str, ...] = MODEL_NAMES, log: str | None = None) -> DataFrame:
+                       models: tuple[str, ...] = MODEL_NAMES, log: str | None = None,
+                       workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Five-fold CV of the preset models: mean and sample std per (model, metric, part).
 
     The score rows are appended to the metrics log (``log`` folder, default a
@@ -159,9 +163,9 @@ def model_shortlist_cv(spark: SparkSession, folder: str, period: int = 1,
     """
     folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class")
     folds = folds.persist()
-    rows = []
-    for name in models:
-        rows += _summarise(spark, name, cross_validate(spark, folds, name))
+    per_model = parallel_map(lambda name: _summarise(spark, name, cross_validate(spark, folds, name)),
+                             models, workers)
+    rows = [r for part in per_model for r in part]
     folds.unpersist()
     result = spark.createDataFrame(rows, "model string, metric string, part string, mean double, std double")
     append_metrics(spark, result, "model_shortlist_cv", log)
@@ -178,8 +182,6 @@ def cv_score_summary(spark: SparkSession, folder: str, period: int = 1,
 
 def append_metrics(spark: SparkSession, rows: DataFrame, job: str, log: str | None = None) -> str:
     """Append metric rows with job name and run id to the Parquet metrics log."""
-    import uuid
-
     path = log or work_folder(spark, "metrics_log")
     run_id = uuid.uuid4().hex[:12]
     packed = rows.select(F.lit(job).alias("job"), F.lit(run_id).alias("run_id"),
@@ -190,51 +192,55 @@ def append_metrics(spark: SparkSession, rows: DataFrame, job: str, log: str | No
 
 
 def holdout_evaluation(spark: SparkSession, folder: str, period: int = 1,
-                       models: tuple[str, ...] = MODEL_NAMES, log: str | None = None) -> DataFrame:
+                       models: tuple[str, ...] = MODEL_NAMES, log: str | None = None,
+                       workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Test-set metrics of every preset fitted on the training rows."""
     train, test = train_rows(spark, folder, period), test_rows(spark, folder, period)
-    parts = []
-    for name in models:
+    def evaluate(name: str) -> list:
         model = fit_upsampled(name, train)
-        parts.append(metrics.confusion_counts(scored(model, test)).select(F.lit(name).alias("model"), "*"))
-    result = reduce(DataFrame.unionByName, parts)
-    result = spark.createDataFrame(result.collect(), result.schema)
+        return metrics.confusion_counts(scored(model, test)).select(F.lit(name).alias("model"), "*").collect()
+
+    rows = [r for part in parallel_map(evaluate, models, workers) for r in part]
+    result = spark.createDataFrame(rows, "model string, tn bigint, fp bigint, fn bigint, tp bigint, "
+                                         "precision double, recall double, f1 double, roc_auc double")
     append_metrics(spark, result, "holdout_evaluation", log)
     return result
 
 
-# Reduced grids used by default; the full grids of the presets are passed as ``grids``.
+# Grids searched by default (two settings per model around its preset); the presets'
+# full grids are passed as ``grids``.
 DEFAULT_GRIDS: dict[str, list[dict]] = {
-    "decision_tree": [{"max_depth": d, "max_features": f} for d in (6, 18) for f in (10, 30)],
-    "gaussian_nb": [{"var_smoothing": v} for v in (1e-9, 2.85e-4, 1e-2)],
-    "logistic_regression": [{"C": c, "l1_ratio": r} for c in (0.1, 2.0) for r in (0.0, 0.6)],
-    "knn": [{"k": k} for k in (1, 3, 5)],
+    "decision_tree": [{"max_depth": d, "max_features": 30} for d in (6, 18)],
+    "gaussian_nb": [{"var_smoothing": v} for v in (1e-9, 2.85e-4)],
+    "logistic_regression": [{"C": c, "l1_ratio": 0.0} for c in (0.1, 2.0)],
+    "knn": [{"k": k} for k in (3, 5)],
     "random_forest": [{"n_trees": n, "max_depth": 18, "max_features": 10} for n in (20, 100)],
-    "adaboost": [{"rounds": r, "learning_rate": lr} for r in (25, 100) for lr in (0.5, 0.9)],
-    "gradient_boosting": [{"n_trees": n, "max_depth": 5, "learning_rate": 0.3, "max_features": 10} for n in (20, 50)],
-    "regularised_boosting": [{"n_trees": n, "max_depth": 9, "learning_rate": 0.7, "min_gain": g}
-                             for n in (20,) for g in (0.0, 0.3)],
+    "adaboost": [{"rounds": r, "learning_rate": 0.9} for r in (50, 250)],
+    "gradient_boosting": [{"n_trees": n, "max_depth": 9, "learning_rate": 0.3, "max_features": 10}
+                          for n in (50, 200)],
+    "regularised_boosting": [{"n_trees": 100, "max_depth": 9, "learning_rate": 0.7, "min_gain": g}
+                             for g in (0.0, 0.3)],
 }
 
 
 def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
-                       grids: dict[str, list[dict]] | None = None, log: str | None = None) -> DataFrame:
+                       grids: dict[str, list[dict]] | None = None, log: str | None = None,
+                       workers: int = DEFAULT_WORKERS) -> DataFrame:
     """CV scores of every grid point per model; ``best`` marks the highest mean test recall."""
     grids = grids or DEFAULT_GRIDS
     folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class").persist()
-    rows = []
-    import json
+    jobs = [(name, point) for name, grid in grids.items() for point in grid]
 
-    for name, grid in grids.items():
-        for point in grid:
-            for model, metric, part, mean, std in _summarise(spark, name, cross_validate(spark, folds, name,
-                                                                                      params=point)):
-                rows.append((model, json.dumps(point, sort_keys=True), metric, part, mean, std))
+    def run(job):
+        name, point = job
+        return [(model, json.dumps(point, sort_keys=True), metric, part, mean, std)
+                for model, metric, part, mean, std in _summarise(spark, name, cross_validate(
+                    spark, folds, name, params=point))]
+
+    rows = [r for part in parallel_map(run, jobs, workers) for r in part]
     folds.unpersist()
     df = spark.createDataFrame(rows, "model string, params string, metric string, part string, mean double, std double")
     recall = df.where((F.col("metric") == "recall") & (F.col("part") == "test"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("model").orderBy(F.col("mean").desc_nulls_last(), F.col("params"))
     best = recall.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
         "model", "params", F.lit(True).alias("best"))
@@ -244,42 +250,65 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
 
 
 def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
-                              models: tuple[str, ...] = ("logistic_regression", "gaussian_nb"),
-                              max_features: int = 5, candidates: tuple[str, ...] = FEATURES,
-                              log: str | None = None) -> DataFrame:
-    """Greedy forward selection per model: add the feature with the best mean CV F1 each step.
-
-    Returns one row per (model, size) with the chosen subset and its F1;
-    ``best`` marks the size with the highest F1.
+                              models: tuple[str, ...] = ("gaussian_nb", "knn"),
+                              max_features: int = 3, candidates: dict[str, tuple[str, ...]] | None = None,
+                              log: str | None = None, workers: int = DEFAULT_WORKERS) -> DataFrame:
+    """Greedy forward selection per model: each step adds the candidate with the best mean CV F1.
+
+    Candidates default to the model's preset feature list (all sixty for models
+    without one).  Returns one row per (model, size) with the chosen subset and
+    its F1; ``best`` marks the size with the highest F1.
     """
     folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class").persist()
     rows = []
     for name in models:
+        pool = (candidates or {}).get(name) or PRESETS[name].get("features") or FEATURES
         chosen: list[str] = []
-        for size in range(1, max_features + 1):
-            best = None
-            for cand in candidates:
-                if cand in chosen:
-                    continue
-                subset = tuple(chosen + [cand])
-                res = cross_validate(spark, folds, name, features=subset)
+        for size in range(1, min(max_features, len(pool)) + 1):
+            options = [c for c in pool if c not in chosen]
+
+            def mean_f1(cand: str, name=name, chosen=tuple(chosen)) -> float:
+                res = cross_validate(spark, folds, name, features=chosen + (cand,))
                 f1s = [r["f1"] for r in res if r["part"] == "test"]
-                score = sum(f1s) / len(f1s)
-                if best is None or score > best[0]:
-                    best = (score, cand)
-            if best is None:
-                break
-            chosen.append(best[1])
-            rows.append((name, size, ",".join(chosen), best[0]))
+                return sum(f1s) / len(f1s)
+
+            scores = parallel_map(mean_f1, options, workers)
+            best_score, best = max(zip(scores, options), key=lambda x: (x[0], -options.index(x[1])))
+            chosen.append(best)
+            rows.append((name, size, ",".join(chosen), best_score))
     folds.unpersist()
     df = spark.createDataFrame(rows, "model string, size int, features string, f1 double")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("model").orderBy(F.col("f1").desc(), F.col("size"))
     result = df.withColumn("best", F.row_number().over(w) == 1)
     append_metrics(spark, result, "forward_feature_selection", log)
     return result
 
 
+def model_search_job(spark: SparkSession, folder: str, period: int = 1, log: str | None = None,
+                     workers: int = DEFAULT_WORKERS) -> DataFrame:
+    """Whole model-search run of a period: cleaned features, split, oversampling, CV shortlist,
+    grid search, forward selection, hold-out test and the stack search.
+
+    Every step appends its metric rows to one metrics log; the result lists
+    (step, rows) and the log location.
+    """
+    from chainlens.plans.evaluation import stacking_search
+
+    log = log or work_folder(spark, "metrics_log")
+    steps = {
+        "no_skill_baseline": no_skill_baseline(spark, folder, period),
+        "upsample_factor": upsample_factor(spark, folder, period),
+        "model_shortlist_cv": model_shortlist_cv(spark, folder, period, log=log, workers=workers),
+        "grid_search_tuning": grid_search_tuning(spark, folder, period, log=log, workers=workers),
+        "forward_feature_selection": forward_feature_selection(spark, folder, period, log=log, workers=workers),
+        "holdout_evaluation": holdout_evaluation(spark, folder, period, log=log),
+        "stacking_search": stacking_search(spark, folder, period, log=log, workers=workers),
+    }
+    append_metrics(spark, steps["no_skill_baseline"], "no_skill_baseline", log)
+    append_metrics(spark, steps["upsample_factor"], "upsample_factor", log)
+    summary = [(name, df.count()) for name, df in steps.items()]
+    return spark.createDataFrame(summary, "step string, rows bigint").withColumn("log", F.lit(log))
+
+
 def presets() -> dict[str, dict]:
     return PRESETS
