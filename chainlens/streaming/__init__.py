@@ -1,0 +1 @@
+"""Incremental loading of ledger dumps with Structured Streaming."""
