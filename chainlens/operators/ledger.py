@@ -38,8 +38,9 @@ class LedgerTables:
 
 def block_periods(blocks: DataFrame) -> DataFrame:
     """(block_hash, t, period) once per block; repeated dump rows are copies."""
-    return (blocks.select("block_hash", F.col("nTime").alias("t"))
-            .dropDuplicates(["block_hash"])
+    # Repeated rows are exact copies, so a key-only distinct (a hash aggregate,
+    # no sort) removes them.
+    return (blocks.select("block_hash", F.col("nTime").alias("t")).distinct()
             .withColumn("period", period_of("t")))
 
 
@@ -47,11 +48,10 @@ def transaction_periods(txs: DataFrame, blocks: DataFrame) -> DataFrame:
     """(txid, t, period) once per transaction; a block outside the data gives nulls.
 
     The block side is bounded by the calendar (one row per block), so it is
-    broadcast after a size check and the transaction table is never shuffled
-    for this join.
+    broadcast after a size check; the join moves no transaction rows.
     """
     dim = bounded_broadcast(block_periods(blocks))
-    tx = txs.select("txid", "hashBlock").dropDuplicates(["txid"])
+    tx = txs.select("txid", "hashBlock").distinct()
     return (tx.join(dim, tx["hashBlock"] == dim["block_hash"], "left")
             .select("txid", "t", "period"))
 
@@ -74,11 +74,11 @@ def period_outputs(tables: LedgerTables, periods: list[int], tx_periods: DataFra
     """Distinct outputs of the given periods: (txid, indexOut, sat, address, t, period)."""
     tp = tx_periods if tx_periods is not None else transaction_periods(tables.txs, tables.blocks)
     tp = tp.where(F.col("period").isin(periods))
-    out = tables.tx_out.join(tp, "txid", "inner")
-    # Copies of a row share (txid, indexOut); the join already clusters by txid,
-    # so this needs no further exchange.
-    return (out.dropDuplicates(["txid", "indexOut"])
-            .select("txid", "indexOut", F.abs("value").alias("sat"), "address", "t", "period"))
+    # Rows equal in (txid, indexOut) are exact copies: a key-only distinct after
+    # the join removes them, and the join's txid partitioning already satisfies it.
+    return (tables.tx_out.join(tp, "txid", "inner")
+            .select("txid", "indexOut", F.abs("value").alias("sat"), "address", "t", "period")
+            .distinct())
 
 
 def enriched_outputs(tables: LedgerTables, period: int, tx_periods: DataFrame | None = None,
@@ -102,7 +102,7 @@ def enriched_inputs(tables: LedgerTables, period: int, depth: int = 1,
     tp = tx_periods if tx_periods is not None else transaction_periods(tables.txs, tables.blocks)
     cb = coinbase if coinbase is not None else coinbase_txids(tables.tx_in)
     spenders = (tables.tx_in.join(tp.where(F.col("period") == period), "txid", "inner")
-                .dropDuplicates(["txid", "hashPrevOut", "indexPrevOut"]))
+                .select("txid", "hashPrevOut", "indexPrevOut", "t").distinct())
     spenders = _without_coinbase(spenders, cb)
     spent = (period_outputs(tables, _periods_in(period, depth), tp)
              .select(F.col("txid").alias("prev_txid"), F.col("indexOut").alias("prev_index"),
