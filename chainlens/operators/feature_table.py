@@ -26,6 +26,7 @@ from chainlens.operators.address_features import (
 from chainlens.operators.joins import bounded_broadcast
 from chainlens.operators.network import counterparty_counts
 from chainlens.operators.tx_stats import with_tx_stats
+from chainlens.session import checkpoint_root
 
 SIDES = ("", "_sender", "_receiver")
 
@@ -92,7 +93,10 @@ def address_features(rows: DataFrame, rates: DataFrame, markets: DataFrame, illi
     present or not, the result is the same.
     """
     rows_tx = with_tx_stats(rows)
-    grain = tx_address_grain(rows_tx)
+    # Five passes read the (txid, address) grain with different column subsets,
+    # so Spark could not reuse one shuffle for them: materialise it once.
+    checkpoint_root(rows.sparkSession)
+    grain = tx_address_grain(rows).checkpoint()
     own_rows, own_grain = address_rows(rows_tx), grain
     if targets is not None:
         keep = bounded_broadcast(targets.select("address"))
