@@ -1,18 +1,28 @@
 """Address co-occurrence: distinct counterparties and the neighbour table.
 
-Both work on the (txid, address) grain, never on raw rows.  Pairs are only
-formed for addresses that need them: the selected addresses of interest, or,
-when every address is asked for, addresses with two or more transactions.  An
-address with a single transaction gets its count straight from that
-transaction's address-set statistics without any pair.
+Both work on the (txid, address) grain, never on raw rows.
+
+Distinct counterparties are counted without listing every pair of a
+transaction.  For an address a and the transactions T(a) it takes part in,
+
+    |union of S(t) over T(a)| = sum of |S(t)| over T(a)
+                                - sum over b of (c(a, b) - 1) for c(a, b) >= 2
+
+where S(t) is the address set of t (the address-less rows count as one
+member) and c(a, b) the number of transactions of a that b is in.  The first
+term comes from per-transaction set sizes.  Only addresses in two or more
+transactions can repeat, so the correction pairs only such addresses (and the
+address-less member) with each other; a one-off recipient of a batch payout
+never forms a pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.operators.joins import bounded_broadcast
+from chainlens.session import checkpoint_root
 
 _SIDE_FLAGS = (("", None), ("_sender", "has_in"), ("_receiver", "has_out"))
 
@@ -24,36 +34,25 @@ def _restrict(grain: DataFrame, targets: DataFrame | None) -> DataFrame:
     return own.join(bounded_broadcast(targets.select("address")), "address", "left_semi")
 
 
-def _pair_counts(grain: DataFrame, left: DataFrame) -> DataFrame:
-    """Counterparty counts of the ``left`` (txid, address) rows by joining their transactions."""
-    a = left.select("txid", F.col("address").alias("a"), F.col("has_in").alias("a_in"),
-                    F.col("has_out").alias("a_out"))
-    b = grain.select("txid", F.col("address").alias("b"), F.col("has_in").alias("b_in"),
-                     F.col("has_out").alias("b_out"))
-    pairs = a.join(b, "txid", "inner").groupBy("a", "b").agg(
-        F.max(F.col("a_in") * F.col("b_in")).alias("_s"),
-        F.max(F.col("a_out") * F.col("b_out")).alias("_r"))
-    # The null address is its own (a, null) group: it adds exactly one.
-    agg = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_all"),
-                                 F.sum("_s").alias("_snd"), F.sum("_r").alias("_rcv"))
-    return agg.select(F.col("a").alias("address"), F.col("_all").alias("count_addresses"),
-                      F.col("_snd").alias("count_addresses_sender"),
-                      F.col("_rcv").alias("count_addresses_receiver"))
-
-
-def _single_tx_counts(grain: DataFrame, singles: DataFrame) -> DataFrame:
-    """Counts for addresses with exactly one transaction, from per-transaction set sizes."""
+def _with_set_sizes(grain: DataFrame) -> DataFrame:
+    """Grain rows with n_tx of their address and the address-set sizes of their transaction.
+
+    The window partitions by txid, so the later self-join on txid reuses it
+    without another shuffle.
+    """
+    n_tx = (grain.where(F.col("address").isNotNull()).groupBy("address")
+            .agg(F.count(F.lit(1)).alias("n_tx")))
+    rows = grain.select("txid", "address", "has_in", "has_out").join(n_tx, "address", "left")
+    w = Window.partitionBy("txid")
     is_null = F.col("address").isNull()
-    sets = grain.groupBy("txid").agg(
-        (F.count("address") + F.max(is_null.cast("int"))).alias("_all"),
-        (F.count(F.when(F.col("has_in") == 1, F.col("address")))
-         + F.max((is_null & (F.col("has_in") == 1)).cast("int"))).alias("_snd"),
-        (F.count(F.when(F.col("has_out") == 1, F.col("address")))
-         + F.max((is_null & (F.col("has_out") == 1)).cast("int"))).alias("_rcv"))
-    joined = singles.join(sets, "txid", "inner")
-    return joined.select("address", F.col("_all").alias("count_addresses"),
-                         F.when(F.col("has_in") == 1, F.col("_snd")).alias("count_addresses_sender"),
-                         F.when(F.col("has_out") == 1, F.col("_rcv")).alias("count_addresses_receiver"))
+
+    def size(flag: str | None):
+        sel = F.lit(True) if flag is None else (F.col(flag) == 1)
+        return (F.count(F.when(sel, F.col("address"))).over(w)
+                + F.max((is_null & sel).cast("int")).over(w))
+
+    return rows.select("txid", "address", "has_in", "has_out", "n_tx",
+                       *[size(flag).alias(f"_size{s}") for s, flag in _SIDE_FLAGS])
 
 
 def counterparty_counts(grain: DataFrame, targets: DataFrame | None = None) -> DataFrame:
@@ -63,19 +62,34 @@ def counterparty_counts(grain: DataFrame, targets: DataFrame | None = None) -> D
     for ``_receiver`` the output addresses where it receives, for no suffix all
     addresses of all its transactions.  The address itself counts, and any
     address-less row among them adds one.  Null for a variant without rows.
+    With ``targets`` only those addresses are counted.
     """
-    own = _restrict(grain, targets)
-    if targets is not None:
-        counts = _pair_counts(grain, own)
-    else:
-        n_tx = own.groupBy("address").agg(F.count(F.lit(1)).alias("_n_tx"))
-        own = own.join(n_tx, "address", "inner")
-        singles = own.where(F.col("_n_tx") == 1).drop("_n_tx")
-        multis = own.where(F.col("_n_tx") > 1).drop("_n_tx")
-        counts = _single_tx_counts(grain, singles).unionByName(_pair_counts(grain, multis))
+    # Three passes read these rows; materialise them once in the shared
+    # checkpoint folder (the txid partitioning survives the checkpoint).
+    checkpoint_root(grain.sparkSession)
+    rows = _with_set_sizes(grain).checkpoint()
+    own = _restrict(rows, targets)
+    sums = own.groupBy("address").agg(
+        F.sum("_size").alias("_sum"),
+        F.sum(F.when(F.col("has_in") == 1, F.col("_size_sender"))).alias("_sum_sender"),
+        F.sum(F.when(F.col("has_out") == 1, F.col("_size_receiver"))).alias("_sum_receiver"))
+
+    # Repeated members: pairs of addresses that each have two or more transactions.
+    left = own.where(F.col("n_tx") >= 2).select(
+        "txid", F.col("address").alias("a"), F.col("has_in").alias("a_in"), F.col("has_out").alias("a_out"))
+    right = rows.where((F.col("n_tx") >= 2) | F.col("address").isNull()).select(
+        "txid", F.col("address").alias("b"), F.col("has_in").alias("b_in"), F.col("has_out").alias("b_out"))
+    shared = left.join(right, "txid", "inner").groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum(F.col("a_in") * F.col("b_in")).alias("c_in"),
+        F.sum(F.col("a_out") * F.col("b_out")).alias("c_out"))
+    repeats = shared.groupBy("a").agg(
+        *[F.sum(F.greatest(F.col(c) - 1, F.lit(0))).alias(f"_rep{s}")
+          for s, c in (("", "c"), ("_sender", "c_in"), ("_receiver", "c_out"))])
+    counts = sums.join(repeats.withColumnRenamed("a", "address"), "address", "left")
     return counts.select(
         "address",
-        *[F.when(F.col(f"count_addresses{s}") > 0, F.col(f"count_addresses{s}")).cast("bigint")
+        *[(F.col(f"_sum{s}") - F.coalesce(F.col(f"_rep{s}"), F.lit(0))).cast("bigint")
           .alias(f"count_addresses{s}") for s, _ in _SIDE_FLAGS])
 
 

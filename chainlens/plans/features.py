@@ -114,7 +114,8 @@ def derived_ratios(spark: SparkSession, folder: str, period: int = 1) -> DataFra
 
 
 def address_concentration(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
-    grain = af.tx_address_grain(_rows(spark, folder, period))
+    checkpoint_root(spark)
+    grain = af.tx_address_grain(_rows(spark, folder, period)).checkpoint()
     df = af.transaction_counts(grain).join(network.counterparty_counts(grain), "address", "inner")
     return ft.address_concentration(df).select("address", *[f"concentration_addresses{s}" for s in SIDES])
 
