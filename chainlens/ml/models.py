@@ -11,8 +11,8 @@ rows with the same scaling.  ``predict`` adds ``probability`` (class 1).
   log-likelihood column expression (MLlib's variant has no variance smoothing);
 * AdaBoost (SAMME) grows one decision stump per round from weighted class
   totals per (feature, threshold bin), summed over cached per-partition blocks;
-* kNN scores test partitions against the training matrix, shipped to the
-  tasks only after its size is checked.
+* kNN compares blocks of training and scored rows pairwise in cogroup tasks
+  and keeps the k nearest per scored row with a window.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,7 +73,8 @@ PRESETS: dict[str, dict] = {
     "regularised_boosting": {"n_trees": 100, "max_depth": 9, "learning_rate": 0.7, "min_gain": 0.3},
 }
 
-KNN_MAX_TRAIN_ROWS = 2_000_000
+# Rows per kNN block: one task compares at most one training and one scored block.
+KNN_BLOCK_ROWS = 20_000
 
 
 def _p1(col: str = "probability"):
@@ -93,8 +94,8 @@ class FittedModel:
     def predict(self, df: DataFrame) -> DataFrame:
         """Adds ``probability`` of class 1 to ``df``."""
         scaled = apply_scaling(df.select("address", TARGET, *self.features), self.stats)
-        scored = self.scorer(scaled)
-        return df.join(scored.select("address", "probability"), "address", "inner")
+        scored = self.scorer(scaled).select("address", "probability").dropDuplicates(["address"])
+        return df.join(scored, "address", "inner")
 
 
 def _mllib(name: str, estimator, features: tuple[str, ...], train: DataFrame,
@@ -166,46 +167,74 @@ def fit_gaussian_nb(train: DataFrame, features: tuple[str, ...], stats, var_smoo
 
 
 def fit_knn(train: DataFrame, features: tuple[str, ...], stats, k: int,
-            max_rows: int = KNN_MAX_TRAIN_ROWS) -> FittedModel:
+            block_rows: int = KNN_BLOCK_ROWS) -> FittedModel:
     """Exact k nearest neighbours, votes weighted 1/distance, an exact match takes all weight.
 
-    The training rows are checked to be at most ``max_rows`` before they are
-    shipped to the tasks; each task scores its test rows in chunks with numpy.
+    Training and scored rows are cut into blocks of about ``block_rows`` rows
+    by a hash of the address.  Every (training block, scored block) pair is one
+    cogroup task that keeps the k nearest training rows of each scored row
+    (ties by training address); a window over the at most k x blocks
+    candidates of a scored row keeps the overall k nearest.  No task holds more
+    than two blocks, and no row passes through the driver.
     """
-    scaled = apply_scaling(train, stats).select("address", TARGET, *features)
-    n = scaled.count()
-    if n > max_rows:
-        raise ValueError(f"kNN training set has {n} rows, above the broadcast bound {max_rows}")
-    local = scaled.orderBy("address").toPandas()
     spark = train.sparkSession
-    matrix = spark.sparkContext.broadcast(
-        (local[list(features)].to_numpy(dtype=np.float64), local[TARGET].to_numpy(dtype=np.float64)))
-
-    def score_batches(batches):
-        xs, ys = matrix.value
-        chunk = max(1, 20_000_000 // max(len(xs), 1))
-        for pdf in batches:
-            q = pdf[list(features)].to_numpy(dtype=np.float64)
-            probs = np.empty(len(q))
-            for start in range(0, len(q), chunk):
-                block = q[start:start + chunk]
-                d = np.sqrt(((block[:, None, :] - xs[None, :, :]) ** 2).sum(axis=2))
-                kk = min(k, d.shape[1])
-                # Stable sort keeps training order (by address) among equal distances.
-                idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-                dist = np.take_along_axis(d, idx, axis=1)
-                votes = ys[idx]
-                exact = dist == 0
-                w = np.where(exact.any(axis=1, keepdims=True), exact.astype(float), 1.0 / np.where(exact, 1.0, dist))
-                probs[start:start + len(block)] = (w * votes).sum(axis=1) / w.sum(axis=1)
-            yield pd.DataFrame({"address": pdf["address"], "probability": probs})
-
-    schema = T.StructType([T.StructField("address", T.StringType()), T.StructField("probability", T.DoubleType())])
+    checkpoint_root(spark)
+    scaled = apply_scaling(train, stats).select(
+        F.col("address").alias("t_address"), F.col(TARGET).cast("double").alias("t_label"), *features)
+    n = scaled.count()
+    n_train_blocks = max(1, math.ceil(n / block_rows))
+    train_blocks = scaled.withColumn(
+        "tb", F.pmod(F.xxhash64("t_address"), F.lit(n_train_blocks)).cast("int")).checkpoint()
+    names = list(features)
+
+    def nearest(train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
+        if train_pdf.empty or query_pdf.empty:
+            return pd.DataFrame({"address": [], "t_address": [], "distance": [], "t_label": []})
+        train_pdf = train_pdf.sort_values("t_address", kind="stable")
+        xs = train_pdf[names].to_numpy(dtype=np.float64)
+        ys = train_pdf["t_label"].to_numpy(dtype=np.float64)
+        ids = train_pdf["t_address"].to_numpy()
+        q = query_pdf[names].to_numpy(dtype=np.float64)
+        kk = min(k, len(xs))
+        # Bound the (query chunk x training rows x features) difference array.
+        chunk = max(1, 4_000_000 // max(len(xs) * len(names), 1))
+        parts = []
+        for start in range(0, len(q), chunk):
+            block = q[start:start + chunk]
+            d = np.sqrt(((block[:, None, :] - xs[None, :, :]) ** 2).sum(axis=2))
+            # Stable sort keeps training order (by address) among equal distances.
+            idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
+            parts.append(pd.DataFrame({
+                "address": np.repeat(query_pdf["address"].to_numpy()[start:start + len(block)], kk),
+                "t_address": ids[idx].ravel(),
+                "distance": np.take_along_axis(d, idx, axis=1).ravel(),
+                "t_label": ys[idx].ravel()}))
+        return pd.concat(parts, ignore_index=True)
+
+    schema = "address string, t_address string, distance double, t_label double"
 
     def scorer(scaled_df: DataFrame) -> DataFrame:
-        return scaled_df.select("address", *features).mapInPandas(score_batches, schema)
-
-    return FittedModel("knn", features, stats, scorer, {"n_train": n})
+        query = scaled_df.select("address", *names).dropDuplicates(["address"])
+        n_query_blocks = max(1, math.ceil(query.count() / block_rows))
+        query_rep = (query.withColumn("qb", F.pmod(F.xxhash64("address"), F.lit(n_query_blocks)).cast("int"))
+                     .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(n_train_blocks - 1)))))
+        train_rep = train_blocks.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
+        candidates = (train_rep.groupBy("tb", "qb")
+                      .cogroup(query_rep.groupBy("tb", "qb"))
+                      .applyInPandas(nearest, schema))
+        rank = F.row_number().over(Window.partitionBy("address").orderBy("distance", "t_address"))
+        top = candidates.withColumn("_rank", rank).where(F.col("_rank") <= k)
+        exact = F.col("distance") == 0
+        votes = top.groupBy("address").agg(
+            F.count(F.when(exact, 1)).alias("_n_exact"),
+            F.sum(F.when(exact, F.col("t_label"))).alias("_y_exact"),
+            F.sum(F.when(~exact, F.col("t_label") / F.col("distance"))).alias("_y_weighted"),
+            F.sum(F.when(~exact, 1.0 / F.col("distance"))).alias("_weight"))
+        return votes.select("address", F.when(F.col("_n_exact") > 0, F.col("_y_exact") / F.col("_n_exact"))
+                            .otherwise(F.col("_y_weighted") / F.col("_weight")).alias("probability"))
+
+    return FittedModel("knn", features, stats, scorer,
+                       {"n_train": n, "train_blocks": n_train_blocks, "block_rows": block_rows})
 
 
 def _stump_bins(scaled: DataFrame, features: tuple[str, ...], n_bins: int) -> list[list[float]]:

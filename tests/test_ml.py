@@ -218,3 +218,43 @@ def test_knn_exact_match_takes_all_weight(spark):
     got = {r["address"]: r["probability"] for r in model.predict(test).collect()}
     assert got["q1"] == 1.0
     assert got["q2"] < 0.5
+
+
+def test_knn_blocks_match_brute_force(spark):
+    """Many small blocks give the same votes as one pass over all training rows.
+
+    Made-up rows on an integer grid, so distances tie often; two training rows
+    are repeated (as oversampling copies are) and some scored rows sit exactly
+    on training rows.
+    """
+    import numpy as np
+
+    from chainlens.ml.models import KNN_FEATURES, fit_knn
+    from chainlens.ml.prep import apply_scaling, scaler_stats
+
+    rnd = random.Random(11)
+    feats = KNN_FEATURES
+    schema = "address string, illicit int, " + ", ".join(f"{f} double" for f in feats)
+    train_rows = [(f"t{i:03d}", rnd.randint(0, 1), *[float(rnd.randint(0, 3)) for _ in feats]) for i in range(90)]
+    train_rows += [train_rows[5], train_rows[17]]
+    query_rows = [(f"q{i:03d}", 0, *[float(rnd.randint(0, 3)) for _ in feats]) for i in range(40)]
+    query_rows += [("q_on_t5", 0, *train_rows[5][2:]), ("q_on_t9", 0, *train_rows[9][2:])]
+    train = spark.createDataFrame(train_rows, schema)
+    query = spark.createDataFrame(query_rows, schema)
+    stats = scaler_stats(train, feats)
+    model = fit_knn(train, feats, stats, k=3, block_rows=16)
+    assert model.extra["train_blocks"] > 1
+    got = {r["address"]: r["probability"] for r in model.predict(query).collect()}
+
+    tr = apply_scaling(train, stats).toPandas().sort_values("address", kind="stable")
+    qs = apply_scaling(query, stats).toPandas()
+    xs, ys = tr[list(feats)].to_numpy(), tr[TARGET].to_numpy(dtype=float)
+    expected = {}
+    for _, q in qs.iterrows():
+        d = np.sqrt(((xs - q[list(feats)].to_numpy(dtype=float)) ** 2).sum(axis=1))
+        idx = np.argsort(d, kind="stable")[:3]
+        dist, votes = d[idx], ys[idx]
+        w = (dist == 0).astype(float) if (dist == 0).any() else 1.0 / dist
+        expected[q["address"]] = float((w * votes).sum() / w.sum())
+    assert set(got) == set(expected)
+    assert all(math.isclose(got[a], expected[a], abs_tol=1e-12) for a in expected)
