@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.columns import hash_unit
 from chainlens.operators.joins import bounded_broadcast
 from chainlens.operators.ledger import LedgerTables, period_outputs, transaction_periods
+from chainlens.session import checkpoint_root
 
 DEFAULT_SAMPLE_FRACTION = 0.0015
 DEFAULT_SEED = 190
@@ -46,8 +47,11 @@ def txids_in_scope(tables: LedgerTables, selected: DataFrame, period: int, depth
     """Transactions of ``period`` paying a selected address or spending an output paid to one."""
     tp = tx_periods if tx_periods is not None else transaction_periods(tables.txs, tables.blocks)
     periods = list(range(period - depth, period + 1))
+    # Outputs paid to selected addresses feed a size check and two joins.
+    checkpoint_root(selected.sparkSession)
     paid = (period_outputs(tables, periods, tp)
-            .join(bounded_broadcast(selected.select("address")), "address", "left_semi"))
+            .join(bounded_broadcast(selected.select("address")), "address", "left_semi")
+            .select("txid", "indexOut", "period").checkpoint())
     paying = paid.where(F.col("period") == period).select("txid")
     spent = bounded_broadcast(paid.select(F.col("txid").alias("prev_txid"),
                                           F.col("indexOut").alias("prev_index")))

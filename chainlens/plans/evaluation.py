@@ -17,8 +17,7 @@ from chainlens.ml import metrics, prep, stacking
 from chainlens.ml.models import KNN_FEATURES, MODEL_NAMES, feature_importances
 from chainlens.operators import propagation
 from chainlens.operators.address_features import tx_address_grain
-from chainlens.operators.feature_table import FEATURES, TARGET
-from chainlens.operators.network import neighbour_table
+from chainlens.operators.feature_table import FEATURES, TARGET, scope_rows
 from chainlens.plans.features import _rows
 from chainlens.plans.modeling import (
     append_metrics,
@@ -28,7 +27,7 @@ from chainlens.plans.modeling import (
     test_rows,
     train_rows,
 )
-from chainlens.plans.preparation import selected
+from chainlens.session import checkpoint_root
 
 
 def _oot_logistic(spark: SparkSession, folder: str, train_period: int = 1, test_period: int = 2):
@@ -154,25 +153,24 @@ def knn_drop_column_importance(spark: SparkSession, folder: str, period: int = 1
     return spark.createDataFrame(rows, "feature string, metric string, drop double")
 
 
-def _propagation_inputs(spark: SparkSession, folder: str, period: int) -> tuple[DataFrame, DataFrame]:
-    grain = tx_address_grain(_rows(spark, folder, period))
-    neighbours = neighbour_table(grain, selected(spark, folder, period).checkpoint()).checkpoint()
-    labelled = train_rows(spark, folder, period).select("address", TARGET)
-    return neighbours, labelled
+def _propagation_graph(spark: SparkSession, folder: str, period: int) -> propagation.VoteGraph:
+    """Co-occurrence votes among the training addresses, on the ledger grain of their transactions."""
+    checkpoint_root(spark)
+    labelled = train_rows(spark, folder, period).select("address", TARGET).checkpoint()
+    grain = tx_address_grain(scope_rows(_rows(spark, folder, period), labelled))
+    return propagation.ledger_graph(grain, labelled)
 
 
 def label_propagation(spark: SparkSession, folder: str, period: int = 1, log: str | None = None) -> DataFrame:
     """Neighbour-vote propagation to convergence for nine thresholds; metrics per threshold are logged."""
-    neighbours, labelled = _propagation_inputs(spark, folder, period)
-    result = propagation.propagate(neighbours, labelled)
+    result = propagation.propagate(_propagation_graph(spark, folder, period))
     scores = metrics.confusion_counts(result, keys=["threshold"])
     append_metrics(spark, scores, "label_propagation", log)
     return result
 
 
 def label_propagation_three_rounds(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
-    neighbours, labelled = _propagation_inputs(spark, folder, period)
-    return propagation.propagate_fixed(neighbours, labelled, rounds=3)
+    return propagation.propagate_fixed(_propagation_graph(spark, folder, period), rounds=3)
 
 
 # Meta learners of the stack search and their default grids.

@@ -30,7 +30,7 @@ from chainlens.operators.selection import (
     selected_addresses,
     txids_in_scope as _txids_in_scope,
 )
-from chainlens.session import work_folder
+from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources import profile, raw_ledger, reference_lists
 
 
@@ -82,7 +82,9 @@ def selected(spark: SparkSession, folder: str, period: int = 1,
 
 def txids_in_scope(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
     tables = LedgerTables.read(spark, folder)
-    return _txids_in_scope(tables, selected(spark, folder, period), period)
+    # The selection is read by two size checks and the joins: materialise it once.
+    checkpoint_root(spark)
+    return _txids_in_scope(tables, selected(spark, folder, period).checkpoint(), period)
 
 
 def coinbase_txids(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,8 +151,8 @@ def test_propagation_matches_loop(spark):
     neighbours = spark.createDataFrame([(a, b, n) for (a, b), n in edges.items()],
                                        "address string, neighbour string, n bigint")
     labelled = spark.createDataFrame(list(labels.items()), "address string, illicit int")
-    got = propagation.propagate(neighbours, labelled).collect()
-    fixed = propagation.propagate_fixed(neighbours, labelled, rounds=3).collect()
+    graph = propagation.pair_graph(neighbours, labelled)
+    got = propagation.propagate(graph).collect()
     for t in propagation.THRESHOLDS:
         want, rounds = _propagate_loop(edges, labels, t)
         mine = {r["address"]: r for r in got if r["threshold"] == t}
@@ -164,18 +164,45 @@ def test_propagation_oscillation_stops(spark):
     """Two addresses that only see each other swap labels every round until the stop rule."""
     neighbours = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "address string, neighbour string, n bigint")
     labelled = spark.createDataFrame([("a", 1), ("b", 0)], "address string, illicit int")
-    got = propagation.propagate(neighbours, labelled, thresholds=(0.5,)).collect()
+    got = propagation.propagate(propagation.pair_graph(neighbours, labelled), thresholds=(0.5,)).collect()
     want, rounds = _propagate_loop({("a", "b"): 1, ("b", "a"): 1}, {"a": 1, "b": 0}, 0.5)
     assert {r["address"]: r["prediction"] for r in got} == want
     # Unchanged count is 0 every round, equal to the initial 0: four applied rounds, then stop.
     assert got[0]["rounds"] == rounds == 4
 
 
+def test_ledger_graph_equals_pair_graph(spark):
+    """Votes from the ledger grain equal votes from the neighbour table built out of it.
+
+    Made-up transactions: some addresses occur twice in one transaction, one
+    transaction is a batch with many members, and some rows have no address.
+    """
+    from chainlens.operators.network import neighbour_table
+
+    rnd = random.Random(5)
+    addresses = [f"g{i:02d}" for i in range(30)]
+    grain_rows = []
+    for t in range(60):
+        members = rnd.sample(addresses, 25 if t == 0 else rnd.randint(1, 5))
+        for a in members:
+            grain_rows.append((f"tx{t:03d}", a, rnd.randint(1, 3)))
+        if t % 7 == 0:
+            grain_rows.append((f"tx{t:03d}", None, 1))
+    grain = spark.createDataFrame(grain_rows, "txid string, address string, m bigint")
+    labelled = spark.createDataFrame([(a, int(rnd.random() < 0.4)) for a in addresses[:18]] + [("lonely", 1)],
+                                     "address string, illicit int")
+    neighbours = neighbour_table(grain, labelled)
+    for fn in (propagation.propagate, lambda g: propagation.propagate_fixed(g, 3)):
+        by_pairs = sorted(map(tuple, fn(propagation.pair_graph(neighbours, labelled)).collect()))
+        by_ledger = sorted(map(tuple, fn(propagation.ledger_graph(grain, labelled)).collect()))
+        assert by_pairs == by_ledger
+
+
 def test_isolated_address_predicted_illicit(spark):
     neighbours = spark.createDataFrame([("x", "y", 2)], "address string, neighbour string, n bigint")
     labelled = spark.createDataFrame([("x", 0), ("z", 0)], "address string, illicit int")
-    got = {r["address"]: r["prediction"] for r in propagation.propagate_fixed(neighbours, labelled, 1,
-                                                                               (0.1,)).collect()}
+    graph = propagation.pair_graph(neighbours, labelled)
+    got = {r["address"]: r["prediction"] for r in propagation.propagate_fixed(graph, 1, (0.1,)).collect()}
     # z has no neighbours at all; x has only an unlabelled neighbour (in the denominator only).
     assert got == {"z": 1, "x": 0}
 
