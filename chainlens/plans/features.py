@@ -158,6 +158,12 @@ def address_feature_table(spark: SparkSession, folder: str, period: int = 1,
     return spark.read.parquet(path)
 
 
+def address_feature_table_all(spark: SparkSession, folder: str, period: int = 1,
+                              output: str | None = None) -> DataFrame:
+    """The same 62 columns for every address of the period, for scoring the whole ledger."""
+    return address_feature_table(spark, folder, period, "all", output)
+
+
 def neighbour_table(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
     grain = af.tx_address_grain(_rows(spark, folder, period))
     return network.neighbour_table(grain, selected(spark, folder, period))

@@ -251,20 +251,21 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
 
 def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
                               models: tuple[str, ...] = ("gaussian_nb", "knn"),
-                              max_features: int = 3, candidates: dict[str, tuple[str, ...]] | None = None,
+                              max_features: int | None = None, candidates: dict[str, tuple[str, ...]] | None = None,
                               log: str | None = None, workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Greedy forward selection per model: each step adds the candidate with the best mean CV F1.
 
     Candidates default to the model's preset feature list (all sixty for models
-    without one).  Returns one row per (model, size) with the chosen subset and
-    its F1; ``best`` marks the size with the highest F1.
+    without one).  The search runs until the pool is used up unless
+    ``max_features`` stops it earlier.  Returns one row per (model, size) with
+    the chosen subset and its F1; ``best`` marks the size with the highest F1.
     """
     folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class").persist()
     rows = []
     for name in models:
         pool = (candidates or {}).get(name) or PRESETS[name].get("features") or FEATURES
         chosen: list[str] = []
-        for size in range(1, min(max_features, len(pool)) + 1):
+        for size in range(1, min(max_features or len(pool), len(pool)) + 1):
             options = [c for c in pool if c not in chosen]
 
             def mean_f1(cand: str, name=name, chosen=tuple(chosen)) -> float:

@@ -37,6 +37,23 @@ def test_scoped_table_equals_full_ledger_queries(spark, sf001):
                 assert got == pytest.approx(float(want), rel=1e-9, abs=1e-12), (a, f, got, want)
 
 
+def test_all_address_table_equals_feature_queries(spark, sf0001):
+    """The table over every address carries exactly what the per-feature queries return."""
+    table = _rows(features.address_feature_table_all(spark, sf0001))
+    full: dict[str, dict] = {}
+    for name in GROUPS:
+        for a, row in _rows(getattr(features, name)(spark, sf0001)).items():
+            full.setdefault(a, {}).update(row)
+    assert set(table) == set(full)
+    for a, row in table.items():
+        for f in FEATURES:
+            want, got = full[a].get(f), row[f]
+            if want is None:
+                assert got is None, (a, f, got)
+            else:
+                assert got == pytest.approx(float(want), rel=1e-9, abs=1e-12), (a, f, got, want)
+
+
 def test_volume_and_count_laws(spark, sf001):
     vol = _rows(features.volume_btc(spark, sf001))
     for r in vol.values():
