@@ -18,6 +18,7 @@ from chainlens.operators.ledger import read_ledger_rows
 from chainlens.plans.preparation import selected
 from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources.reference_lists import read_euro_rates, read_illicit_addresses, read_markets
+from chainlens.sources.sinks import write_and_read
 
 SIDES = ft.SIDES
 
@@ -151,17 +152,17 @@ def feature_table(spark: SparkSession, folder: str, period: int = 1, population:
 
 
 def address_feature_table(spark: SparkSession, folder: str, period: int = 1,
-                          population: str = "selected", output: str | None = None) -> DataFrame:
-    """Writes the feature table of a period once and returns the written table."""
+                          population: str = "selected", output: str | None = None,
+                          fmt: str = "parquet") -> DataFrame:
+    """Writes the feature table of a period once (Parquet, CSV or JSON) and returns the written table."""
     path = output or work_folder(spark, f"address_features_p{period}")
-    feature_table(spark, folder, period, population).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(spark, feature_table(spark, folder, period, population), path, fmt)
 
 
 def address_feature_table_all(spark: SparkSession, folder: str, period: int = 1,
-                              output: str | None = None) -> DataFrame:
+                              output: str | None = None, fmt: str = "parquet") -> DataFrame:
     """The same 62 columns for every address of the period, for scoring the whole ledger."""
-    return address_feature_table(spark, folder, period, "all", output)
+    return address_feature_table(spark, folder, period, "all", output, fmt)
 
 
 def neighbour_table(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:

@@ -32,6 +32,7 @@ from chainlens.operators.selection import (
 )
 from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources import profile, raw_ledger, reference_lists
+from chainlens.sources.sinks import write_and_read
 
 
 def raw_ledger_load(spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -91,23 +92,20 @@ def coinbase_txids(spark: SparkSession, folder: str) -> DataFrame:
     return _coinbase_txids(LedgerTables.read(spark, folder).tx_in)
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def enriched_tx_out(spark: SparkSession, folder: str, period: int = 1, output: str | None = None) -> DataFrame:
-    """Writes the enriched outputs of a period and returns the written table."""
+def enriched_tx_out(spark: SparkSession, folder: str, period: int = 1, output: str | None = None,
+                    fmt: str = "parquet") -> DataFrame:
+    """Writes the enriched outputs of a period (Parquet, CSV or JSON) and returns the written table."""
     tables = LedgerTables.read(spark, folder)
     path = output or work_folder(spark, f"enriched_tx_out_p{period}")
-    return _write_and_read(spark, present_outputs(enriched_outputs(tables, period)), path)
+    return write_and_read(spark, present_outputs(enriched_outputs(tables, period)), path, fmt)
 
 
-def enriched_tx_in(spark: SparkSession, folder: str, period: int = 1, output: str | None = None) -> DataFrame:
-    """Writes the enriched inputs of a period and returns the written table."""
+def enriched_tx_in(spark: SparkSession, folder: str, period: int = 1, output: str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """Writes the enriched inputs of a period (Parquet, CSV or JSON) and returns the written table."""
     tables = LedgerTables.read(spark, folder)
     path = output or work_folder(spark, f"enriched_tx_in_p{period}")
-    return _write_and_read(spark, present_inputs(enriched_inputs(tables, period)), path)
+    return write_and_read(spark, present_inputs(enriched_inputs(tables, period)), path, fmt)
 
 
 def ledger_preparation(spark: SparkSession, folder: str, periods: tuple[int, ...] = (1, 2),
