@@ -64,15 +64,31 @@ def transaction_counts(grain: DataFrame) -> DataFrame:
         F.when(F.col("_n_in") > 0, F.col("_n_self")).cast("bigint").alias("count_transactions_s_equal_r"))
 
 
-def row_statistics(rows_tx: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+def _fee_row(side: str | None, fee_per_row: bool):
+    if fee_per_row:
+        return F.lit(True)
+    return F.col("_first_all") if side is None else F.col("_first_side")
+
+
+def row_statistics(rows_tx: DataFrame, rates: DataFrame | None = None, fee_per_row: bool = True) -> DataFrame:
     """Row-level aggregates per address in one grouping.
 
     ``rows_tx`` are ledger rows with in_n, out_n, tot_n and fee_sat of their
     transaction attached.  Returns volumes (coins, euro), value min/max/std,
     fee sums, transaction-size statistics, lifetime and the time span
     (t_min, t_max) of the address.
+
+    Fees count once per row by default, so an address with three inputs in a
+    transaction carries its fee three times; ``fee_per_row=False`` counts each
+    transaction's fee once per address and variant instead.
     """
     df = address_rows(rows_tx)
+    if not fee_per_row:
+        # First row of the address in the transaction, overall and per side.
+        # rows_tx is partitioned by txid, so these windows add no shuffle.
+        df = df.select("*", *[
+            (F.row_number().over(Window.partitionBy(*keys).orderBy("side")) == 1).alias(flag)
+            for flag, keys in (("_first_all", ("txid", "address")), ("_first_side", ("txid", "address", "side")))])
     if rates is not None:
         day_rates = bounded_broadcast(rates.select(F.unix_date("day").alias("_day"), F.col("close").alias("_rate")))
         df = df.join(day_rates, epoch_day("t") == F.col("_day"), "left")
@@ -85,7 +101,7 @@ def row_statistics(rows_tx: DataFrame, rates: DataFrame | None = None) -> DataFr
             F.min(F.when(cond, F.col("sat"))).alias(f"_min{suffix}"),
             F.max(F.when(cond, F.col("sat"))).alias(f"_max{suffix}"),
             F.stddev_samp(F.when(cond, coins("sat"))).alias(f"std_transaction_value{suffix}"),
-            F.sum(F.when(cond, F.col("fee_sat"))).alias(f"_fee{suffix}"),
+            F.sum(F.when(cond & _fee_row(side, fee_per_row), F.col("fee_sat"))).alias(f"_fee{suffix}"),
         ]
         if rates is not None:
             aggs.append(F.sum(F.when(cond, coins("sat") * F.col("_rate"))).alias(f"_eur{suffix}"))

@@ -55,14 +55,15 @@ def _with_set_sizes(grain: DataFrame) -> DataFrame:
                        *[size(flag).alias(f"_size{s}") for s, flag in _SIDE_FLAGS])
 
 
-def counterparty_counts(grain: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+def counterparty_counts(grain: DataFrame, targets: DataFrame | None = None,
+                        exclude_self: bool = False) -> DataFrame:
     """Distinct addresses met in an address's transactions, per side variant.
 
     For ``_sender`` the input addresses of the transactions where it sends,
     for ``_receiver`` the output addresses where it receives, for no suffix all
-    addresses of all its transactions.  The address itself counts, and any
-    address-less row among them adds one.  Null for a variant without rows.
-    With ``targets`` only those addresses are counted.
+    addresses of all its transactions.  The address itself counts unless
+    ``exclude_self``, and any address-less row among them adds one.  Null for a
+    variant without rows.  With ``targets`` only those addresses are counted.
     """
     # Three passes read these rows; materialise them once in the shared
     # checkpoint folder (the txid partitioning survives the checkpoint).
@@ -89,8 +90,8 @@ def counterparty_counts(grain: DataFrame, targets: DataFrame | None = None) -> D
     counts = sums.join(repeats.withColumnRenamed("a", "address"), "address", "left")
     return counts.select(
         "address",
-        *[(F.col(f"_sum{s}") - F.coalesce(F.col(f"_rep{s}"), F.lit(0))).cast("bigint")
-          .alias(f"count_addresses{s}") for s, _ in _SIDE_FLAGS])
+        *[(F.col(f"_sum{s}") - F.coalesce(F.col(f"_rep{s}"), F.lit(0)) - F.lit(1 if exclude_self else 0))
+          .cast("bigint").alias(f"count_addresses{s}") for s, _ in _SIDE_FLAGS])
 
 
 def neighbour_table(grain: DataFrame, targets: DataFrame) -> DataFrame:

@@ -27,9 +27,10 @@ def _rows(spark: SparkSession, folder: str, period: int) -> DataFrame:
     return read_ledger_rows(spark, folder, period)
 
 
-def _stats(spark: SparkSession, folder: str, period: int, with_rates: bool = False) -> DataFrame:
+def _stats(spark: SparkSession, folder: str, period: int, with_rates: bool = False,
+           fee_per_row: bool = True) -> DataFrame:
     rows = tx_stats.with_tx_stats(_rows(spark, folder, period))
-    return af.row_statistics(rows, read_euro_rates(spark, folder) if with_rates else None)
+    return af.row_statistics(rows, read_euro_rates(spark, folder) if with_rates else None, fee_per_row)
 
 
 def _counts(spark: SparkSession, folder: str, period: int) -> DataFrame:
@@ -67,8 +68,10 @@ def fee_per_tx(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
     return tx_stats.fee_per_tx(_rows(spark, folder, period))
 
 
-def fee_per_address(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
-    return _stats(spark, folder, period).select("address", *[f"transaction_fee{s}" for s in SIDES])
+def fee_per_address(spark: SparkSession, folder: str, period: int = 1, fee_per_row: bool = True) -> DataFrame:
+    """Fees of the transactions an address takes part in, once per row (or once per transaction)."""
+    return _stats(spark, folder, period, fee_per_row=fee_per_row).select(
+        "address", *[f"transaction_fee{s}" for s in SIDES])
 
 
 def rows_per_tx(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
@@ -91,8 +94,11 @@ def tx_address_lists(spark: SparkSession, folder: str, period: int = 1) -> DataF
     return tx_stats.tx_address_lists(_rows(spark, folder, period))
 
 
-def unique_counterparties(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
-    return network.counterparty_counts(af.tx_address_grain(_rows(spark, folder, period)))
+def unique_counterparties(spark: SparkSession, folder: str, period: int = 1,
+                          exclude_self: bool = False) -> DataFrame:
+    """Distinct addresses met per address and side; the address itself counts unless excluded."""
+    return network.counterparty_counts(af.tx_address_grain(_rows(spark, folder, period)),
+                                       exclude_self=exclude_self)
 
 
 def balance_stats(spark: SparkSession, folder: str, period: int = 1,

@@ -98,3 +98,41 @@ def test_neighbour_table_law(spark, sf001):
     pairs = {r["address"]: r["got"] for r in got.collect()}
     wants = {r["address"]: r["want"] for r in law.where(F.col("address").isin(list(pairs))).collect()}
     assert pairs == {a: w for a, w in wants.items() if w > 0}
+
+
+def test_counterparties_without_self(spark, sf001):
+    base = _rows(features.unique_counterparties(spark, sf001))
+    without = _rows(features.unique_counterparties(spark, sf001, exclude_self=True))
+    assert set(base) == set(without)
+    for a, row in base.items():
+        for c in ("count_addresses", "count_addresses_sender", "count_addresses_receiver"):
+            assert without[a][c] == (None if row[c] is None else row[c] - 1), (a, c)
+
+
+def test_fee_once_per_transaction_brute_force(spark, sf001):
+    """Each transaction's fee counted once per address and side, from plain pandas over the ledger rows."""
+    from chainlens.operators.ledger import read_ledger_rows
+
+    rows = read_ledger_rows(spark, sf001, 1).toPandas()
+    per_tx = {}
+    for txid, g in rows.groupby("txid"):
+        ins, outs = g[g.side == "in"], g[g.side == "out"]
+        if len(ins) and len(outs):
+            per_tx[txid] = int(ins.sat.fillna(0).sum()) - int(outs.sat.fillna(0).sum())
+        else:
+            per_tx[txid] = None
+    owned = rows[rows.address.notna()]
+    want = {}
+    for suffix, side in (("", None), ("_sender", "in"), ("_receiver", "out")):
+        part = owned if side is None else owned[owned.side == side]
+        for a, g in part.groupby("address"):
+            fees = [per_tx[t] for t in set(g.txid) if per_tx[t] is not None]
+            want.setdefault(a, {})[f"transaction_fee{suffix}"] = sum(fees) / 1e8
+    got = _rows(features.fee_per_address(spark, sf001, fee_per_row=False))
+    assert set(got) == set(want)
+    for a, row in got.items():
+        for c in ("transaction_fee", "transaction_fee_sender", "transaction_fee_receiver"):
+            if c not in want[a]:
+                assert row[c] is None, (a, c)
+            else:
+                assert row[c] == pytest.approx(want[a][c], abs=1e-9), (a, c, row[c], want[a][c])
