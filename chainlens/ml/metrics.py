@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.operators.joins import bounded_broadcast
 
 # Cut-offs of the threshold sweep: 0.05, 0.10, ..., 0.95 and 0.99.
 SWEEP_THRESHOLDS: tuple[float, ...] = tuple(round(0.05 * i, 2) for i in range(1, 20)) + (0.99,)
@@ -72,30 +71,32 @@ def score_counts(scored: DataFrame, label: str = "illicit", score: str = "probab
 
 def cumulative_from_top(counts: DataFrame, value_cols: tuple[str, ...] = ("pos", "neg"),
                         bins: int = SCORE_BINS) -> DataFrame:
-    """Adds ``cum_<c>`` = sum of c over all rows with score >= s (scores in [0, 1]).
+    """Adds ``cum_<c>`` = sum of c over all rows with score >= s (scores in [0, 1]) and
+    ``total_<c>`` = sum of c over all rows.
 
     Bin totals (at most ``bins`` rows) give each bin the sum of the bins above
-    it; inside a bin only its own distinct scores are ordered.
+    it and the grand total; inside a bin only its own distinct scores are ordered.
     """
     b = F.least(F.floor(F.col("s") * bins), F.lit(bins - 1)).cast("int")
     keyed = counts.withColumn("_b", b)
     totals = keyed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(above), F.lit(0)).alias(f"_o_{c}")
-                                    for c in value_cols])
+                                    for c in value_cols],
+                            *[F.sum(f"_t_{c}").over(everything).alias(f"total_{c}") for c in value_cols])
     inside = Window.partitionBy("_b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    joined = keyed.join(bounded_broadcast(offsets), "_b", "inner")
+    # One row per score bin: at most ``bins`` rows, whatever the data size.
+    joined = keyed.join(F.broadcast(offsets), "_b", "inner")
     return joined.select(*counts.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}")
-                                            for c in value_cols])
+                                            for c in value_cols],
+                         *[F.col(f"total_{c}") for c in value_cols])
 
 
 def pr_curve(scored: DataFrame, label: str = "illicit", score: str = "probability") -> DataFrame:
     """(threshold, precision, recall) for prediction = score >= s at every distinct score s,
     plus the end point (null, 1, 0)."""
-    cum = cumulative_from_top(score_counts(scored, label, score))
-    positives = scored.agg(F.count(F.when(F.col(label) == 1, 1))).scalar()
-    with_total = cum.withColumn("_P", positives)
-    curve = with_total.select(
+    curve = cumulative_from_top(score_counts(scored, label, score)).withColumn("_P", F.col("total_pos")).select(
         F.col("s").alias("threshold"),
         F.try_divide(F.col("cum_pos").cast("double"), (F.col("cum_pos") + F.col("cum_neg")).cast("double"))
         .alias("precision"),
