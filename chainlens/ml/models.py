@@ -134,21 +134,44 @@ def _estimator(name: str, params: dict, seed: int, n_rows: int):
     raise ValueError(name)
 
 
-def fit_gaussian_nb(train: DataFrame, features: tuple[str, ...], stats, var_smoothing: float) -> FittedModel:
-    """Per-class normal densities; variances smoothed by var_smoothing x the largest feature variance."""
-    scaled = apply_scaling(train, stats)
-    overall = scaled.agg(*[F.var_pop(c).alias(c) for c in features]).first()
-    epsilon = var_smoothing * max((overall[c] or 0.0) for c in features)
+@dataclass
+class ClassMoments:
+    """Per-class row counts, means and population variances of scaled features."""
+
+    counts: dict[int, int]
+    means: dict[int, dict[str, float]]
+    variances: dict[int, dict[str, float]]
+    overall_variance: dict[str, float]
+
+
+def class_moments(scaled: DataFrame, features: tuple[str, ...] | list[str]) -> ClassMoments:
+    """Two small aggregates: moments per class and the overall variance of every feature."""
+    overall = scaled.agg(*[F.var_pop(c).alias(f"o_{i}") for i, c in enumerate(features)]).first()
     rows = scaled.groupBy(TARGET).agg(F.count(F.lit(1)).alias("_n"),
                                       *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(features)],
                                       *[F.var_pop(c).alias(f"v_{i}") for i, c in enumerate(features)]).collect()
-    total = sum(r["_n"] for r in rows)
-    classes = {}
-    for r in rows:
-        means = [float(r[f"m_{i}"]) for i in range(len(features))]
-        variances = [float(r[f"v_{i}"] or 0.0) + epsilon for i in range(len(features))]
-        classes[int(r[TARGET])] = (math.log(r["_n"] / total), means, variances)
+    return ClassMoments(
+        {int(r[TARGET]): r["_n"] for r in rows},
+        {int(r[TARGET]): {c: float(r[f"m_{i}"]) for i, c in enumerate(features)} for r in rows},
+        {int(r[TARGET]): {c: float(r[f"v_{i}"] or 0.0) for i, c in enumerate(features)} for r in rows},
+        {c: (overall[f"o_{i}"] or 0.0) for i, c in enumerate(features)})
+
+
+def nb_classes(moments: ClassMoments, features: tuple[str, ...], var_smoothing: float):
+    """(classes, epsilon) of a Gaussian naive Bayes over ``features``.
 
+    Variances are smoothed by var_smoothing x the largest overall feature variance.
+    """
+    epsilon = var_smoothing * max(moments.overall_variance[c] for c in features)
+    total = sum(moments.counts.values())
+    classes = {cls: (math.log(n / total), [moments.means[cls][c] for c in features],
+                     [moments.variances[cls][c] + epsilon for c in features])
+               for cls, n in moments.counts.items()}
+    return classes, epsilon
+
+
+def nb_probability(classes, features: tuple[str, ...]):
+    """Column expression of the class-1 probability from per-class normal log densities."""
     def log_joint(cls: int):
         if cls not in classes:
             return F.lit(float("-inf"))
@@ -159,9 +182,16 @@ def fit_gaussian_nb(train: DataFrame, features: tuple[str, ...], stats, var_smoo
             expr = expr - F.lit(0.5 * math.log(2 * math.pi * v)) - (F.col(c) - F.lit(m)) ** 2 / F.lit(2 * v)
         return expr
 
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(log_joint(0) - log_joint(1)))
+
+
+def fit_gaussian_nb(train: DataFrame, features: tuple[str, ...], stats, var_smoothing: float) -> FittedModel:
+    """Per-class normal densities; variances smoothed by var_smoothing x the largest feature variance."""
+    classes, epsilon = nb_classes(class_moments(apply_scaling(train, stats), features), features, var_smoothing)
+    probability = nb_probability(classes, features)
+
     def scorer(scaled_df: DataFrame) -> DataFrame:
-        j0, j1 = log_joint(0), log_joint(1)
-        return scaled_df.select("address", (F.lit(1.0) / (F.lit(1.0) + F.exp(j0 - j1))).alias("probability"))
+        return scaled_df.select("address", probability.alias("probability"))
 
     return FittedModel("gaussian_nb", features, stats, scorer, {"classes": classes, "epsilon": epsilon})
 

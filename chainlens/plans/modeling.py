@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from chainlens.ml import metrics, prep
 from chainlens.ml.stacking import DEFAULT_WORKERS, parallel_map
-from chainlens.ml.models import MODEL_NAMES, PRESETS, FittedModel, fit_model
+from chainlens.ml.models import (
+    MODEL_NAMES,
+    PRESETS,
+    FittedModel,
+    class_moments,
+    fit_model,
+    nb_classes,
+    nb_probability,
+)
 from chainlens.operators.feature_table import FEATURES, TARGET
 from chainlens.plans.features import feature_table
 from chainlens.session import work_folder
@@ -249,6 +257,40 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
     return result
 
 
+def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candidates: list[str],
+                    seed: int = prep.DEFAULT_SEED, var_smoothing: float | None = None,
+                    n_folds: int = prep.N_FOLDS) -> list[float]:
+    """Mean held-out F1 of Gaussian naive Bayes on ``chosen`` + each candidate, all candidates at once.
+
+    Scaling and class moments are per feature, so one fit per fold covers
+    every candidate subset: two small aggregates give the moments of all
+    features, one pass over the held-out rows scores every candidate, and one
+    grouped aggregate counts their confusions.  Same numbers as fitting each
+    subset on its own (``cross_validate``).
+    """
+    smoothing = PRESETS["gaussian_nb"]["var_smoothing"] if var_smoothing is None else var_smoothing
+    pool = list(dict.fromkeys([*chosen, *candidates]))
+    totals = [0.0] * len(candidates)
+    for k in range(n_folds):
+        fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
+        held = rows_with_folds.where(F.col("fold") == k).drop("fold")
+        expanded = prep.expand_copies(fit_rows, _copies(fit_rows, seed))
+        stats = prep.scaler_stats(expanded, pool)
+        moments = class_moments(prep.apply_scaling(expanded.select(TARGET, *pool), stats), pool)
+        scaled = prep.apply_scaling(held.select("address", TARGET, *pool), stats)
+        preds = []
+        for i, cand in enumerate(candidates):
+            feats = (*chosen, cand)
+            classes, _ = nb_classes(moments, feats, smoothing)
+            preds.append(F.struct(F.lit(i).alias("candidate"),
+                                  (nb_probability(classes, feats) > 0.5).cast("int").alias("prediction")))
+        long = scaled.select(TARGET, F.explode(F.array(*preds)).alias("p")).select(TARGET, "p.*")
+        f1 = {r["candidate"]: r["f1"] for r in metrics.confusion_counts(long, keys=["candidate"]).collect()}
+        for i in range(len(candidates)):
+            totals[i] += f1.get(i, 0.0)
+    return [t / n_folds for t in totals]
+
+
 def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
                               models: tuple[str, ...] = ("gaussian_nb", "knn"),
                               max_features: int | None = None, candidates: dict[str, tuple[str, ...]] | None = None,
@@ -273,7 +315,11 @@ def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
                 f1s = [r["f1"] for r in res if r["part"] == "test"]
                 return sum(f1s) / len(f1s)
 
-            scores = parallel_map(mean_f1, options, workers)
+            if name == "gaussian_nb":
+                # One fit per fold scores every candidate of the step.
+                scores = nb_candidate_f1(folds, tuple(chosen), options)
+            else:
+                scores = parallel_map(mean_f1, options, workers)
             best_score, best = max(zip(scores, options), key=lambda x: (x[0], -options.index(x[1])))
             chosen.append(best)
             rows.append((name, size, ",".join(chosen), best_score))

@@ -285,3 +285,17 @@ def test_knn_blocks_match_brute_force(spark):
         expected[q["address"]] = float((w * votes).sum() / w.sum())
     assert set(got) == set(expected)
     assert all(math.isclose(got[a], expected[a], abs_tol=1e-12) for a in expected)
+
+
+def test_nb_candidates_at_once_equal_separate_fits(spark, labelled):
+    """The batched naive Bayes step gives each candidate the F1 of fitting it on its own."""
+    from chainlens.plans.modeling import cross_validate, nb_candidate_f1
+
+    folds = prep.stratified_folds(labelled).drop("_n_class")
+    chosen = ("lifetime",)
+    options = ["darknet_markets", "transaction_volume_btc", "mean_balance"]
+    batched = nb_candidate_f1(folds, chosen, options)
+    for cand, got in zip(options, batched):
+        res = cross_validate(spark, folds, "gaussian_nb", features=chosen + (cand,))
+        f1s = [r["f1"] for r in res if r["part"] == "test"]
+        assert got == pytest.approx(sum(f1s) / len(f1s), abs=1e-12), cand
