@@ -151,7 +151,7 @@ def market_activity(spans: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def time_gap_stats(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Mean and sample std of the minutes between consecutive rows of each address.
+    """Mean and sample std of the minutes between consecutive rows, for every address.
 
     Gaps inside a time bucket come from a window over (address, variant,
     bucket); the gap that crosses into a bucket comes from a second window over
@@ -166,7 +166,9 @@ def time_gap_stats(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     buckets = r.groupBy("address", "variant", "_b").agg(F.min("t").alias("_lo"), F.max("t").alias("_hi"))
     w_b = Window.partitionBy("address", "variant").orderBy("_b")
     crossing = buckets.select("address", "variant", (F.col("_lo") - F.lag("_hi").over(w_b)).alias("gap"))
-    gaps = inner.unionByName(crossing).where(F.col("gap").isNotNull())
+    # First rows keep their null gap, so every address gets a row (null
+    # statistics when it has a single row); the aggregates skip nulls.
+    gaps = inner.unionByName(crossing)
     minutes = F.col("gap") / F.lit(60.0)
     variants = (("", "all"), ("_sender", "in"), ("_receiver", "out"))
     means = [F.avg(F.when(F.col("variant") == v, minutes)).alias(f"mean_time_diff_transaction{s}")

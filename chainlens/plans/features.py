@@ -85,9 +85,7 @@ def addresses_per_tx_stats(spark: SparkSession, folder: str, period: int = 1) ->
 
 def time_gap_stats(spark: SparkSession, folder: str, period: int = 1,
                    bucket_seconds: int = af.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    rows = _rows(spark, folder, period)
-    owners = af.address_rows(rows).select("address").distinct()
-    return owners.join(af.time_gap_stats(rows, bucket_seconds), "address", "left")
+    return af.time_gap_stats(_rows(spark, folder, period), bucket_seconds)
 
 
 def tx_address_lists(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
