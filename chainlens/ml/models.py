@@ -197,8 +197,9 @@ def fit_gaussian_nb(train: DataFrame, features: tuple[str, ...], stats, var_smoo
 
 
 def fit_knn(train: DataFrame, features: tuple[str, ...], stats, k: int,
-            block_rows: int = KNN_BLOCK_ROWS) -> FittedModel:
-    """Exact k nearest neighbours, votes weighted 1/distance, an exact match takes all weight.
+            block_rows: int = KNN_BLOCK_ROWS, weights: str = "distance") -> FittedModel:
+    """Exact k nearest neighbours; votes weighted 1/distance (an exact match takes all
+    weight), or equal with ``weights="uniform"``.
 
     Training and scored rows are cut into blocks of about ``block_rows`` rows
     by a hash of the address.  Every (training block, scored block) pair is one
@@ -207,6 +208,8 @@ def fit_knn(train: DataFrame, features: tuple[str, ...], stats, k: int,
     candidates of a scored row keeps the overall k nearest.  No task holds more
     than two blocks, and no row passes through the driver.
     """
+    if weights not in ("distance", "uniform"):
+        raise ValueError(f"unknown kNN weighting {weights!r}")
     spark = train.sparkSession
     checkpoint_root(spark)
     scaled = apply_scaling(train, stats).select(
@@ -255,6 +258,8 @@ def fit_knn(train: DataFrame, features: tuple[str, ...], stats, k: int,
         rank = F.row_number().over(Window.partitionBy("address").orderBy("distance", "t_address"))
         top = candidates.withColumn("_rank", rank).where(F.col("_rank") <= k)
         exact = F.col("distance") == 0
+        if weights == "uniform":
+            return top.groupBy("address").agg(F.avg("t_label").alias("probability"))
         votes = top.groupBy("address").agg(
             F.count(F.when(exact, 1)).alias("_n_exact"),
             F.sum(F.when(exact, F.col("t_label"))).alias("_y_exact"),
@@ -264,7 +269,7 @@ def fit_knn(train: DataFrame, features: tuple[str, ...], stats, k: int,
                             .otherwise(F.col("_y_weighted") / F.col("_weight")).alias("probability"))
 
     return FittedModel("knn", features, stats, scorer,
-                       {"n_train": n, "train_blocks": n_train_blocks, "block_rows": block_rows})
+                       {"n_train": n, "train_blocks": n_train_blocks, "block_rows": block_rows, "weights": weights})
 
 
 def _stump_bins(scaled: DataFrame, features: tuple[str, ...], n_bins: int) -> list[list[float]]:
@@ -397,7 +402,7 @@ def fit_model(name: str, train: DataFrame, seed: int = 190, params: dict | None
     if name == "gaussian_nb":
         return fit_gaussian_nb(train, feats, stats, p["var_smoothing"])
     if name == "knn":
-        return fit_knn(train, feats, stats, p["k"])
+        return fit_knn(train, feats, stats, p["k"], weights=p.get("weights", "distance"))
     if name == "adaboost":
         return fit_adaboost(train, feats, stats, p["rounds"], p["learning_rate"])
     n_rows = train.count() if name == "logistic_regression" else 0

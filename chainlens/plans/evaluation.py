@@ -30,6 +30,12 @@ from chainlens.plans.modeling import (
 from chainlens.session import checkpoint_root
 
 
+def _materialised(result: DataFrame) -> DataFrame:
+    """Store a small metric table once, so logging and returning it fit no model twice."""
+    checkpoint_root(result.sparkSession)
+    return result.checkpoint()
+
+
 def _oot_logistic(spark: SparkSession, folder: str, train_period: int = 1, test_period: int = 2):
     model = fit_upsampled("logistic_regression", clean_features(spark, folder, train_period))
     return model, scored(model, clean_features(spark, folder, test_period))
@@ -39,7 +45,7 @@ def out_of_time_evaluation(spark: SparkSession, folder: str, log: str | None = N
     """Logistic regression fitted on period 1, metrics on period 2 for the twenty thresholds."""
     _, test = _oot_logistic(spark, folder)
     result = metrics.threshold_sweep(test)
-    result = spark.createDataFrame(result.collect(), result.schema)
+    result = _materialised(result)
     append_metrics(spark, result, "out_of_time_evaluation", log)
     return result
 
@@ -57,7 +63,7 @@ def tuned_threshold_logreg(spark: SparkSession, folder: str, min_recall: float =
         parts.append(metrics.confusion_counts(cut).select(F.lit(part).alias("part"),
                                                           F.lit(threshold).alias("threshold"), "*"))
     result = reduce(DataFrame.unionByName, parts)
-    result = spark.createDataFrame(result.collect(), result.schema)
+    result = _materialised(result)
     append_metrics(spark, result, "tuned_threshold_logreg", log)
     return result
 
@@ -114,7 +120,7 @@ def final_stacked_models(spark: SparkSession, folder: str, stacks=FINAL_STACKS,
         weights += [(_stack_name(stack), name, float(w)) for name, w in meta.coefficients()]
     folds.unpersist()
     result = reduce(DataFrame.unionByName, parts)
-    result = spark.createDataFrame(result.collect(), result.schema)
+    result = _materialised(result)
     append_metrics(spark, result, "final_stacked_models", log)
     if with_weights:
         return result, spark.createDataFrame(weights, "stack string, input string, weight double")

@@ -231,10 +231,37 @@ DEFAULT_GRIDS: dict[str, list[dict]] = {
 }
 
 
+# The complete search space of the original model search, per classifier, in this library's
+# parameter names.  Points the estimators cannot take are left out: C = 0, learning rate 0,
+# boosting step sizes above 1; the L1/L2 leaf weights of regularised boosting have no
+# counterpart here, and the logistic-regression penalty is its L1 ratio (0 = L2, 1 = L1).
+FULL_GRIDS: dict[str, list[dict]] = {
+    "decision_tree": [{"max_depth": d, "max_features": f}
+                      for d in (3, 5, 7, 9, 12, 15, 18, 21) for f in range(15, 61, 3)],
+    # var_smoothing on a log scale from 1 down to 1e-9, 100 points.
+    "gaussian_nb": [{"var_smoothing": 10.0 ** (-9.0 * i / 99)} for i in range(100)],
+    "logistic_regression": [{"C": c, "l1_ratio": r}
+                            for c in (0.3, 0.6, 0.9, 1.0, 2.0, 5.0, 10.0) for r in (0.0, 0.3, 0.6, 0.9, 1.0)],
+    "knn": [{"k": k, "weights": w} for k in range(1, 10) for w in ("uniform", "distance")],
+    "random_forest": [{"n_trees": n, "max_depth": d, "max_features": f}
+                      for n in (100, 200, 300) for d in range(3, 22, 3) for f in (10, 20, 30, 40, 50, 60)],
+    "adaboost": [{"rounds": r, "learning_rate": lr}
+                 for r in range(1, 301, 50) for lr in (0.3, 0.6, 0.9, 1.0, 2.0, 5.0, 10.0, 50.0)],
+    "gradient_boosting": [{"n_trees": n, "max_depth": d, "learning_rate": lr, "max_features": f}
+                          for lr in (0.3, 0.6, 1.0) for n in (100, 200, 300) for f in (10, 30, 60)
+                          for d in (3, 6, 9)],
+    "regularised_boosting": [{"n_trees": 100, "max_depth": d, "learning_rate": eta, "min_gain": g}
+                             for eta in (0.1, 0.4, 0.7, 1.0) for g in (0.0, 0.3, 0.6, 1.0) for d in (3, 6, 9)],
+}
+
+
 def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
                        grids: dict[str, list[dict]] | None = None, log: str | None = None,
                        workers: int = DEFAULT_WORKERS) -> DataFrame:
-    """CV scores of every grid point per model; ``best`` marks the highest mean test recall."""
+    """CV scores of every grid point per model; ``best`` marks the highest mean test recall.
+
+    ``grids`` defaults to two points per model; ``FULL_GRIDS`` is the complete search.
+    """
     grids = grids or DEFAULT_GRIDS
     folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class").persist()
     jobs = [(name, point) for name, grid in grids.items() for point in grid]

@@ -269,22 +269,25 @@ def test_knn_blocks_match_brute_force(spark):
     train = spark.createDataFrame(train_rows, schema)
     query = spark.createDataFrame(query_rows, schema)
     stats = scaler_stats(train, feats)
-    model = fit_knn(train, feats, stats, k=3, block_rows=16)
-    assert model.extra["train_blocks"] > 1
-    got = {r["address"]: r["probability"] for r in model.predict(query).collect()}
-
     tr = apply_scaling(train, stats).toPandas().sort_values("address", kind="stable")
     qs = apply_scaling(query, stats).toPandas()
     xs, ys = tr[list(feats)].to_numpy(), tr[TARGET].to_numpy(dtype=float)
-    expected = {}
-    for _, q in qs.iterrows():
-        d = np.sqrt(((xs - q[list(feats)].to_numpy(dtype=float)) ** 2).sum(axis=1))
-        idx = np.argsort(d, kind="stable")[:3]
-        dist, votes = d[idx], ys[idx]
-        w = (dist == 0).astype(float) if (dist == 0).any() else 1.0 / dist
-        expected[q["address"]] = float((w * votes).sum() / w.sum())
-    assert set(got) == set(expected)
-    assert all(math.isclose(got[a], expected[a], abs_tol=1e-12) for a in expected)
+    for weights in ("distance", "uniform"):
+        model = fit_knn(train, feats, stats, k=3, block_rows=16, weights=weights)
+        assert model.extra["train_blocks"] > 1
+        got = {r["address"]: r["probability"] for r in model.predict(query).collect()}
+        expected = {}
+        for _, q in qs.iterrows():
+            d = np.sqrt(((xs - q[list(feats)].to_numpy(dtype=float)) ** 2).sum(axis=1))
+            idx = np.argsort(d, kind="stable")[:3]
+            dist, votes = d[idx], ys[idx]
+            if weights == "uniform":
+                w = np.ones(len(idx))
+            else:
+                w = (dist == 0).astype(float) if (dist == 0).any() else 1.0 / dist
+            expected[q["address"]] = float((w * votes).sum() / w.sum())
+        assert set(got) == set(expected)
+        assert all(math.isclose(got[a], expected[a], abs_tol=1e-12) for a in expected), weights
 
 
 def test_nb_candidates_at_once_equal_separate_fits(spark, labelled):
