@@ -18,7 +18,7 @@ from chainlens.ml.models import KNN_FEATURES, MODEL_NAMES, feature_importances
 from chainlens.operators import propagation
 from chainlens.operators.address_features import tx_address_grain
 from chainlens.operators.feature_table import FEATURES, TARGET, scope_rows
-from chainlens.plans.features import _rows
+from chainlens.plans.features import _rows, feature_table
 from chainlens.plans.modeling import (
     append_metrics,
     clean_features,
@@ -222,16 +222,37 @@ def stacking_search(spark: SparkSession, folder: str, period: int = 1, models: t
     return result
 
 
-def feature_display_names(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """(feature, display_name) for the sixty feature columns, for reports."""
-    words = {"btc": "(coins)", "euro": "(euro)", "s": "", "equal": "", "r": ""}
-    rows = []
-    for f in FEATURES:
-        text = f.replace("_s_equal_r", " where sender equals receiver")
-        parts = [words.get(p, p) for p in text.split("_")]
-        name = " ".join(p for p in parts if p).strip()
-        rows.append((f, name[:1].upper() + name[1:]))
-    return spark.createDataFrame(rows, "feature string, display_name string")
+def display_name(feature: str) -> str:
+    """Readable name of a feature column, e.g. ``transaction_volume_sender_btc`` ->
+    ``Transaction volume sender (coins)``."""
+    words = {"btc": "(coins)", "euro": "(euro)"}
+    text = feature.replace("_s_equal_r", " where sender equals receiver")
+    name = " ".join(words.get(p, p) for p in text.split("_") if p).strip()
+    return name[:1].upper() + name[1:]
+
+
+def feature_display_names(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
+    """Readable names of the sixty features with a profile of their values, for reports.
+
+    One row per feature of the period's feature table: position, feature,
+    display_name and the count of values, count of nulls, mean, minimum and
+    maximum.  The table is unpivoted with ``stack`` so one grouped aggregate
+    profiles every feature; the 60-row name list is joined by broadcast.
+    """
+    table = feature_table(spark, folder, period)
+    pairs = [x for f in FEATURES for x in (F.lit(f), F.col(f).cast("double"))]
+    long = table.select(F.stack(F.lit(len(FEATURES)), *pairs).alias("feature", "value"))
+    profile = long.groupBy("feature").agg(
+        F.count("value").alias("n_values"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"),
+        F.avg("value").alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
+    names = spark.createDataFrame([(i + 1, f, display_name(f)) for i, f in enumerate(FEATURES)],
+                                  "position int, feature string, display_name string")
+    return (F.broadcast(names).join(profile, "feature", "left")
+            .select("position", "feature", "display_name",
+                    F.coalesce(F.col("n_values"), F.lit(0)).cast("bigint").alias("n_values"),
+                    F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_null"),
+                    "mean", "min", "max"))
 
 
 def evaluation_job(spark: SparkSession, folder: str, log: str | None = None, workers: int = 4) -> DataFrame:

@@ -136,3 +136,20 @@ def test_fee_once_per_transaction_brute_force(spark, sf001):
                 assert row[c] is None, (a, c)
             else:
                 assert row[c] == pytest.approx(want[a][c], abs=1e-9), (a, c, row[c], want[a][c])
+
+
+def test_feature_report_profiles_every_feature(spark, sf0001):
+    from chainlens.plans import evaluation
+
+    report = {r["feature"]: r for r in evaluation.feature_display_names(spark, sf0001).collect()}
+    table = features.feature_table(spark, sf0001).toPandas()
+    assert sorted(report) == sorted(FEATURES)
+    assert [report[f]["position"] for f in FEATURES] == list(range(1, len(FEATURES) + 1))
+    assert report["transaction_volume_sender_btc"]["display_name"] == "Transaction volume sender (coins)"
+    for f in FEATURES:
+        column = table[f].astype(float)
+        assert report[f]["n_values"] == column.notna().sum()
+        assert report[f]["n_null"] == column.isna().sum()
+        if column.notna().any():
+            assert report[f]["mean"] == pytest.approx(column.mean(), rel=1e-9, abs=1e-12)
+            assert report[f]["max"] == pytest.approx(column.max(), rel=1e-12, abs=1e-15)
