@@ -196,77 +196,101 @@ def fit_gaussian_nb(train: DataFrame, features: tuple[str, ...], stats, var_smoo
     return FittedModel("gaussian_nb", features, stats, scorer, {"classes": classes, "epsilon": epsilon})
 
 
-def fit_knn(train: DataFrame, features: tuple[str, ...], stats, k: int,
-            block_rows: int = KNN_BLOCK_ROWS, weights: str = "distance") -> FittedModel:
-    """Exact k nearest neighbours; votes weighted 1/distance (an exact match takes all
-    weight), or equal with ``weights="uniform"``.
-
-    Training and scored rows are cut into blocks of about ``block_rows`` rows
-    by a hash of the address.  Every (training block, scored block) pair is one
-    cogroup task that keeps the k nearest training rows of each scored row
-    (ties by training address); a window over the at most k x blocks
-    candidates of a scored row keeps the overall k nearest.  No task holds more
-    than two blocks, and no row passes through the driver.
+def knn_training_blocks(train: DataFrame, features: tuple[str, ...] | list[str], stats,
+                        block_rows: int = KNN_BLOCK_ROWS) -> tuple[DataFrame, int, int]:
+    """Scaled training rows hashed into blocks of about ``block_rows`` rows, checkpointed.
+
+    Returns (rows (t_address, t_label, features..., tb), row count, block count).
     """
-    if weights not in ("distance", "uniform"):
-        raise ValueError(f"unknown kNN weighting {weights!r}")
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    scaled = apply_scaling(train, stats).select(
+    checkpoint_root(train.sparkSession)
+    scaled = apply_scaling(train.select("address", TARGET, *features), stats).select(
         F.col("address").alias("t_address"), F.col(TARGET).cast("double").alias("t_label"), *features)
     n = scaled.count()
-    n_train_blocks = max(1, math.ceil(n / block_rows))
-    train_blocks = scaled.withColumn(
-        "tb", F.pmod(F.xxhash64("t_address"), F.lit(n_train_blocks)).cast("int")).checkpoint()
-    names = list(features)
+    n_blocks = max(1, math.ceil(n / block_rows))
+    blocks = scaled.withColumn("tb", F.pmod(F.xxhash64("t_address"), F.lit(n_blocks)).cast("int")).checkpoint()
+    return blocks, n, n_blocks
+
+
+def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataFrame,
+                      subsets: list[tuple[str, ...]], k: int, weights: str = "distance",
+                      block_rows: int = KNN_BLOCK_ROWS) -> DataFrame:
+    """(subset, address, probability): kNN vote of every scaled query row for each feature subset.
+
+    Every (training block, query block) pair is one cogroup task that keeps,
+    per subset, the k nearest training rows of each query row (ties by
+    training address); a window over the at most k x blocks candidates of a
+    (subset, query row) keeps the overall k nearest.  No task holds more than
+    two blocks, and no row passes through the driver.  Scoring several subsets
+    in one pass serves feature selection.
+    """
+    if weights not in ("distance", "uniform"):
+        raise ValueError(f"unknown kNN weighting {weights!r}")
+    columns = list(dict.fromkeys(c for subset in subsets for c in subset))
+    query = query.select("address", *columns).dropDuplicates(["address"])
+    n_query_blocks = max(1, math.ceil(query.count() / block_rows))
 
     def nearest(train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"subset": [], "address": [], "t_address": [], "distance": [], "t_label": []})
         if train_pdf.empty or query_pdf.empty:
-            return pd.DataFrame({"address": [], "t_address": [], "distance": [], "t_label": []})
+            return empty
         train_pdf = train_pdf.sort_values("t_address", kind="stable")
-        xs = train_pdf[names].to_numpy(dtype=np.float64)
         ys = train_pdf["t_label"].to_numpy(dtype=np.float64)
         ids = train_pdf["t_address"].to_numpy()
-        q = query_pdf[names].to_numpy(dtype=np.float64)
-        kk = min(k, len(xs))
-        # Bound the (query chunk x training rows x features) difference array.
-        chunk = max(1, 4_000_000 // max(len(xs) * len(names), 1))
+        kk = min(k, len(train_pdf))
         parts = []
-        for start in range(0, len(q), chunk):
-            block = q[start:start + chunk]
-            d = np.sqrt(((block[:, None, :] - xs[None, :, :]) ** 2).sum(axis=2))
-            # Stable sort keeps training order (by address) among equal distances.
-            idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-            parts.append(pd.DataFrame({
-                "address": np.repeat(query_pdf["address"].to_numpy()[start:start + len(block)], kk),
-                "t_address": ids[idx].ravel(),
-                "distance": np.take_along_axis(d, idx, axis=1).ravel(),
-                "t_label": ys[idx].ravel()}))
-        return pd.concat(parts, ignore_index=True)
-
-    schema = "address string, t_address string, distance double, t_label double"
+        for si, subset in enumerate(subsets):
+            names = list(subset)
+            xs = train_pdf[names].to_numpy(dtype=np.float64)
+            q = query_pdf[names].to_numpy(dtype=np.float64)
+            # Bound the (query chunk x training rows x features) difference array.
+            chunk = max(1, 4_000_000 // max(len(xs) * len(names), 1))
+            for start in range(0, len(q), chunk):
+                block = q[start:start + chunk]
+                d = np.sqrt(((block[:, None, :] - xs[None, :, :]) ** 2).sum(axis=2))
+                # Stable sort keeps training order (by address) among equal distances.
+                idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
+                parts.append(pd.DataFrame({
+                    "subset": si,
+                    "address": np.repeat(query_pdf["address"].to_numpy()[start:start + len(block)], kk),
+                    "t_address": ids[idx].ravel(),
+                    "distance": np.take_along_axis(d, idx, axis=1).ravel(),
+                    "t_label": ys[idx].ravel()}))
+        return pd.concat(parts, ignore_index=True) if parts else empty
+
+    schema = "subset int, address string, t_address string, distance double, t_label double"
+    query_rep = (query.withColumn("qb", F.pmod(F.xxhash64("address"), F.lit(n_query_blocks)).cast("int"))
+                 .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(n_train_blocks - 1)))))
+    train_rep = train_blocks.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
+    candidates = (train_rep.groupBy("tb", "qb")
+                  .cogroup(query_rep.groupBy("tb", "qb"))
+                  .applyInPandas(nearest, schema))
+    rank = F.row_number().over(Window.partitionBy("subset", "address").orderBy("distance", "t_address"))
+    top = candidates.withColumn("_rank", rank).where(F.col("_rank") <= k)
+    if weights == "uniform":
+        return top.groupBy("subset", "address").agg(F.avg("t_label").alias("probability"))
+    exact = F.col("distance") == 0
+    votes = top.groupBy("subset", "address").agg(
+        F.count(F.when(exact, 1)).alias("_n_exact"),
+        F.sum(F.when(exact, F.col("t_label"))).alias("_y_exact"),
+        F.sum(F.when(~exact, F.col("t_label") / F.col("distance"))).alias("_y_weighted"),
+        F.sum(F.when(~exact, 1.0 / F.col("distance"))).alias("_weight"))
+    return votes.select("subset", "address", F.when(F.col("_n_exact") > 0, F.col("_y_exact") / F.col("_n_exact"))
+                        .otherwise(F.col("_y_weighted") / F.col("_weight")).alias("probability"))
+
+
+def fit_knn(train: DataFrame, features: tuple[str, ...], stats, k: int,
+            block_rows: int = KNN_BLOCK_ROWS, weights: str = "distance") -> FittedModel:
+    """Exact k nearest neighbours; votes weighted 1/distance (an exact match takes all
+    weight), or equal with ``weights="uniform"``.  Scoring is ``knn_probabilities``:
+    block pairs in cogroup tasks, then a window per scored row.
+    """
+    if weights not in ("distance", "uniform"):
+        raise ValueError(f"unknown kNN weighting {weights!r}")
+    train_blocks, n, n_train_blocks = knn_training_blocks(train, features, stats, block_rows)
 
     def scorer(scaled_df: DataFrame) -> DataFrame:
-        query = scaled_df.select("address", *names).dropDuplicates(["address"])
-        n_query_blocks = max(1, math.ceil(query.count() / block_rows))
-        query_rep = (query.withColumn("qb", F.pmod(F.xxhash64("address"), F.lit(n_query_blocks)).cast("int"))
-                     .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(n_train_blocks - 1)))))
-        train_rep = train_blocks.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-        candidates = (train_rep.groupBy("tb", "qb")
-                      .cogroup(query_rep.groupBy("tb", "qb"))
-                      .applyInPandas(nearest, schema))
-        rank = F.row_number().over(Window.partitionBy("address").orderBy("distance", "t_address"))
-        top = candidates.withColumn("_rank", rank).where(F.col("_rank") <= k)
-        exact = F.col("distance") == 0
-        if weights == "uniform":
-            return top.groupBy("address").agg(F.avg("t_label").alias("probability"))
-        votes = top.groupBy("address").agg(
-            F.count(F.when(exact, 1)).alias("_n_exact"),
-            F.sum(F.when(exact, F.col("t_label"))).alias("_y_exact"),
-            F.sum(F.when(~exact, F.col("t_label") / F.col("distance"))).alias("_y_weighted"),
-            F.sum(F.when(~exact, 1.0 / F.col("distance"))).alias("_weight"))
-        return votes.select("address", F.when(F.col("_n_exact") > 0, F.col("_y_exact") / F.col("_n_exact"))
-                            .otherwise(F.col("_y_weighted") / F.col("_weight")).alias("probability"))
+        return knn_probabilities(train_blocks, n_train_blocks, scaled_df, [tuple(features)], k, weights,
+                                 block_rows).select("address", "probability")
 
     return FittedModel("knn", features, stats, scorer,
                        {"n_train": n, "train_blocks": n_train_blocks, "block_rows": block_rows, "weights": weights})

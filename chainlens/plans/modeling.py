@@ -22,6 +22,8 @@ from chainlens.ml.models import (
     FittedModel,
     class_moments,
     fit_model,
+    knn_probabilities,
+    knn_training_blocks,
     nb_classes,
     nb_probability,
 )
@@ -318,6 +320,35 @@ def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candida
     return [t / n_folds for t in totals]
 
 
+def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candidates: list[str],
+                     seed: int = prep.DEFAULT_SEED, n_folds: int = prep.N_FOLDS) -> list[float]:
+    """Mean held-out F1 of the kNN preset on ``chosen`` + each candidate, all candidates at once.
+
+    Per fold the scaled training blocks are built once and one block-pair pass
+    scores every candidate subset; one grouped aggregate counts their
+    confusions.  Same numbers as fitting each subset on its own.
+    """
+    preset = PRESETS["knn"]
+    pool = list(dict.fromkeys([*chosen, *candidates]))
+    subsets = [(*chosen, cand) for cand in candidates]
+    totals = [0.0] * len(candidates)
+    for k in range(n_folds):
+        fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
+        held = rows_with_folds.where(F.col("fold") == k).drop("fold")
+        expanded = prep.expand_copies(fit_rows, _copies(fit_rows, seed))
+        stats = prep.scaler_stats(expanded, pool)
+        blocks, _, n_blocks = knn_training_blocks(expanded, pool, stats)
+        scaled = prep.apply_scaling(held.select("address", TARGET, *pool), stats)
+        probs = knn_probabilities(blocks, n_blocks, scaled, subsets, preset["k"], preset.get("weights", "distance"))
+        cut = (probs.join(held.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
+               .select(F.col("subset").alias("candidate"), TARGET,
+                       (F.col("probability") > 0.5).cast("int").alias("prediction")))
+        f1 = {r["candidate"]: r["f1"] for r in metrics.confusion_counts(cut, keys=["candidate"]).collect()}
+        for i in range(len(candidates)):
+            totals[i] += f1.get(i, 0.0)
+    return [t / n_folds for t in totals]
+
+
 def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
                               models: tuple[str, ...] = ("gaussian_nb", "knn"),
                               max_features: int | None = None, candidates: dict[str, tuple[str, ...]] | None = None,
@@ -342,9 +373,11 @@ def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
                 f1s = [r["f1"] for r in res if r["part"] == "test"]
                 return sum(f1s) / len(f1s)
 
+            # For naive Bayes and kNN one fit per fold scores every candidate of the step.
             if name == "gaussian_nb":
-                # One fit per fold scores every candidate of the step.
                 scores = nb_candidate_f1(folds, tuple(chosen), options)
+            elif name == "knn":
+                scores = knn_candidate_f1(folds, tuple(chosen), options)
             else:
                 scores = parallel_map(mean_f1, options, workers)
             best_score, best = max(zip(scores, options), key=lambda x: (x[0], -options.index(x[1])))

@@ -302,3 +302,17 @@ def test_nb_candidates_at_once_equal_separate_fits(spark, labelled):
         res = cross_validate(spark, folds, "gaussian_nb", features=chosen + (cand,))
         f1s = [r["f1"] for r in res if r["part"] == "test"]
         assert got == pytest.approx(sum(f1s) / len(f1s), abs=1e-12), cand
+
+
+def test_knn_candidates_at_once_equal_separate_fits(spark, labelled):
+    """The batched kNN step gives each candidate the F1 of fitting it on its own."""
+    from chainlens.plans.modeling import cross_validate, knn_candidate_f1
+
+    folds = prep.stratified_folds(labelled).drop("_n_class")
+    chosen = ("count_transactions_receiver",)
+    options = ["transaction_fee_sender", "lifetime"]
+    batched = knn_candidate_f1(folds, chosen, options)
+    for cand, got in zip(options, batched):
+        res = cross_validate(spark, folds, "knn", features=chosen + (cand,))
+        f1s = [r["f1"] for r in res if r["part"] == "test"]
+        assert got == pytest.approx(sum(f1s) / len(f1s), abs=1e-12), cand
