@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.ml import metrics, prep, stacking
-from chainlens.ml.models import KNN_FEATURES, MODEL_NAMES, feature_importances
+from chainlens.ml.models import (
+    KNN_FEATURES,
+    MODEL_NAMES,
+    PRESETS,
+    feature_importances,
+    knn_probabilities,
+    knn_training_blocks,
+)
 from chainlens.operators import propagation
 from chainlens.operators.address_features import tx_address_grain
 from chainlens.operators.feature_table import FEATURES, TARGET, scope_rows
@@ -23,6 +30,7 @@ from chainlens.plans.modeling import (
     append_metrics,
     clean_features,
     fit_upsampled,
+    oversampling_copies,
     scored,
     test_rows,
     train_rows,
@@ -141,22 +149,39 @@ def feature_importance_top10(spark: SparkSession, folder: str, period: int = 1,
 
 
 def knn_drop_column_importance(spark: SparkSession, folder: str, period: int = 1,
-                               features: tuple[str, ...] = KNN_FEATURES) -> DataFrame:
+                               features: tuple[str, ...] = KNN_FEATURES, seed: int = prep.DEFAULT_SEED) -> DataFrame:
     """Metric lost on the test rows when each kNN feature is left out (full minus reduced)."""
-    train, test = train_rows(spark, folder, period), test_rows(spark, folder, period)
+    return knn_drop_importance(train_rows(spark, folder, period, seed), test_rows(spark, folder, period, seed),
+                               features, seed)
 
-    def hard_metrics(feats: tuple[str, ...]) -> dict[str, float]:
-        row = metrics.confusion_counts(scored(fit_upsampled("knn", train, features=feats), test)).first()
-        return {m: row[m] for m in ("precision", "recall", "f1", "roc_auc")}
 
-    full = hard_metrics(features)
-    rows = []
-    for f in features:
-        reduced = hard_metrics(tuple(x for x in features if x != f))
-        for m in ("precision", "recall", "f1", "roc_auc"):
-            drop = None if full[m] is None or reduced[m] is None else full[m] - reduced[m]
-            rows.append((f, m, drop))
-    return spark.createDataFrame(rows, "feature string, metric string, drop double")
+def knn_drop_importance(train: DataFrame, test: DataFrame, features: tuple[str, ...] = KNN_FEATURES,
+                        seed: int = prep.DEFAULT_SEED) -> DataFrame:
+    """(feature, metric, drop) of the kNN preset fitted on oversampled ``train``, scored on ``test``.
+
+    The full feature set and every leave-one-out set are scored in one
+    block-pair pass over the same training blocks (per-feature scaling does
+    not depend on the set), and one grouped aggregate gives their confusions.
+    """
+    preset = PRESETS["knn"]
+    expanded = prep.expand_copies(train, oversampling_copies(train, seed))
+    stats = prep.scaler_stats(expanded, features)
+    blocks, _, n_blocks = knn_training_blocks(expanded, features, stats)
+    subsets = [tuple(features)] + [tuple(x for x in features if x != f) for f in features]
+    scaled = prep.apply_scaling(test.select("address", TARGET, *features), stats)
+    probs = knn_probabilities(blocks, n_blocks, scaled, subsets, preset["k"], preset.get("weights", "distance"))
+    cut = (probs.join(test.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
+           .select("subset", TARGET, (F.col("probability") > 0.5).cast("int").alias("prediction")))
+    names = ("precision", "recall", "f1", "roc_auc")
+    counts = metrics.confusion_counts(cut, keys=["subset"]).checkpoint()
+    full = counts.where(F.col("subset") == 0).select(*names).first()
+    left_out = F.element_at(F.array(*[F.lit(f) for f in features]), F.col("subset"))
+    drops = counts.where(F.col("subset") > 0).select(
+        left_out.alias("feature"),
+        F.stack(F.lit(len(names)), *[x for m in names
+                                      for x in (F.lit(m), F.lit(full[m] if full else None).cast("double") - F.col(m))])
+        .alias("metric", "drop"))
+    return drops.select("feature", "metric", F.col("drop").cast("double"))
 
 
 def _propagation_graph(spark: SparkSession, folder: str, period: int) -> propagation.VoteGraph:

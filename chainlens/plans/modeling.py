@@ -69,18 +69,19 @@ def upsample_factor(spark: SparkSession, folder: str, period: int = 1) -> DataFr
     return prep.upsample_factor(train_rows(spark, folder, period))
 
 
-def _copies(rows: DataFrame, seed: int = prep.DEFAULT_SEED) -> DataFrame:
+def oversampling_copies(rows: DataFrame, seed: int = prep.DEFAULT_SEED) -> DataFrame:
+    """(address, illicit, copies) of the rows with the illicit class oversampled to the target share."""
     n0, n1 = prep.class_sizes(rows)
     factor, _ = prep.upsample_factor_of(n0, n1)
     return prep.upsample_copies(rows, factor or 1.0, seed)
 
 
 def minority_upsampling(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
-    return _copies(train_rows(spark, folder, period))
+    return oversampling_copies(train_rows(spark, folder, period))
 
 
 def upsampled_full_set(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
-    return _copies(clean_features(spark, folder, period))
+    return oversampling_copies(clean_features(spark, folder, period))
 
 
 def stratified_folds(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
@@ -97,7 +98,7 @@ def no_skill_baseline(spark: SparkSession, folder: str, period: int = 1) -> Data
 def fit_upsampled(name: str, rows: DataFrame, seed: int = prep.DEFAULT_SEED, params: dict | None = None,
                   features: tuple[str, ...] | None = None) -> FittedModel:
     """Oversample the illicit rows of ``rows`` and fit preset ``name`` on them."""
-    expanded = prep.expand_copies(rows, _copies(rows, seed))
+    expanded = prep.expand_copies(rows, oversampling_copies(rows, seed))
     return fit_model(name, expanded, seed, params, features)
 
 
@@ -303,7 +304,7 @@ def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candida
     for k in range(n_folds):
         fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
         held = rows_with_folds.where(F.col("fold") == k).drop("fold")
-        expanded = prep.expand_copies(fit_rows, _copies(fit_rows, seed))
+        expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
         stats = prep.scaler_stats(expanded, pool)
         moments = class_moments(prep.apply_scaling(expanded.select(TARGET, *pool), stats), pool)
         scaled = prep.apply_scaling(held.select("address", TARGET, *pool), stats)
@@ -335,7 +336,7 @@ def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candid
     for k in range(n_folds):
         fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
         held = rows_with_folds.where(F.col("fold") == k).drop("fold")
-        expanded = prep.expand_copies(fit_rows, _copies(fit_rows, seed))
+        expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
         stats = prep.scaler_stats(expanded, pool)
         blocks, _, n_blocks = knn_training_blocks(expanded, pool, stats)
         scaled = prep.apply_scaling(held.select("address", TARGET, *pool), stats)

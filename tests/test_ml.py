@@ -316,3 +316,26 @@ def test_knn_candidates_at_once_equal_separate_fits(spark, labelled):
         res = cross_validate(spark, folds, "knn", features=chosen + (cand,))
         f1s = [r["f1"] for r in res if r["part"] == "test"]
         assert got == pytest.approx(sum(f1s) / len(f1s), abs=1e-12), cand
+
+
+def test_knn_drop_importance_equals_separate_fits(spark, labelled):
+    """Leave-one-out kNN metrics from one pass equal refitting without each feature."""
+    from chainlens.ml.models import KNN_FEATURES
+    from chainlens.plans.evaluation import knn_drop_importance
+    from chainlens.plans.modeling import fit_upsampled, scored
+
+    split = prep.stratified_split(labelled)
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    got = {(r["feature"], r["metric"]): r["drop"] for r in knn_drop_importance(train, test).collect()}
+
+    def hard(feats):
+        row = metrics.confusion_counts(scored(fit_upsampled("knn", train, features=feats), test)).first()
+        return {m: row[m] for m in ("precision", "recall", "f1", "roc_auc")}
+
+    full = hard(KNN_FEATURES)
+    assert len(got) == 4 * len(KNN_FEATURES)
+    for f in KNN_FEATURES:
+        reduced = hard(tuple(x for x in KNN_FEATURES if x != f))
+        for m in ("precision", "recall", "f1", "roc_auc"):
+            assert got[(f, m)] == pytest.approx(full[m] - reduced[m], abs=1e-12), (f, m)
