@@ -63,31 +63,36 @@ def threshold_sweep(scored: DataFrame, thresholds: tuple[float, ...] = SWEEP_THR
     return long.select("threshold", *_metric_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp")))
 
 
-def score_counts(scored: DataFrame, label: str = "illicit", score: str = "probability") -> DataFrame:
-    """(s, pos, neg): rows of each class per distinct score."""
-    return scored.groupBy(F.col(score).cast("double").alias("s")).agg(
+def score_counts(scored: DataFrame, label: str = "illicit", score: str = "probability",
+                 keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """(keys..., s, pos, neg): rows of each class per distinct score (per key)."""
+    return scored.groupBy(*keys, F.col(score).cast("double").alias("s")).agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("pos"), F.count(F.when(F.col(label) == 0, 1)).alias("neg"))
 
 
 def cumulative_from_top(counts: DataFrame, value_cols: tuple[str, ...] = ("pos", "neg"),
-                        bins: int = SCORE_BINS) -> DataFrame:
+                        bins: int = SCORE_BINS, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Adds ``cum_<c>`` = sum of c over all rows with score >= s (scores in [0, 1]) and
     ``total_<c>`` = sum of c over all rows.
 
     Bin totals (at most ``bins`` rows) give each bin the sum of the bins above
     it and the grand total; inside a bin only its own distinct scores are ordered.
+    With ``keys`` every key is a separate score table (e.g. one per grid point).
     """
     b = F.least(F.floor(F.col("s") * bins), F.lit(bins - 1)).cast("int")
+    keys = list(keys)
     keyed = counts.withColumn("_b", b)
-    totals = keyed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(above), F.lit(0)).alias(f"_o_{c}")
-                                    for c in value_cols],
+    totals = keyed.groupBy(*keys, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    above = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*keys)
+    offsets = totals.select(*keys, "_b",
+                            *[F.coalesce(F.sum(f"_t_{c}").over(above), F.lit(0)).alias(f"_o_{c}")
+                              for c in value_cols],
                             *[F.sum(f"_t_{c}").over(everything).alias(f"total_{c}") for c in value_cols])
-    inside = Window.partitionBy("_b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    # One row per score bin: at most ``bins`` rows, whatever the data size.
-    joined = keyed.join(F.broadcast(offsets), "_b", "inner")
+    inside = (Window.partitionBy(*keys, "_b").orderBy(F.col("s").desc())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    # One row per score bin and key: at most ``bins`` rows per key, whatever the data size.
+    joined = keyed.join(F.broadcast(offsets), [*keys, "_b"], "inner")
     return joined.select(*counts.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}")
                                             for c in value_cols],
                          *[F.col(f"total_{c}") for c in value_cols])
@@ -112,14 +117,18 @@ def operating_point(curve: DataFrame, min_recall: float = 0.97) -> DataFrame:
             .orderBy(F.col("precision").desc(), F.col("threshold").asc()).limit(1))
 
 
-def rank_auc(scored: DataFrame, label: str = "illicit", score: str = "probability") -> DataFrame:
-    """ROC-AUC as the probability that a positive outranks a negative, ties counted half."""
-    cum = cumulative_from_top(score_counts(scored, label, score))
+def rank_auc(scored: DataFrame, label: str = "illicit", score: str = "probability",
+             keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """ROC-AUC as the probability that a positive outranks a negative, ties counted half
+    (one row, or one row per key)."""
+    keys = list(keys)
+    cum = cumulative_from_top(score_counts(scored, label, score, keys), keys=keys)
     # Negatives strictly below s = all negatives - negatives at or above s.
-    agg = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+    grouped = cum.groupBy(*keys) if keys else cum
+    agg = grouped.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                   F.sum(F.col("pos") * (F.col("neg") * 0.5)).alias("_ties"),
                   F.sum(F.col("pos").cast("double") * F.col("cum_neg")).alias("_above_or_eq"))
     # pairs won = sum pos_s * (N - cum_neg_s) + 0.5 * sum pos_s * neg_s
     won = F.col("P").cast("double") * F.col("N") - F.col("_above_or_eq") + F.col("_ties")
-    return agg.select(F.try_divide(won, (F.col("P") * F.col("N")).cast("double")).alias("auc"),
+    return agg.select(*keys, F.try_divide(won, (F.col("P") * F.col("N")).cast("double")).alias("auc"),
                       F.col("P").cast("bigint").alias("n_pos"), F.col("N").cast("bigint").alias("n_neg"))

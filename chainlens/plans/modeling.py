@@ -29,7 +29,7 @@ from chainlens.ml.models import (
 )
 from chainlens.operators.feature_table import FEATURES, TARGET
 from chainlens.plans.features import feature_table
-from chainlens.session import work_folder
+from chainlens.session import checkpoint_root, work_folder
 
 _WRITTEN: dict[tuple, str] = {}
 
@@ -269,13 +269,23 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
     folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class").persist()
     jobs = [(name, point) for name, grid in grids.items() for point in grid]
 
+    def rows_of(name, point, folds_out):
+        return [(model, json.dumps(point, sort_keys=True), metric, part, mean, std)
+                for model, metric, part, mean, std in _summarise(spark, name, folds_out)]
+
     def run(job):
         name, point = job
-        return [(model, json.dumps(point, sort_keys=True), metric, part, mean, std)
-                for model, metric, part, mean, std in _summarise(spark, name, cross_validate(
-                    spark, folds, name, params=point))]
+        return rows_of(name, point, cross_validate(spark, folds, name, params=point))
 
-    rows = [r for part in parallel_map(run, jobs, workers) for r in part]
+    # A naive Bayes grid over var_smoothing alone is scored in one fit per fold.
+    nb_grid = grids.get("gaussian_nb", [])
+    batch_nb = bool(nb_grid) and all(set(p) == {"var_smoothing"} for p in nb_grid)
+    rows = []
+    if batch_nb:
+        batched = nb_grid_cross_validate(folds, [p["var_smoothing"] for p in nb_grid])
+        rows += [r for point, folds_out in zip(nb_grid, batched) for r in rows_of("gaussian_nb", point, folds_out)]
+        jobs = [(name, point) for name, point in jobs if name != "gaussian_nb"]
+    rows += [r for part in parallel_map(run, jobs, workers) for r in part]
     folds.unpersist()
     df = spark.createDataFrame(rows, "model string, params string, metric string, part string, mean double, std double")
     recall = df.where((F.col("metric") == "recall") & (F.col("part") == "test"))
@@ -287,6 +297,41 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
     return result
 
 
+def nb_grid_cross_validate(rows_with_folds: DataFrame, smoothings: list[float],
+                           features: tuple[str, ...] | None = None, seed: int = prep.DEFAULT_SEED,
+                           n_folds: int = prep.N_FOLDS) -> list[list[dict]]:
+    """``cross_validate`` of Gaussian naive Bayes for every var_smoothing value at once.
+
+    Scaling and class moments do not depend on the smoothing, so each fold is
+    fitted once; every grid point becomes a probability column, and one keyed
+    confusion aggregate plus one keyed rank-AUC pass score all points per part.
+    Returns, per grid point, the per-fold rows ``cross_validate`` returns.
+    """
+    feats = tuple(features or PRESETS["gaussian_nb"]["features"])
+    checkpoint_root(rows_with_folds.sparkSession)
+    out: list[list[dict]] = [[] for _ in smoothings]
+    for k in range(n_folds):
+        fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
+        held = rows_with_folds.where(F.col("fold") == k).drop("fold")
+        expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
+        stats = prep.scaler_stats(expanded, feats)
+        moments = class_moments(prep.apply_scaling(expanded.select(TARGET, *feats), stats), feats)
+        points = [F.struct(F.lit(i).alias("point"), nb_probability(nb_classes(moments, feats, v)[0], feats)
+                           .alias("probability")) for i, v in enumerate(smoothings)]
+        for part, part_rows in (("train", fit_rows), ("test", held)):
+            scaled = prep.apply_scaling(part_rows.select("address", TARGET, *feats), stats)
+            long = (scaled.select(TARGET, F.explode(F.array(*points)).alias("p")).select(TARGET, "p.*")
+                    .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))).checkpoint()
+            hard = {r["point"]: r for r in metrics.confusion_counts(long, keys=["point"]).collect()}
+            auc = {r["point"]: r["auc"] for r in metrics.rank_auc(long, keys=["point"]).collect()}
+            for i in range(len(smoothings)):
+                row = hard.get(i)
+                out[i].append({"fold": k, "part": part, "roc_auc": auc.get(i),
+                               "f1": row["f1"] if row else 0.0, "precision": row["precision"] if row else 0.0,
+                               "recall": row["recall"] if row else 0.0})
+    return out
+
+
 def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candidates: list[str],
                     seed: int = prep.DEFAULT_SEED, var_smoothing: float | None = None,
                     n_folds: int = prep.N_FOLDS) -> list[float]:

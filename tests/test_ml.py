@@ -339,3 +339,31 @@ def test_knn_drop_importance_equals_separate_fits(spark, labelled):
         reduced = hard(tuple(x for x in KNN_FEATURES if x != f))
         for m in ("precision", "recall", "f1", "roc_auc"):
             assert got[(f, m)] == pytest.approx(full[m] - reduced[m], abs=1e-12), (f, m)
+
+
+def test_nb_grid_at_once_equals_separate_cross_validation(spark, labelled):
+    """Every var_smoothing point scored from one fit per fold equals its own cross-validation."""
+    from chainlens.plans.modeling import cross_validate, nb_grid_cross_validate
+
+    folds = prep.stratified_folds(labelled).drop("_n_class")
+    grid = [1.0, 0.05, 2.85e-4]
+    batched = nb_grid_cross_validate(folds, grid)
+    for v, got in zip(grid, batched):
+        want = cross_validate(spark, folds, "gaussian_nb", params={"var_smoothing": v})
+        assert len(got) == len(want)
+        for g, w in zip(sorted(got, key=lambda r: (r["fold"], r["part"])),
+                        sorted(want, key=lambda r: (r["fold"], r["part"]))):
+            assert (g["fold"], g["part"]) == (w["fold"], w["part"])
+            for m in ("roc_auc", "f1", "precision", "recall"):
+                assert g[m] == pytest.approx(w[m], abs=1e-9), (v, g["fold"], g["part"], m)
+
+
+def test_keyed_rank_auc_matches_one_at_a_time(spark, scores):
+    _, scores = scores
+    keyed = scores.select(F.lit(1).alias("k"), "illicit", "probability").unionByName(
+        scores.select(F.lit(2).alias("k"), "illicit", (1 - F.col("probability")).alias("probability")))
+    got = {r["k"]: r["auc"] for r in metrics.rank_auc(keyed, keys=["k"]).collect()}
+    one = metrics.rank_auc(scores).first()["auc"]
+    flipped = metrics.rank_auc(scores.select("illicit", (1 - F.col("probability")).alias("probability"))).first()["auc"]
+    assert got[1] == pytest.approx(one, abs=1e-12)
+    assert got[2] == pytest.approx(flipped, abs=1e-12)
