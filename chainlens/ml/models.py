@@ -213,9 +213,14 @@ def knn_training_blocks(train: DataFrame, features: tuple[str, ...] | list[str],
 
 def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataFrame,
                       subsets: list[tuple[str, ...]], k: int, weights: str = "distance",
-                      block_rows: int = KNN_BLOCK_ROWS) -> DataFrame:
+                      block_rows: int = KNN_BLOCK_ROWS,
+                      votes: list[tuple[int, str]] | None = None) -> DataFrame:
     """(subset, address, probability): kNN vote of every scaled query row for each feature subset.
 
+    With ``votes`` (a list of (k, weighting) settings) the result is
+    (subset, setting, address, probability): the nearest max(k) rows are found
+    once and every setting votes over its own first k of them.
+
     Every (training block, query block) pair is one cogroup task that keeps,
     per subset, the k nearest training rows of each query row (ties by
     training address); a window over the at most k x blocks candidates of a
@@ -223,8 +228,10 @@ def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataF
     two blocks, and no row passes through the driver.  Scoring several subsets
     in one pass serves feature selection.
     """
-    if weights not in ("distance", "uniform"):
-        raise ValueError(f"unknown kNN weighting {weights!r}")
+    settings = votes or [(k, weights)]
+    if any(w not in ("distance", "uniform") for _, w in settings):
+        raise ValueError(f"unknown kNN weighting in {settings!r}")
+    k = max(kk for kk, _ in settings)
     columns = list(dict.fromkeys(c for subset in subsets for c in subset))
     query = query.select("address", *columns).dropDuplicates(["address"])
     n_query_blocks = max(1, math.ceil(query.count() / block_rows))
@@ -266,16 +273,24 @@ def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataF
                   .applyInPandas(nearest, schema))
     rank = F.row_number().over(Window.partitionBy("subset", "address").orderBy("distance", "t_address"))
     top = candidates.withColumn("_rank", rank).where(F.col("_rank") <= k)
-    if weights == "uniform":
-        return top.groupBy("subset", "address").agg(F.avg("t_label").alias("probability"))
+    # Each setting sees its own first k rows; one aggregate serves all settings.
+    grid = F.explode(F.array(*[F.struct(F.lit(i).alias("setting"), F.lit(kk).alias("_k"),
+                                        F.lit(w == "uniform").alias("_uniform"))
+                               for i, (kk, w) in enumerate(settings)])).alias("g")
+    top = top.select("*", grid).select("*", "g.*").drop("g").where(F.col("_rank") <= F.col("_k"))
     exact = F.col("distance") == 0
-    votes = top.groupBy("subset", "address").agg(
+    cast = top.groupBy("subset", "setting", "address").agg(
+        F.first("_uniform").alias("_uniform"),
+        F.avg("t_label").alias("_mean"),
         F.count(F.when(exact, 1)).alias("_n_exact"),
         F.sum(F.when(exact, F.col("t_label"))).alias("_y_exact"),
         F.sum(F.when(~exact, F.col("t_label") / F.col("distance"))).alias("_y_weighted"),
         F.sum(F.when(~exact, 1.0 / F.col("distance"))).alias("_weight"))
-    return votes.select("subset", "address", F.when(F.col("_n_exact") > 0, F.col("_y_exact") / F.col("_n_exact"))
-                        .otherwise(F.col("_y_weighted") / F.col("_weight")).alias("probability"))
+    probability = (F.when(F.col("_uniform"), F.col("_mean"))
+                   .when(F.col("_n_exact") > 0, F.col("_y_exact") / F.col("_n_exact"))
+                   .otherwise(F.col("_y_weighted") / F.col("_weight")))
+    keys = ["subset", "setting"] if votes else ["subset"]
+    return cast.select(*keys, "address", probability.alias("probability"))
 
 
 def fit_knn(train: DataFrame, features: tuple[str, ...], stats, k: int,

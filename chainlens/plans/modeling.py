@@ -277,7 +277,7 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
         name, point = job
         return rows_of(name, point, cross_validate(spark, folds, name, params=point))
 
-    # A naive Bayes grid over var_smoothing alone is scored in one fit per fold.
+    # A naive Bayes grid over var_smoothing alone is scored with one fit per fold.
     nb_grid = grids.get("gaussian_nb", [])
     batch_nb = bool(nb_grid) and all(set(p) == {"var_smoothing"} for p in nb_grid)
     rows = []
@@ -285,6 +285,13 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
         batched = nb_grid_cross_validate(folds, [p["var_smoothing"] for p in nb_grid])
         rows += [r for point, folds_out in zip(nb_grid, batched) for r in rows_of("gaussian_nb", point, folds_out)]
         jobs = [(name, point) for name, point in jobs if name != "gaussian_nb"]
+    # A kNN grid over k and the weighting alone finds the neighbours once per fold.
+    knn_grid = grids.get("knn", [])
+    if knn_grid and all(set(p) <= {"k", "weights"} for p in knn_grid):
+        settings = [(p.get("k", PRESETS["knn"]["k"]), p.get("weights", PRESETS["knn"]["weights"])) for p in knn_grid]
+        batched = knn_grid_cross_validate(folds, settings)
+        rows += [r for point, folds_out in zip(knn_grid, batched) for r in rows_of("knn", point, folds_out)]
+        jobs = [(name, point) for name, point in jobs if name != "knn"]
     rows += [r for part in parallel_map(run, jobs, workers) for r in part]
     folds.unpersist()
     df = spark.createDataFrame(rows, "model string, params string, metric string, part string, mean double, std double")
@@ -332,6 +339,40 @@ def nb_grid_cross_validate(rows_with_folds: DataFrame, smoothings: list[float],
     return out
 
 
+def knn_grid_cross_validate(rows_with_folds: DataFrame, settings: list[tuple[int, str]],
+                            features: tuple[str, ...] | None = None, seed: int = prep.DEFAULT_SEED,
+                            n_folds: int = prep.N_FOLDS) -> list[list[dict]]:
+    """``cross_validate`` of kNN for every (k, weighting) setting at once.
+
+    Per fold the training blocks are built once and one block-pair pass finds
+    the nearest max(k) rows; every setting votes over its own first k.
+    Returns, per setting, the per-fold rows ``cross_validate`` returns.
+    """
+    feats = tuple(features or PRESETS["knn"]["features"])
+    checkpoint_root(rows_with_folds.sparkSession)
+    out: list[list[dict]] = [[] for _ in settings]
+    for k in range(n_folds):
+        fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
+        held = rows_with_folds.where(F.col("fold") == k).drop("fold")
+        expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
+        stats = prep.scaler_stats(expanded, feats)
+        blocks, _, n_blocks = knn_training_blocks(expanded, feats, stats)
+        for part, part_rows in (("train", fit_rows), ("test", held)):
+            scaled = prep.apply_scaling(part_rows.select("address", TARGET, *feats), stats)
+            probs = knn_probabilities(blocks, n_blocks, scaled, [feats], 0, votes=settings)
+            long = (probs.join(part_rows.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
+                    .select(F.col("setting").alias("point"), TARGET, "probability",
+                            (F.col("probability") > 0.5).cast("int").alias("prediction"))).checkpoint()
+            hard = {r["point"]: r for r in metrics.confusion_counts(long, keys=["point"]).collect()}
+            auc = {r["point"]: r["auc"] for r in metrics.rank_auc(long, keys=["point"]).collect()}
+            for i in range(len(settings)):
+                row = hard.get(i)
+                out[i].append({"fold": k, "part": part, "roc_auc": auc.get(i),
+                               "f1": row["f1"] if row else 0.0, "precision": row["precision"] if row else 0.0,
+                               "recall": row["recall"] if row else 0.0})
+    return out
+
+
 def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candidates: list[str],
                     seed: int = prep.DEFAULT_SEED, var_smoothing: float | None = None,
                     n_folds: int = prep.N_FOLDS) -> list[float]:

@@ -367,3 +367,19 @@ def test_keyed_rank_auc_matches_one_at_a_time(spark, scores):
     flipped = metrics.rank_auc(scores.select("illicit", (1 - F.col("probability")).alias("probability"))).first()["auc"]
     assert got[1] == pytest.approx(one, abs=1e-12)
     assert got[2] == pytest.approx(flipped, abs=1e-12)
+
+
+def test_knn_grid_at_once_equals_separate_cross_validation(spark, labelled):
+    """Every (k, weighting) setting voted from one neighbour search per fold equals its own cross-validation."""
+    from chainlens.plans.modeling import cross_validate, knn_grid_cross_validate
+
+    folds = prep.stratified_folds(labelled).drop("_n_class")
+    settings = [(1, "uniform"), (3, "distance"), (4, "uniform")]
+    batched = knn_grid_cross_validate(folds, settings)
+    for (k, w), got in zip(settings, batched):
+        want = cross_validate(spark, folds, "knn", params={"k": k, "weights": w})
+        for g, x in zip(sorted(got, key=lambda r: (r["fold"], r["part"])),
+                        sorted(want, key=lambda r: (r["fold"], r["part"]))):
+            assert (g["fold"], g["part"]) == (x["fold"], x["part"])
+            for m in ("roc_auc", "f1", "precision", "recall"):
+                assert g[m] == pytest.approx(x[m], abs=1e-9), (k, w, g["fold"], g["part"], m)
