@@ -125,6 +125,9 @@ def ledger_preparation(spark: SparkSession, folder: str, periods: tuple[int, ...
     illicit = reference_lists.read_illicit_addresses(spark, folder)
     illicit.write.mode("overwrite").parquet(f"{root}/illicit_addresses")
     illicit = spark.read.parquet(f"{root}/illicit_addresses")
+    # Tables are read back with the schema they were written with: a table that is
+    # empty in every period (e.g. a sample of a tiny ledger) has no data files.
+    schemas = {}
     for p in periods:
         used = _illicit_used(tables, illicit, p, tp)
         sample = _licit_sample(tables, illicit, p, fraction, seed, tp)
@@ -137,12 +140,18 @@ def ledger_preparation(spark: SparkSession, folder: str, periods: tuple[int, ...
             "enriched_tx_out": present_outputs(enriched_outputs(tables, p, tp, cb)),
         }
         for name, df in outputs.items():
-            (df.withColumn("period", F.lit(p)).write.mode("overwrite")
-             .partitionBy("period").parquet(f"{root}/{name}"))
+            typed = df.withColumn("period", F.lit(p).cast("int"))
+            schemas[name] = typed.schema
+            typed.write.mode("overwrite").partitionBy("period").parquet(f"{root}/{name}")
     counts = [spark.read.parquet(f"{root}/illicit_addresses")
               .agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit("illicit_addresses").alias("table_name"), F.lit(None).cast("int").alias("period"), "n_rows")]
+    all_periods = spark.createDataFrame([(p,) for p in periods], "period int")
     for name in ("illicit_used", "licit_sample", "txids_in_scope", "enriched_tx_in", "enriched_tx_out"):
-        counts.append(spark.read.parquet(f"{root}/{name}").groupBy("period").agg(F.count(F.lit(1)).alias("n_rows"))
-                      .select(F.lit(name).alias("table_name"), F.col("period").cast("int"), "n_rows"))
+        written = (spark.read.schema(schemas[name]).parquet(f"{root}/{name}")
+                   .groupBy("period").agg(F.count(F.lit(1)).alias("n_rows")))
+        # Every period gets a row, with 0 for a period whose table is empty.
+        counts.append(all_periods.join(written, "period", "left").select(
+            F.lit(name).alias("table_name"), F.col("period").cast("int"),
+            F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows")))
     return reduce(DataFrame.unionByName, counts)

@@ -153,3 +153,11 @@ def test_feature_report_profiles_every_feature(spark, sf0001):
         if column.notna().any():
             assert report[f]["mean"] == pytest.approx(column.mean(), rel=1e-9, abs=1e-12)
             assert report[f]["max"] == pytest.approx(column.max(), rel=1e-12, abs=1e-15)
+
+
+def test_preparation_reports_empty_tables(spark, sf0001):
+    """A tiny ledger leaves the licit sample empty; the run still reports it, with 0 rows."""
+    rows = {(r["table_name"], r["period"]): r["n_rows"] for r in preparation.ledger_preparation(spark, sf0001).collect()}
+    assert preparation.licit_sample(spark, sf0001).count() == rows[("licit_sample", 1)]
+    assert rows[("enriched_tx_out", 1)] == preparation.enriched_tx_out(spark, sf0001, 1).count()
+    assert {p for (name, p) in rows if name == "licit_sample"} == {1, 2}
