@@ -28,7 +28,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chainlens.ml.prep import apply_scaling, scaler_stats
 from chainlens.operators.feature_table import FEATURES, TARGET
