@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 FORMATS = ("parquet", "csv", "json")
 # Text is kept as it is: no trimming of leading or trailing blanks, and a null
 # is written as \N so that it stays apart from an empty string.
+# Timestamps keep their microseconds in the text formats.
+_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV_OPTIONS = {"sep": ";", "header": "true", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+                "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", **_TIME_OPTIONS}
 
 
 def _check(fmt: str) -> None:
@@ -32,7 +34,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     elif fmt == "csv":
         writer.options(**_CSV_OPTIONS).csv(path)
     else:
-        writer.json(path)
+        writer.options(**_TIME_OPTIONS).json(path)
 
 
 def read_written(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -44,7 +46,7 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet",
     reader = spark.read.schema(schema) if schema is not None else spark.read
     if fmt == "csv":
         return reader.options(**_CSV_OPTIONS).csv(path)
-    return reader.json(path)
+    return reader.options(**_TIME_OPTIONS).json(path)
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

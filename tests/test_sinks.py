@@ -21,6 +21,7 @@ def odd_rows(spark):
         ('3"quoted\'', 0, 1e-300, 0, None),
         (None, None, None, None, dt.datetime(2020, 2, 29, 12, 0, 0)),
         ("", 3, 0.0, 1, dt.datetime(2020, 3, 1, 0, 0, 1)),
+        ("1Micro", 4, 2.0, 2, dt.datetime(2021, 7, 4, 5, 6, 7, 123456)),
         ("with,comma and space ", 7, -2.5e17, 9007199254740993, dt.datetime(2020, 6, 1, 8, 30, 0)),
     ]
     return spark.createDataFrame(rows, "address string, label int, share double, sat bigint, t timestamp")
