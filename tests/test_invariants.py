@@ -161,3 +161,39 @@ def test_preparation_reports_empty_tables(spark, sf0001):
     assert preparation.licit_sample(spark, sf0001).count() == rows[("licit_sample", 1)]
     assert rows[("enriched_tx_out", 1)] == preparation.enriched_tx_out(spark, sf0001, 1).count()
     assert {p for (name, p) in rows if name == "licit_sample"} == {1, 2}
+
+
+def test_counterparty_counts_brute_force(spark):
+    """Set sizes minus repeats equal the distinct union, on a made-up grain.
+
+    The made-up transactions include a batch paying 30 addresses (most of them
+    once only), addresses repeated across transactions on both sides, and
+    address-less rows.
+    """
+    import random
+
+    from chainlens.operators.network import counterparty_counts
+
+    rnd = random.Random(9)
+    pool = [f"c{i:02d}" for i in range(40)]
+    grain = []
+    for t in range(50):
+        members = rnd.sample(pool, 30 if t == 0 else rnd.randint(1, 6))
+        if t % 5 == 0:
+            members.append(None)
+        for a in members:
+            has_in = rnd.random() < 0.5
+            grain.append((f"t{t:02d}", a, int(has_in), int(not has_in or rnd.random() < 0.2)))
+    df = spark.createDataFrame(grain, "txid string, address string, has_in int, has_out int")
+    got = {r["address"]: r for r in counterparty_counts(df).collect()}
+
+    def members_of(t, flag):
+        return {("<none>" if a is None else a) for (tx, a, i, o) in grain
+                if tx == t and (flag is None or (i if flag == "in" else o))}
+
+    for a in {g[1] for g in grain if g[1] is not None}:
+        for col, flag in (("count_addresses", None), ("count_addresses_sender", "in"),
+                          ("count_addresses_receiver", "out")):
+            txs = {tx for (tx, b, i, o) in grain if b == a and (flag is None or (i if flag == "in" else o))}
+            want = len(set().union(*(members_of(t, flag) for t in txs))) if txs else None
+            assert got[a][col] == want, (a, col)
