@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.llm.decontaminate import leaked_items
 from chainlens.llm.line_dedup import dedup_lines
+from chainlens.llm.mixing import mix_sources
+from chainlens.llm.simhash import near_duplicate_groups
 from chainlens.llm.substring_dedup import dedup_substrings
 from chainlens.llm.text import read_table
 
@@ -22,3 +25,21 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     that occurs again, and a digest of the words that stay."""
     return (dedup_substrings(read_table(spark, folder, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint and the group of near-duplicates it belongs to."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold, with the passages that give them away."""
+    return leaked_items(read_table(spark, folder, "documents"),
+                        read_table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words a training mix takes from it, and the target of its source."""
+    return (mix_sources(read_table(spark, folder, "documents"))
+            .select("doc_id", "size", "source_size", "target",
+                    (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"))
