@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm.decontaminate import leaked_items
+from chainlens.llm.language_id import identify_language, train_language_model
 from chainlens.llm.line_dedup import dedup_lines
 from chainlens.llm.mixing import mix_sources
+from chainlens.llm.quality import score_quality, train_quality_model
 from chainlens.llm.simhash import near_duplicate_groups
 from chainlens.llm.substring_dedup import dedup_substrings
 from chainlens.llm.text import read_table
+from chainlens.llm.top_k import quantised, top_k
+
+
+def held_out(parts: int) -> Column:
+    """One of ``parts`` equal parts of the documents, which no model learns from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == 0
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +51,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return (mix_sources(read_table(spark, folder, "documents"))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"))
+
+
+def vector_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", quantised(F.col("embedding")).alias("vector"))
+    return top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language as a model tells it that has not seen a fifth of them."""
+    docs = read_table(spark, folder, "documents")
+    model = train_language_model(docs.where(~held_out(5)))
+    return (identify_language(docs, model)
+            .select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability of good quality and the decision at 0.3, from a model that has
+    not seen the labels of a fifth of them."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out(5))
+    return (score_quality(docs, train_quality_model(docs, labels))
+            .select("doc_id", held_out(5).alias("held_out"), "score",
+                    (F.col("score") >= 0.3).cast("int").alias("predicted")))
