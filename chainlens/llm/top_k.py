@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 BLOCK = 512            # vectors in a block
 CELL = (32_768, 2048)  # vectors and queries that meet in one task, about
 
+#: Score and id of a place that no candidate has taken.
+_LEAST, _NONE = -np.iinfo(np.int64).max, np.iinfo(np.int64).max
+
 _BLOCKS = "ids binary, rows binary, kind string, size int, width int"
 
 
@@ -113,8 +116,8 @@ def _search(left: pd.DataFrame, right: pd.DataFrame, k: int) -> pd.DataFrame:
     blocks = [(x, rows.astype(kind)) for x, rows in blocks]
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
     order = np.argsort(-bounds, axis=1, kind="stable")
-    best = np.full((len(ids), k), np.iinfo(np.int64).min, np.int64)
-    names = np.full((len(ids), k), np.iinfo(np.int64).max, np.int64)
+    best = np.full((len(ids), k), _LEAST, np.int64)
+    names = np.full((len(ids), k), _NONE, np.int64)
     active = np.arange(len(ids))
     for place in range(len(blocks)):
         block = order[active, place]
@@ -125,7 +128,7 @@ def _search(left: pd.DataFrame, right: pd.DataFrame, k: int) -> pd.DataFrame:
             own = active[block == b]
             scores = (queries[own] @ blocks[b][1].T).astype(np.int64)
             _merge(best, names, own, scores, blocks[b][0], ids, k)
-    filled = names != np.iinfo(np.int64).max
+    filled = names != _NONE
     return pd.DataFrame({"query_id": np.repeat(ids, filled.sum(1)), "vec_id": names[filled],
                          "score": best[filled]})
 
@@ -135,8 +138,8 @@ def _merge(best: np.ndarray, names: np.ndarray, own: np.ndarray, scores: np.ndar
     """Put a block's scores into the best of the queries ``own``."""
     candidates = np.broadcast_to(ids, scores.shape)
     itself = candidates == query_ids[own, None]
-    scores = np.where(itself, np.iinfo(np.int64).min, scores)
-    candidates = np.where(itself, np.iinfo(np.int64).max, candidates)
+    scores = np.where(itself, _LEAST, scores)
+    candidates = np.where(itself, _NONE, candidates)
     scores = np.concatenate([best[own], scores], axis=1)
     candidates = np.concatenate([names[own], candidates], axis=1)
     order = np.lexsort((candidates, -scores), axis=1)[:, :k]
