@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.decontaminate import leaked_items
 from chainlens.llm.language_id import identify_language, train_language_model
+from chainlens.llm.language_model import score_texts
 from chainlens.llm.line_dedup import dedup_lines
 from chainlens.llm.mixing import mix_sources
 from chainlens.llm.quality import score_quality, train_quality_model
@@ -76,3 +77,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (score_quality(docs, train_quality_model(docs, labels))
             .select("doc_id", held_out(5).alias("held_out"), "score",
                     (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log probability under a model of nine tenths of the documents, beside that
+    of its single words."""
+    docs = read_table(spark, folder, "documents")
+    return (score_texts(docs.select("doc_id", "text", (~held_out(10)).alias("learn")))
+            .select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known",
+                    "train_tokens", "base_score", "score"))
