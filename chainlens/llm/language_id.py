@@ -10,11 +10,9 @@ and additions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDTHS = (2, 4, 6)
@@ -157,28 +155,21 @@ def train_language_model(labelled: DataFrame, sample: int = 4000, seed: int = 5)
     return model
 
 
-def identify_language(docs: DataFrame, model: ByteNetwork) -> DataFrame:
-    """Predict the language of whole texts: doc_id, lang_pred, score.
+def language_of(text: Column, model: ByteNetwork) -> Column:
+    """The language of whole texts: struct<lang_pred, score>, where score is its probability.
 
-    ``docs`` has doc_id and text; no other column is read. ``score`` is the probability of the
-    language. Texts that are null or have no letter get ``und`` with score 0, as do all texts if
-    the model knows no language. Every row of ``docs`` has a row here.
+    Texts that are null or have no letter get ``und`` with score 0, as do all texts if the model
+    knows no language.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = model.tables()
-        for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                if text.is_valid and model.languages:
-                    chances = model.predict(text.as_py(), tables)
-                    found.append((model.languages[chances.argmax()], float(chances.max())))
-                else:
-                    found.append((UNKNOWN, 0.0))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x[0] for x in found], pa.string()),
-                 pa.array([min(1.0, x[1]) for x in found], pa.float64())],
-                names=["doc_id", "lang_pred", "score"])
-
-    read = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
-    return docs.select("doc_id", read.alias("text")).mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double")
+    def identify(texts: pd.Series) -> pd.DataFrame:
+        tables, found = model.tables(), []
+        for x in texts:
+            if x is None or not model.languages:
+                found.append((UNKNOWN, 0.0))
+            else:
+                chances = model.predict(x, tables)
+                found.append((model.languages[chances.argmax()], min(1.0, chances.max())))
+        return pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    return identify(F.when(text.rlike(r"\p{L}"), text.cast("binary")))

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType
 
 from chainlens.llm.repeats import repeated_rows
 
@@ -49,24 +50,24 @@ def line_key(line: Column) -> Column:
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """Apply ``line_keep_bitmaps``: doc_id, n_lines, n_dropped and the text that is left.
+    """Apply ``line_keep_bitmaps``: row, n_lines, n_dropped.
 
-    Every row of ``docs`` has a row here; a null text becomes an empty one.
+    ``row`` is a struct of all columns of ``docs``, whatever their names, with what is left of the
+    text in ``text``. Every row of ``docs`` has a row here; a null text becomes an empty one.
     """
     bitmaps = line_keep_bitmaps(docs, min_chars, min_docs)
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    return (docs.select("doc_id", "text", F.hash("text").alias("version"))
+    text = F.coalesce("row.text", F.lit(""))
+    kept = F.filter("lines", lambda x, i: F.coalesce(F.get("bits", i), F.lit(True)))
+    return (docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
             .join(bitmaps, ["doc_id", "version"], "left")
-            .withColumn("lines", lines).withColumn("bits", _unpacked("keep"))
-            .select("doc_id", F.size("lines").cast("long").alias("n_lines"),
-                    F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
-                    F.when(F.col("bits").isNull(), F.coalesce("text", F.lit("")))
-                    .otherwise(F.array_join(F.filter(
-                        "lines", lambda x, i: F.coalesce(F.get("bits", i), F.lit(True))), "\n"))
-                    .alias("text")))
+            .withColumn("lines", F.split(text, "\n", -1)).withColumn("bits", _unpacked("keep"))
+            .select(F.col("row").withField("text", F.when(F.col("bits").isNull(), text)
+                                           .otherwise(F.array_join(kept, "\n"))).alias("row"),
+                    F.size("lines").cast("long").alias("n_lines"),
+                    F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped")))
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _packed(dropped: pd.Series) -> pd.Series:
     """Bitmap in whole bytes up to the last dropped line; every line behind it stays."""
     def pack(positions: np.ndarray) -> bytes:
@@ -76,7 +77,7 @@ def _packed(dropped: pd.Series) -> pd.Series:
     return dropped.map(pack)
 
 
-@F.pandas_udf("array<boolean>")
+@F.pandas_udf(ArrayType(BooleanType()))
 def _unpacked(keep: pd.Series) -> pd.Series:
     return keep.map(lambda x: None if x is None else np.unpackbits(
         np.frombuffer(zlib.decompress(x), np.uint8)).astype(bool))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm.decontaminate import leaked_items
-from chainlens.llm.language_id import identify_language, train_language_model
+from chainlens.llm.language_id import language_of, train_language_model
 from chainlens.llm.language_model import score_texts
 from chainlens.llm.line_dedup import dedup_lines
 from chainlens.llm.mixing import mix_sources
@@ -25,8 +25,9 @@ def held_out(parts: int) -> Column:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its lines go because many documents share them, and a digest of
     the text that stays."""
-    return (dedup_lines(read_table(spark, folder, "documents"))
-            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+    return (dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+            .select("row.doc_id", "n_lines", "n_dropped",
+                    F.sha2("row.text", 256).alias("kept_sha256")))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +66,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its language as a model tells it that has not seen a fifth of them."""
     docs = read_table(spark, folder, "documents")
     model = train_language_model(docs.where(~held_out(5)))
-    return (identify_language(docs, model)
-            .select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score"))
+    return (docs.select("doc_id", held_out(5).alias("held_out"),
+                        language_of(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", "found.lang_pred", "found.score"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
