@@ -2,9 +2,9 @@
 
 Rows are range-partitioned by (key, document), so a key that holds a large share of all rows is
 spread over many tasks, each with a range of its documents. A task streams its sorted rows and
-decides every key that begins and ends inside it. Only the first and the last key of a task can
-go on in a neighbour: their rows stay open until the counts of all tasks are added up, in a table
-of at most two rows a task.
+decides every key that has enough members inside it. Only the first and the last key of a task can
+go on in a neighbour: their few undecided rows stay open until the counts of all tasks are added
+up, in a table of at most two rows a task.
 """
 
 from __future__ import annotations
@@ -80,14 +80,15 @@ def _stream(batches: Iterator[pa.RecordBatch], at_least: int,
             ordinal[:sizes[0]] += run[1]
             top[0] = run[3]
         enough = total >= at_least
+        chosen = np.repeat(enough, sizes) & ((ordinal > 1) | (not by_document))
+        yield _rows([x[chosen] for x in rows], _DECIDED)
         if key[0] == first:
-            enough[0] = False
-            yield _rows([x[:sizes[0]] for x in rows], _OPEN)
+            # With enough members here, only the first of them may be the one to keep.
+            undecided = (ordinal[:sizes[0]] == 1) & by_document if enough[0] else len(starts) > 1
+            yield _rows([x[:sizes[0]][np.broadcast_to(undecided, sizes[:1])] for x in rows], _OPEN)
             if len(starts) > 1:
                 yield _count((first, total[0], None, top[0]))
-        chosen = np.repeat(enough, sizes) & ((ordinal > 1) | (not by_document))
-        yield _rows([x[chosen] for x in rows], _DECIDED)
-        if enough[-1] or key[-1] == first:
+        if enough[-1]:
             run = (key[-1], total[-1], doc[-1], top[-1])
         else:
             run, carried = None, [x[starts[-1]:] for x in rows]
