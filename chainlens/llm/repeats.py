@@ -24,7 +24,8 @@ _SCHEMA = "key long, doc_id long, version int, pos int, kind int, members long"
 
 
 def repeated_rows(rows: DataFrame, at_least: int, by_document: bool, name: str) -> DataFrame:
-    """The rows (key, doc_id, version, pos) whose key has ``at_least`` members.
+    """Place (doc_id, version, pos) of the rows whose key has ``at_least`` members. ``rows`` has these
+    columns and key.
 
     A member is a document if ``by_document``, and then the rows of the key's largest doc_id are
     left out: they are the occurrence to keep. Otherwise each row is a member and all are returned.
@@ -43,7 +44,7 @@ def repeated_rows(rows: DataFrame, at_least: int, by_document: bool, name: str)
     if by_document:
         opened = opened.where(F.col("doc_id") != F.col("kept"))
     decided = found.where(F.col("kind") == _DECIDED)
-    return decided.select(*COLUMNS).unionByName(opened.select(*COLUMNS))
+    return decided.select(*COLUMNS[1:]).unionByName(opened.select(*COLUMNS[1:]))
 
 
 def _stream(batches: Iterator[pa.RecordBatch], at_least: int,
@@ -81,7 +82,8 @@ def _stream(batches: Iterator[pa.RecordBatch], at_least: int,
             top[0] = run[3]
         enough = total >= at_least
         chosen = np.repeat(enough, sizes) & ((ordinal > 1) | (not by_document))
-        yield _rows([x[chosen] for x in rows], _DECIDED)
+        # Nobody asks for the keys of decided rows, and they would take most of the space.
+        yield _rows([np.zeros(chosen.sum()), *(x[chosen] for x in rows[1:])], _DECIDED)
         if key[0] == first:
             # With enough members here, only the first of them may be the one to keep.
             undecided = (ordinal[:sizes[0]] == 1) & by_document if enough[0] else len(starts) > 1
