@@ -7,16 +7,17 @@ what comes back to each document is a compressed bitmap of the lines to keep, ne
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType
 
-from chainlens.llm.repeats import repeated_rows
-
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+from chainlens.llm.repeats import COLUMNS, repeated_rows
 
 
 def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -31,12 +32,10 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     doc_id but not a text have bitmaps of their own and count as one document. Rows without a
     doc_id take no part. Null and empty texts have one empty line, which is never dropped.
     """
-    lines = (docs.where("doc_id is not null")
-             .select("doc_id", F.hash("text").alias("version"),
-                     F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-             .withColumn("line", line_key(F.col("line")))
-             .where(F.char_length("line") >= min_chars)
-             .select(F.xxhash64("line").alias("key"), "doc_id", "version", "pos"))
+    lines = (docs.where("doc_id is not null and text is not null")
+             .select("doc_id", F.hash("text").alias("version"), F.col("text").cast("binary"))
+             .mapInArrow(lambda x: _long_lines(x, min_chars),
+                         "key long, doc_id long, version int, pos int"))
     dropped = repeated_rows(lines, min_docs, True, "line-repeats")
     return (dropped.groupBy("doc_id", "version")
             .agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
@@ -44,9 +43,22 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
                     _packed("dropped").alias("keep")))
 
 
-def line_key(line: Column) -> Column:
-    """What makes two lines equal: the line without white space at both ends, A-Z lower-cased."""
-    return F.translate(F.btrim(line, F.lit(" \t\n\v\f\r")), _UPPER, _LOWER)
+def _long_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    """Hash and position of each line that is long enough. ``bytes`` methods know ASCII white space
+    and letters only, as lines are compared."""
+    for batch in batches:
+        keys, rows, positions = [], [], []
+        for row, text in enumerate(batch.column("text")):
+            for pos, line in enumerate(text.as_py().split(b"\n")):
+                line = line.strip().lower()
+                if len(line) >= min_chars and len(line.decode()) >= min_chars:
+                    keys.append(xxhash.xxh3_64_intdigest(line))
+                    rows.append(row)
+                    positions.append(pos)
+        rows = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.array(keys, np.uint64).view(np.int64)), batch.column("doc_id").take(rows),
+             batch.column("version").take(rows), pa.array(positions, pa.int32())], names=COLUMNS)
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
