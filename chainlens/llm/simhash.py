@@ -45,8 +45,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     links = (nodes.mapInArrow(_cells, "cell long, print long, node long")
              .repartition("cell").sortWithinPartitions("cell", "node")
              .mapInArrow(_links, "node long, other long").distinct())
-    groups = (nodes.join(connected_components(links), "node", "left")
-              .select("print", F.coalesce("component", "node").alias("component_id")))
+    # Written, so that the join below can split a fingerprint that very many documents share.
+    groups = written(nodes.join(connected_components(links), "node", "left")
+                     .select("print", F.coalesce("component", "node").alias("component_id")),
+                     "near-duplicates")
     return (prints.join(groups, "print", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     "component_id"))
