@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.llm.text import fixed_sample
+
 WIDTHS = (2, 4, 6)
 WINDOW = 256
 UNKNOWN = "und"
@@ -126,13 +128,14 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def train_language_model(labelled: DataFrame, sample: int = 4000, seed: int = 5) -> ByteNetwork:
     """Train on at most ``sample`` texts: a fixed pseudo-random choice of the rows of ``labelled``
-    (doc_id, text, lang), with up to eight windows each. Rows with a null text or lang are left
+    (doc_id, text, lang), with up to eight windows each. Rows with a null in one of these are left
     out. Without any labelled text the model knows no language.
     """
-    rows = (labelled.where("text is not null and lang is not null")
-            .select(F.xxhash64("doc_id", F.lit(seed)).alias("place"), "lang",
-                    F.substring(F.col("text").cast("binary"), 1, 8 * WINDOW).alias("text"))
-            .orderBy("place", "lang", "text").limit(sample).collect())
+    rows = fixed_sample(
+        labelled.where("text is not null and lang is not null").select(
+            "doc_id", "lang", F.substring(F.col("text").cast("binary"), 1, 8 * WINDOW)
+            .alias("text")), sample, seed).collect()
+    rows.sort(key=lambda x: (x.doc_id, x.lang, x.text))
     languages = sorted({x.lang for x in rows})
     windows, labels = [], []
     for row in rows:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.llm.text import fixed_sample
+
 KINDS = 1 << 14
 
 
@@ -133,9 +135,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 6000,
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (1 good, 0 bad). Rows with a null
     id or quality are left out; null texts count as empty. Without labels every text scores 0.5.
     """
-    chosen = (labels.where("doc_id is not null and quality is not null")
-              .select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "quality").limit(sample))
+    chosen = fixed_sample(labels.where("quality is not null").select("doc_id", "quality"), sample,
+                          seed)
     # The sample is bounded, so it can go to every task and no text is shuffled.
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
             .join(F.broadcast(chosen), "doc_id").collect())

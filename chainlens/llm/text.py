@@ -7,6 +7,7 @@ from collections.abc import Iterable
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.session import work_folder
 
@@ -29,6 +30,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fixed_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """About ``size`` rows, and never more: a pseudo-random choice that depends on doc_id and the
+    seed only. Rows without a doc_id are left out."""
+    known, places = rows.where("doc_id is not null"), 1 << 40
+    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(places))
+    share = min(1.0, size / max(1, known.count()))
+    # Few rows pass the filter in any task, so the ordered limit gathers little more than it keeps.
+    return (known.where(place < int(share * places)).withColumn("place", place)
+            .orderBy("place", "doc_id").limit(size).drop("place"))
+
+
 def word_hashes(words: Iterable[bytes], count: int) -> np.ndarray:
     """64-bit hash of each word. ``bytes.split()`` gives the words: it splits at ASCII white
     space only, as ``WORD`` does."""
