@@ -30,8 +30,8 @@ class QualityModel:
         self.index = random.choice([-1, 0, 1], (2 * KINDS, size), p=[0.1, 0.8, 0.1]
                                    ).astype(np.float32)
         self.vectors = self.index
-        self.mean, self.spread = np.zeros(size + 1), np.ones(size + 1)
-        self.layers = [random.normal(0, size ** -0.5, (size + 2, hidden)),
+        self.mean, self.spread = np.zeros(size + 2), np.ones(size + 2)
+        self.layers = [random.normal(0, size ** -0.5, (size + 3, hidden)),
                        np.zeros((hidden + 1, 1))]
         self.temperature = 1.0
         self.random = random
@@ -51,15 +51,17 @@ class QualityModel:
         self.vectors = self.index + 0.5 * around * own / np.maximum(length, 1e-9)
 
     def pooled(self, text: bytes) -> np.ndarray:
-        """Mean word vector and its length, which is greater the more a text repeats itself; zero
-        for a text without words."""
+        """Mean word vector, its length, and the share of words whose vector is that of the word
+        before; zero for a text without words. The last two are large where a text repeats itself.
+        """
         first, last = word_kinds(text)
         total = np.zeros(self.vectors.shape[1], np.float32)
         for at in range(0, len(first), 8192):
             for kinds in (first, last):
                 total += self.vectors[kinds[at:at + 8192]].sum(0)
         total /= max(1, len(first))
-        return np.r_[total, np.log1p(total @ total)]
+        same = (first[1:] == first[:-1]) & (last[1:] == last[:-1])
+        return np.r_[total, np.log1p(total @ total), same.sum() / max(1, len(first))]
 
     def train(self, texts: list[bytes], labels: np.ndarray, epochs: int = 60) -> QualityModel:
         """Fit on four fifths of the texts and set the temperature on the rest."""

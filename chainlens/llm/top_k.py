@@ -40,7 +40,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     vec_id. A query is no candidate of its own; equal scores rank by vec_id. With fewer candidates
     than ``k`` all are returned. Rows with a null id or vector take no part. Of rows that share
     an id only the first takes part, in order of the vectors. Missing components at the end of
-    shorter vectors count as 0.
+    shorter vectors count as 0. Scores have to fit in 64 bits.
     """
     known = vectors.select("vec_id", "vector").where("vec_id is not null and vector is not null")
     queries = known.where(is_query)
