@@ -21,7 +21,7 @@ from chainlens.llm.simhash import near_duplicate_groups
 from chainlens.llm.text import read_table, written
 
 #: Documents whose likeliest language is less probable than this are in none that the model knows.
-LEAST_PROBABLE = 0.4
+LEAST_PROBABLE = 0.3
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
