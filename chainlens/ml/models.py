@@ -123,8 +123,9 @@ def _estimator(name: str, params: dict, seed: int, n_rows: int):
                              stepSize=params["learning_rate"],
                              featureSubsetStrategy=str(params["max_features"]), lossType="logistic", **common)
     if name == "regularised_boosting":
+        # The least gain of a split is a sum over rows; the estimator takes it per row.
         return GBTClassifier(maxIter=params["n_trees"], maxDepth=params["max_depth"],
-                             stepSize=min(params["learning_rate"], 1.0), minInfoGain=params["min_gain"],
+                             stepSize=params["learning_rate"], minInfoGain=params["min_gain"] / max(n_rows, 1),
                              lossType="logistic", **common)
     if name == "logistic_regression":
         return LogisticRegression(featuresCol="features", labelCol=TARGET, maxIter=1000,
@@ -351,12 +352,13 @@ def fit_adaboost(train: DataFrame, features: tuple[str, ...], stats, rounds: int
             out[f] = np.bincount(idx, weights=w, minlength=n_bins * 2).reshape(n_bins, 2)
         return out
 
-    def reweighted(block, f, j, polarity, alpha):
+    def reweighted(block, f, j, polarity, alpha, total):
         bins, y, w = block
         pred = (bins[:, f] > j).astype(np.float64)
         if polarity == 0:
             pred = 1.0 - pred
-        return bins, y, w * np.exp(alpha * (pred != y))
+        # Relative weights: right rows shrink, and the total stays 1, so nothing overflows.
+        return bins, y, w * np.exp(-alpha * (pred == y)) / total
 
     scaled = apply_scaling(train, stats).select(F.col(TARGET).cast("double"), *features)
     cuts = _stump_bins(scaled, features, n_bins)
@@ -383,7 +385,8 @@ def fit_adaboost(train: DataFrame, features: tuple[str, ...], stats, rounds: int
         if err <= 1e-12:
             break
         previous = blocks
-        blocks = blocks.map(lambda b, s=(f, j, polarity, alpha): reweighted(b, *s)).cache()
+        total = float(hist[0].sum())
+        blocks = blocks.map(lambda b, s=(f, j, polarity, alpha, total): reweighted(b, *s)).cache()
         if (r + 1) % checkpoint_every == 0:
             blocks.checkpoint()
     blocks.unpersist()
@@ -392,23 +395,18 @@ def fit_adaboost(train: DataFrame, features: tuple[str, ...], stats, rounds: int
         if not stumps:
             return scaled_df.select("address", F.lit(0.5).alias("probability"))
         total_alpha = sum(a for *_, a in stumps)
-        decision = sum(F.lit(a) * (2 * _stump_prediction(_bin_of(features[f], cuts[f]), j, pol) - 1)
-                       for f, j, pol, a in stumps) / F.lit(total_alpha)
+        # A row's bin lies right of cut j exactly if its value does. Stumps on the same cut add up.
+        weights: dict[tuple[int, int], float] = {}
+        for f, j, polarity, alpha in stumps:
+            weights[f, j] = weights.get((f, j), 0.0) + (alpha if polarity == 1 else -alpha)
+        votes = F.array(*[F.when(F.col(features[f]) > F.lit(cuts[f][j]), w).otherwise(-w)
+                          for (f, j), w in weights.items()])
+        decision = F.aggregate(votes, F.lit(0.0), lambda a, b: a + b) / F.lit(total_alpha)
         return scaled_df.select("address", (F.lit(1.0) / (F.lit(1.0) + F.exp(-decision))).alias("probability"))
 
     return FittedModel("adaboost", features, stats, scorer, {"stumps": stumps, "cuts": cuts})
 
 
-def _bin_of(col: str, cuts: list[float]):
-    return sum((F.col(col) > F.lit(v)).cast("int") for v in cuts) if cuts else F.lit(0)
-
-
-def _stump_prediction(bin_col, j: int, polarity: int):
-    """1 for rows right of cut j (bin > j) when polarity is 1, left of it when 0."""
-    right = (bin_col > F.lit(j)).cast("double")
-    return right if polarity == 1 else 1.0 - right
-
-
 def _best_stump(hist: np.ndarray, cuts: list[list[float]]):
     """Lowest weighted error over every (feature, cut, polarity) of a (features, bins, 2) histogram."""
     totals = hist[0].sum(axis=0)
@@ -443,7 +441,7 @@ def fit_model(name: str, train: DataFrame, seed: int = 190, params: dict | None
         return fit_knn(train, feats, stats, p["k"], weights=p.get("weights", "distance"))
     if name == "adaboost":
         return fit_adaboost(train, feats, stats, p["rounds"], p["learning_rate"])
-    n_rows = train.count() if name == "logistic_regression" else 0
+    n_rows = train.count() if name in ("logistic_regression", "regularised_boosting") else 0
     return _mllib(name, _estimator(name, p, seed, n_rows), feats, train, stats)
 
 

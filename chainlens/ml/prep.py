@@ -80,19 +80,27 @@ def _share(x: float, n_licit: int, n_illicit: int) -> float:
 
 
 def upsample_factor_of(n_licit: int, n_illicit: int, target: float = TARGET_SHARE,
-                       step: float = FACTOR_STEP, max_steps: int = 10_000_000) -> tuple[float | None, float | None]:
+                       step: float = FACTOR_STEP) -> tuple[float | None, float | None]:
     """Smallest factor 1 + k * step (k >= 1) whose expected illicit share reaches ``target``.
 
-    Scalar search on two counts; no data is involved.
+    The share never falls as the factor grows, so two counts and a bisection over k are enough.
     """
     if n_illicit <= 0:
         return None, None
-    for k in range(1, max_steps + 1):
-        x = round(1.0 + k * step, 10)
-        share = _share(x, n_licit, n_illicit)
-        if share >= target:
-            return x, share
-    return None, None
+
+    def factor(k: int) -> float:
+        return round(1.0 + k * step, 10)
+
+    low, high = 0, 1
+    while _share(factor(high), n_licit, n_illicit) < target:
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        if _share(factor(middle), n_licit, n_illicit) < target:
+            low = middle
+        else:
+            high = middle
+    return factor(high), _share(factor(high), n_licit, n_illicit)
 
 
 def upsample_factor(train: DataFrame, target: float = TARGET_SHARE, spark: SparkSession | None = None) -> DataFrame:

@@ -127,33 +127,35 @@ def propagate_fixed(graph: VoteGraph, rounds: int = 3,
     return state.select("threshold", "address", F.col("illicit").cast("int"), F.col("prediction").cast("int"))
 
 
-def propagate(graph: VoteGraph, thresholds: tuple[float, ...] = THRESHOLDS,
-              max_rounds: int = 1000) -> DataFrame:
+def propagate(graph: VoteGraph, thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
     """Rounds until convergence, per threshold: (threshold, address, illicit, prediction, rounds).
 
     A round is applied to a threshold only when it changes something and the
     number of unchanged addresses has repeated its previous value fewer than
-    four times; each threshold starts fresh.  Per round only nine counters per
-    threshold reach the driver; the state is checkpointed to the shared
+    four times; each threshold starts fresh.  A threshold whose predictions and counters
+    have all occurred before would go round for ever, and stops there.  Per round only three
+    numbers per threshold reach the driver; the state is checkpointed to the shared
     checkpoint folder every round, so lineage stays one round deep.
     """
     state = _initial(graph.den, thresholds).withColumn("rounds", F.lit(0)).checkpoint()
     active = {float(t): True for t in thresholds}
     unchanged_prev = {float(t): 0 for t in thresholds}
     repeats = {float(t): 0 for t in thresholds}
-    for _ in range(max_rounds):
-        if not any(active.values()):
-            break
+    seen = set()
+    while any(active.values()):
         proposal = _next_round(state, graph).checkpoint()
-        counts = {float(r["threshold"]): (r["changed"], r["unchanged"]) for r in proposal.groupBy("threshold").agg(
+        counts = {float(r["threshold"]): (r["changed"], r["unchanged"], r["state"]) for r in proposal.groupBy("threshold").agg(
             F.count(F.when(F.col("new") != F.col("prediction"), 1)).alias("changed"),
-            F.count(F.when(F.col("new") == F.col("prediction"), 1)).alias("unchanged")).collect()}
+            F.count(F.when(F.col("new") == F.col("prediction"), 1)).alias("unchanged"),
+            F.bit_xor(F.xxhash64("address", "prediction")).alias("state")).collect()}
         applied = []
         for t in active:
             if not active[t]:
                 continue
-            changed, unchanged = counts.get(t, (0, 0))
-            if changed > 0 and repeats[t] < STAGNATION_LIMIT:
+            changed, unchanged, digest = counts.get(t, (0, 0, None))
+            now = (t, digest, unchanged_prev[t], repeats[t])
+            if changed > 0 and repeats[t] < STAGNATION_LIMIT and now not in seen:
+                seen.add(now)
                 if unchanged_prev[t] == unchanged:
                     repeats[t] += 1
                 unchanged_prev[t] = unchanged

@@ -30,6 +30,7 @@ from chainlens.plans.modeling import (
     append_metrics,
     clean_features,
     fit_upsampled,
+    metrics_log,
     oversampling_copies,
     scored,
     test_rows,
@@ -137,7 +138,7 @@ def final_stacked_models(spark: SparkSession, folder: str, stacks=FINAL_STACKS,
 
 def feature_importance_top10(spark: SparkSession, folder: str, period: int = 1, top: int = 10) -> DataFrame:
     """Ten most important features of the random forest and gradient boosting presets."""
-    train = clean_features(spark, folder, period)
+    train = train_rows(spark, folder, period)
     rows = []
     for name in ("random_forest", "gradient_boosting"):
         importances = feature_importances(fit_upsampled(name, train))
@@ -284,9 +285,7 @@ def evaluation_job(spark: SparkSession, folder: str, log: str | None = None, wor
     """Whole evaluation run: out-of-time LR with thresholds, tuned threshold, label propagation,
     the five stacks with meta weights and the tree importances.  Every part is appended to the
     metrics log; the returned table lists (part, rows logged)."""
-    from chainlens.session import work_folder
-
-    log = log or work_folder(spark, "metrics_log")
+    log = log or metrics_log(spark)
     parts = {
         "out_of_time_evaluation": out_of_time_evaluation(spark, folder, log),
         "tuned_threshold_logreg": tuned_threshold_logreg(spark, folder, log=log),

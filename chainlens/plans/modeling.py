@@ -168,8 +168,8 @@ def model_shortlist_cv(spark: SparkSession, folder: str, period: int = 1,
                        workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Five-fold CV of the preset models: mean and sample std per (model, metric, part).
 
-    The score rows are appended to the metrics log (``log`` folder, default a
-    fresh folder under the checkpoint location) with a run id.
+    The score rows are appended to the metrics log (``log`` folder, default one log for all
+    runs in the checkpoint location) with a run id.
     """
     folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class")
     folds = folds.persist()
@@ -190,9 +190,14 @@ def cv_score_summary(spark: SparkSession, folder: str, period: int = 1,
             .agg(F.first("mean").alias("mean"), F.first("std").alias("std")))
 
 
+def metrics_log(spark: SparkSession) -> str:
+    """The metrics log of all runs: beside the folder that the session keeps its own files in."""
+    return checkpoint_root(spark).rstrip("/").rpartition("/")[0] + "/metrics_log"
+
+
 def append_metrics(spark: SparkSession, rows: DataFrame, job: str, log: str | None = None) -> str:
     """Append metric rows with job name and run id to the Parquet metrics log."""
-    path = log or work_folder(spark, "metrics_log")
+    path = log or metrics_log(spark)
     run_id = uuid.uuid4().hex[:12]
     packed = rows.select(F.lit(job).alias("job"), F.lit(run_id).alias("run_id"),
                          F.current_timestamp().alias("logged_at"),
@@ -487,7 +492,7 @@ def model_search_job(spark: SparkSession, folder: str, period: int = 1, log: str
     """
     from chainlens.plans.evaluation import stacking_search
 
-    log = log or work_folder(spark, "metrics_log")
+    log = log or metrics_log(spark)
     steps = {
         "no_skill_baseline": no_skill_baseline(spark, folder, period),
         "upsample_factor": upsample_factor(spark, folder, period),
@@ -501,7 +506,3 @@ def model_search_job(spark: SparkSession, folder: str, period: int = 1, log: str
     append_metrics(spark, steps["upsample_factor"], "upsample_factor", log)
     summary = [(name, df.count()) for name, df in steps.items()]
     return spark.createDataFrame(summary, "step string, rows bigint").withColumn("log", F.lit(log))
-
-
-def presets() -> dict[str, dict]:
-    return PRESETS

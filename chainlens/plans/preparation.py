@@ -142,7 +142,9 @@ def ledger_preparation(spark: SparkSession, folder: str, periods: tuple[int, ...
         for name, df in outputs.items():
             typed = df.withColumn("period", F.lit(p).cast("int"))
             schemas[name] = typed.schema
-            typed.write.mode("overwrite").partitionBy("period").parquet(f"{root}/{name}")
+            # Dynamic, whatever the session says: writing one period must not delete another.
+            (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("period").parquet(f"{root}/{name}"))
     counts = [spark.read.parquet(f"{root}/illicit_addresses")
               .agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit("illicit_addresses").alias("table_name"), F.lit(None).cast("int").alias("period"), "n_rows")]
