@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.ml import metrics, prep, stacking
+from chainlens.ml.meta_grid import MetaLearner, score_meta_learners
 from chainlens.ml.models import (
     KNN_FEATURES,
     MODEL_NAMES,
@@ -27,6 +28,7 @@ from chainlens.operators.address_features import tx_address_grain
 from chainlens.operators.feature_table import FEATURES, TARGET, scope_rows
 from chainlens.plans.features import _rows, feature_table
 from chainlens.plans.modeling import (
+    FoldScores,
     append_metrics,
     clean_features,
     fit_upsampled,
@@ -36,7 +38,7 @@ from chainlens.plans.modeling import (
     test_rows,
     train_rows,
 )
-from chainlens.session import checkpoint_root
+from chainlens.session import checkpoint_root, work_folder
 
 
 def _materialised(result: DataFrame) -> DataFrame:
@@ -91,43 +93,22 @@ def _stack_name(bases: tuple[str, ...]) -> str:
     return "+".join(bases)
 
 
-def _oof_tables(spark: SparkSession, rows: DataFrame, bases: set[str], workers: int,
-                seed: int = prep.DEFAULT_SEED) -> tuple[DataFrame, dict[str, DataFrame]]:
-    folds = prep.stratified_folds(rows, seed).drop("_n_class").persist()
-
-    def fit(name: str, part: DataFrame):
-        return fit_upsampled(name, part, seed)
-
-    names = sorted(bases)
-    tables = stacking.parallel_map(
-        lambda n: stacking.out_of_fold(folds, n, fit, prep.N_FOLDS).checkpoint(), names, workers)
-    return folds, dict(zip(names, tables))
-
-
-def _oof_matrix(folds: DataFrame, oof: dict[str, DataFrame], bases: tuple[str, ...]) -> DataFrame:
-    out = folds.select("address", TARGET, "fold")
-    for b in bases:
-        out = out.join(oof[b], "address", "inner")
-    return out
-
-
-def final_stacked_models(spark: SparkSession, folder: str, stacks=FINAL_STACKS, workers: int = 4,
+def final_stacked_models(spark: SparkSession, folder: str, stacks=FINAL_STACKS, workers: int = stacking.DEFAULT_WORKERS,
                          log: str | None = None, with_weights: bool = False):
     """Five stacks trained on period 1 (out-of-fold base probabilities, logistic meta learner
     C = 0.1, L1 ratio 0.6; bases refitted on all rows) and scored on period 2 at 0.5."""
     train = clean_features(spark, folder, 1)
     test = clean_features(spark, folder, 2)
     bases = {b for s in stacks for b in s}
-    folds, oof = _oof_tables(spark, train, bases, workers)
+    matrix = FoldScores(train, workers=workers).out_of_fold(tuple(sorted(bases)))
     refit = dict(zip(sorted(bases), stacking.parallel_map(lambda n: fit_upsampled(n, train), sorted(bases), workers)))
     parts, weights = [], []
     for stack in stacks:
-        meta = stacking.fit_meta(_oof_matrix(folds, oof, stack), stack)
+        meta = stacking.fit_meta(matrix, stack)
         probs = meta.predict(stacking.base_probabilities(refit, test, stack))
         cut = probs.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
         parts.append(metrics.confusion_counts(cut).select(F.lit(_stack_name(stack)).alias("stack"), "*"))
         weights += [(_stack_name(stack), name, float(w)) for name, w in meta.coefficients()]
-    folds.unpersist()
     result = reduce(DataFrame.unionByName, parts)
     result = _materialised(result)
     append_metrics(spark, result, "final_stacked_models", log)
@@ -213,8 +194,8 @@ META_GRIDS: dict[str, list[dict]] = {
 
 
 def stacking_search(spark: SparkSession, folder: str, period: int = 1, models: tuple[str, ...] = MODEL_NAMES,
-                    meta_grids: dict[str, list[dict]] | None = None, workers: int = 4,
-                    log: str | None = None) -> DataFrame:
+                    meta_grids: dict[str, list[dict]] | None = None, workers: int = stacking.DEFAULT_WORKERS,
+                    log: str | None = None, folds: FoldScores | None = None) -> DataFrame:
     """Every triple of base models under each meta learner and grid point.
 
     Out-of-fold base probabilities are computed once per base model; each
@@ -222,26 +203,40 @@ def stacking_search(spark: SparkSession, folder: str, period: int = 1, models: t
     them: rank ROC-AUC and hard-label F1, precision, recall at 0.5.
     """
     grids = meta_grids or META_GRIDS
-    train = train_rows(spark, folder, period)
-    folds, oof = _oof_tables(spark, train, set(models), workers)
-    matrix = _oof_matrix(folds, oof, tuple(sorted(models))).checkpoint()
-    jobs = [(triple, kind, point) for triple in itertools.combinations(sorted(models), 3)
-            for kind, grid in grids.items() for point in grid]
-
-    def evaluate(job):
-        triple, kind, point = job
-        parts = []
-        for k in range(prep.N_FOLDS):
+    folds = folds or FoldScores(train_rows(spark, folder, period), workers=workers)
+    matrix = folds.out_of_fold(tuple(sorted(models)))
+    settings = [(triple, kind, point) for triple in itertools.combinations(sorted(models), 3)
+                for kind, grid in grids.items() for point in grid]
+    # All logistic learners are fitted together, forests one by one.
+    linear = [s for s in settings if s[2]["kind"] == "logistic"]
+    learners = [MetaLearner(triple, point["C"], point["l1_ratio"], k)
+                for triple, _, point in linear for k in range(folds.n_folds)]
+    parts = []
+    if learners:
+        parts.append(score_meta_learners(matrix, learners).select(
+            F.floor(F.col("learner") / folds.n_folds).cast("int").alias("setting"), TARGET, "probability"))
+    others = [s for s in settings if s[2]["kind"] != "logistic"]
+    root = work_folder(spark, "meta_scores")
+
+    def store_scores(job):
+        i, (triple, _, point) = job
+        scores = []
+        for k in range(folds.n_folds):
             meta = stacking.fit_meta(matrix.where(F.col("fold") != k), triple, point)
-            parts.append(meta.predict(matrix.where(F.col("fold") == k)).select(TARGET, "probability"))
-        oof_meta = reduce(DataFrame.unionByName, parts)
-        hard = metrics.confusion_counts(oof_meta.withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
-        h = hard.first()
-        auc = metrics.rank_auc(oof_meta).first()["auc"]
-        return (_stack_name(triple), kind, json.dumps(point, sort_keys=True), auc, h["f1"], h["precision"], h["recall"])
-
-    rows = stacking.parallel_map(evaluate, jobs, workers)
-    folds.unpersist()
+            scores.append(meta.predict(matrix.where(F.col("fold") == k)).select(TARGET, "probability"))
+        reduce(DataFrame.unionByName, scores).write.parquet(f"{root}/setting={i}")
+
+    stacking.parallel_map(store_scores, enumerate(others, len(linear)), workers)
+    if others:
+        parts.append(spark.read.parquet(root).select("setting", F.col(TARGET).cast("int").alias(TARGET),
+                                                     "probability"))
+    scores = reduce(DataFrame.unionByName, parts).withColumn(
+        "prediction", (F.col("probability") > 0.5).cast("int"))
+    auc = {r["setting"]: r["auc"] for r in metrics.rank_auc(scores, keys=["setting"]).collect()}
+    hard = {r["setting"]: r for r in metrics.confusion_counts(scores, keys=["setting"]).collect()}
+    rows = [(_stack_name(triple), kind, json.dumps(point, sort_keys=True), auc[i], hard[i]["f1"],
+             hard[i]["precision"], hard[i]["recall"])
+            for i, (triple, kind, point) in enumerate(linear + others)]
     result = spark.createDataFrame(
         rows, "stack string, meta string, params string, roc_auc double, f1 double, precision double, recall double")
     append_metrics(spark, result, "stacking_search", log)
@@ -281,7 +276,7 @@ def feature_display_names(spark: SparkSession, folder: str, period: int = 1) ->
                     "mean", "min", "max"))
 
 
-def evaluation_job(spark: SparkSession, folder: str, log: str | None = None, workers: int = 4) -> DataFrame:
+def evaluation_job(spark: SparkSession, folder: str, log: str | None = None, workers: int = stacking.DEFAULT_WORKERS) -> DataFrame:
     """Whole evaluation run: out-of-time LR with thresholds, tuned threshold, label propagation,
     the five stacks with meta weights and the tree importances.  Every part is appended to the
     metrics log; the returned table lists (part, rows logged)."""

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.ml import metrics, prep
-from chainlens.ml.stacking import DEFAULT_WORKERS, parallel_map
+from chainlens.ml.stacking import DEFAULT_WORKERS, column_of, parallel_map
 from chainlens.ml.models import (
     MODEL_NAMES,
     PRESETS,
@@ -151,6 +152,67 @@ def cross_validate(spark: SparkSession, rows_with_folds: DataFrame, name: str, s
     return out
 
 
+class FoldScores:
+    """Cross-validated fits over one set of rows. Each (model, setting, features) is fitted once per
+    fold, on rows oversampled once, and whoever asks again gets the stored probabilities."""
+
+    def __init__(self, rows: DataFrame, seed: int = prep.DEFAULT_SEED, n_folds: int = prep.N_FOLDS,
+                 workers: int = DEFAULT_WORKERS) -> None:
+        self.seed, self.n_folds, self.workers = seed, n_folds, workers
+        self.rows = _stored(prep.stratified_folds(rows, seed, n_folds), "folds")
+        self._training = parallel_map(self._oversampled, range(n_folds), workers)
+        self._probabilities: dict[tuple, DataFrame] = {}
+
+    def _oversampled(self, fold: int) -> DataFrame:
+        part = self.rows.where(F.col("fold") != fold).drop("fold")
+        return _stored(prep.expand_copies(part, oversampling_copies(part, self.seed)), "oversampled")
+
+    def probabilities(self, name: str, params: dict | None = None,
+                      features: tuple[str, ...] | None = None) -> DataFrame:
+        """(address, illicit, fold, held, probability): every row scored by the model of each fold;
+        a model has not seen the rows whose fold is ``held``."""
+        settings = {**PRESETS[name], **(params or {})}
+        key = (name, json.dumps(settings, sort_keys=True), features)
+        if key not in self._probabilities:
+            def score(fold: int) -> DataFrame:
+                model = fit_model(name, self._training[fold], self.seed, params, features)
+                return _stored(model.predict(self.rows.select("address", TARGET, "fold", *model.features))
+                               .select("address", TARGET, "fold", F.lit(fold).alias("held"), "probability"),
+                               "fold_scores")
+
+            self._probabilities[key] = reduce(
+                DataFrame.unionByName, parallel_map(score, range(self.n_folds), self.workers))
+        return self._probabilities[key]
+
+    def metrics(self, name: str, params: dict | None = None,
+                features: tuple[str, ...] | None = None) -> list[dict]:
+        """The rows that ``cross_validate`` returns."""
+        scores = self.probabilities(name, params, features).select(
+            TARGET, "probability", F.col("held").alias("cv_fold"),
+            F.when(F.col("fold") == F.col("held"), "test").otherwise("train").alias("part"),
+            (F.col("probability") > 0.5).cast("int").alias("prediction"))
+        keys = ["cv_fold", "part"]
+        auc = {(r["cv_fold"], r["part"]): r["auc"] for r in metrics.rank_auc(scores, keys=keys).collect()}
+        return [{"fold": r["cv_fold"], "part": r["part"], "roc_auc": auc[r["cv_fold"], r["part"]],
+                 "f1": r["f1"], "precision": r["precision"], "recall": r["recall"]}
+                for r in metrics.confusion_counts(scores, keys=keys).orderBy(*keys).collect()]
+
+    def out_of_fold(self, names: tuple[str, ...]) -> DataFrame:
+        """(address, illicit, fold, p_<name>...): each row scored by the models that haven't seen it."""
+        out = self.rows.select("address", TARGET, "fold")
+        for name in names:
+            own = self.probabilities(name).where(F.col("fold") == F.col("held"))
+            out = out.join(own.select("address", F.col("probability").alias(column_of(name))), "address")
+        return _stored(out, "out_of_fold")
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, so that later jobs neither repeat nor depend on its work."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _summarise(spark: SparkSession, model: str, folds: list[dict]) -> list[tuple]:
     rows = []
     for part in ("train", "test"):
@@ -165,18 +227,15 @@ def _summarise(spark: SparkSession, model: str, folds: list[dict]) -> list[tuple
 
 def model_shortlist_cv(spark: SparkSession, folder: str, period: int = 1,
                        models: tuple[str, ...] = MODEL_NAMES, log: str | None = None,
-                       workers: int = DEFAULT_WORKERS) -> DataFrame:
+                       workers: int = DEFAULT_WORKERS, folds: FoldScores | None = None) -> DataFrame:
     """Five-fold CV of the preset models: mean and sample std per (model, metric, part).
 
     The score rows are appended to the metrics log (``log`` folder, default one log for all
     runs in the checkpoint location) with a run id.
     """
-    folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class")
-    folds = folds.persist()
-    per_model = parallel_map(lambda name: _summarise(spark, name, cross_validate(spark, folds, name)),
-                             models, workers)
+    folds = folds or FoldScores(train_rows(spark, folder, period))
+    per_model = parallel_map(lambda name: _summarise(spark, name, folds.metrics(name)), models, workers)
     rows = [r for part in per_model for r in part]
-    folds.unpersist()
     result = spark.createDataFrame(rows, "model string, metric string, part string, mean double, std double")
     append_metrics(spark, result, "model_shortlist_cv", log)
     return result
@@ -264,13 +323,14 @@ FULL_GRIDS: dict[str, list[dict]] = {
 
 def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
                        grids: dict[str, list[dict]] | None = None, log: str | None = None,
-                       workers: int = DEFAULT_WORKERS) -> DataFrame:
+                       workers: int = DEFAULT_WORKERS, shared: FoldScores | None = None) -> DataFrame:
     """CV scores of every grid point per model; ``best`` marks the highest mean test recall.
 
     ``grids`` defaults to two points per model; ``FULL_GRIDS`` is the complete search.
     """
     grids = grids or DEFAULT_GRIDS
-    folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class").persist()
+    shared = shared or FoldScores(train_rows(spark, folder, period))
+    folds = shared.rows
     jobs = [(name, point) for name, grid in grids.items() for point in grid]
 
     def rows_of(name, point, folds_out):
@@ -279,7 +339,7 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
 
     def run(job):
         name, point = job
-        return rows_of(name, point, cross_validate(spark, folds, name, params=point))
+        return rows_of(name, point, shared.metrics(name, point))
 
     # A naive Bayes grid over var_smoothing alone is scored with one fit per fold.
     nb_grid = grids.get("gaussian_nb", [])
@@ -297,7 +357,6 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
         rows += [r for point, folds_out in zip(knn_grid, batched) for r in rows_of("knn", point, folds_out)]
         jobs = [(name, point) for name, point in jobs if name != "knn"]
     rows += [r for part in parallel_map(run, jobs, workers) for r in part]
-    folds.unpersist()
     df = spark.createDataFrame(rows, "model string, params string, metric string, part string, mean double, std double")
     recall = df.where((F.col("metric") == "recall") & (F.col("part") == "test"))
     w = Window.partitionBy("model").orderBy(F.col("mean").desc_nulls_last(), F.col("params"))
@@ -390,8 +449,8 @@ def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candida
     """
     smoothing = PRESETS["gaussian_nb"]["var_smoothing"] if var_smoothing is None else var_smoothing
     pool = list(dict.fromkeys([*chosen, *candidates]))
-    totals = [0.0] * len(candidates)
-    for k in range(n_folds):
+
+    def score(k: int) -> dict:
         fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
         held = rows_with_folds.where(F.col("fold") == k).drop("fold")
         expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
@@ -405,10 +464,10 @@ def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candida
             preds.append(F.struct(F.lit(i).alias("candidate"),
                                   (nb_probability(classes, feats) > 0.5).cast("int").alias("prediction")))
         long = scaled.select(TARGET, F.explode(F.array(*preds)).alias("p")).select(TARGET, "p.*")
-        f1 = {r["candidate"]: r["f1"] for r in metrics.confusion_counts(long, keys=["candidate"]).collect()}
-        for i in range(len(candidates)):
-            totals[i] += f1.get(i, 0.0)
-    return [t / n_folds for t in totals]
+        return {r["candidate"]: r["f1"] for r in metrics.confusion_counts(long, keys=["candidate"]).collect()}
+
+    folds = parallel_map(score, range(n_folds), n_folds)
+    return [sum(f1.get(i, 0.0) for f1 in folds) / n_folds for i in range(len(candidates))]
 
 
 def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candidates: list[str],
@@ -422,8 +481,8 @@ def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candid
     preset = PRESETS["knn"]
     pool = list(dict.fromkeys([*chosen, *candidates]))
     subsets = [(*chosen, cand) for cand in candidates]
-    totals = [0.0] * len(candidates)
-    for k in range(n_folds):
+
+    def score(k: int) -> dict:
         fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
         held = rows_with_folds.where(F.col("fold") == k).drop("fold")
         expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
@@ -434,10 +493,10 @@ def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candid
         cut = (probs.join(held.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
                .select(F.col("subset").alias("candidate"), TARGET,
                        (F.col("probability") > 0.5).cast("int").alias("prediction")))
-        f1 = {r["candidate"]: r["f1"] for r in metrics.confusion_counts(cut, keys=["candidate"]).collect()}
-        for i in range(len(candidates)):
-            totals[i] += f1.get(i, 0.0)
-    return [t / n_folds for t in totals]
+        return {r["candidate"]: r["f1"] for r in metrics.confusion_counts(cut, keys=["candidate"]).collect()}
+
+    folds = parallel_map(score, range(n_folds), n_folds)
+    return [sum(f1.get(i, 0.0) for f1 in folds) / n_folds for i in range(len(candidates))]
 
 
 def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
@@ -493,14 +552,15 @@ def model_search_job(spark: SparkSession, folder: str, period: int = 1, log: str
     from chainlens.plans.evaluation import stacking_search
 
     log = log or metrics_log(spark)
+    folds = FoldScores(train_rows(spark, folder, period))
     steps = {
         "no_skill_baseline": no_skill_baseline(spark, folder, period),
         "upsample_factor": upsample_factor(spark, folder, period),
-        "model_shortlist_cv": model_shortlist_cv(spark, folder, period, log=log, workers=workers),
-        "grid_search_tuning": grid_search_tuning(spark, folder, period, log=log, workers=workers),
+        "model_shortlist_cv": model_shortlist_cv(spark, folder, period, log=log, workers=workers, folds=folds),
+        "grid_search_tuning": grid_search_tuning(spark, folder, period, log=log, workers=workers, shared=folds),
         "forward_feature_selection": forward_feature_selection(spark, folder, period, log=log, workers=workers),
         "holdout_evaluation": holdout_evaluation(spark, folder, period, log=log),
-        "stacking_search": stacking_search(spark, folder, period, log=log, workers=workers),
+        "stacking_search": stacking_search(spark, folder, period, log=log, workers=workers, folds=folds),
     }
     append_metrics(spark, steps["no_skill_baseline"], "no_skill_baseline", log)
     append_metrics(spark, steps["upsample_factor"], "upsample_factor", log)
