@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -438,56 +441,80 @@ def knn_grid_cross_validate(rows_with_folds: DataFrame, settings: list[tuple[int
 
 def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candidates: list[str],
                     seed: int = prep.DEFAULT_SEED, var_smoothing: float | None = None,
-                    n_folds: int = prep.N_FOLDS) -> list[float]:
+                    n_folds: int = prep.N_FOLDS, fitted: dict | None = None) -> list[float]:
     """Mean held-out F1 of Gaussian naive Bayes on ``chosen`` + each candidate, all candidates at once.
 
     Scaling and class moments are per feature, so one fit per fold covers
     every candidate subset: two small aggregates give the moments of all
     features, one pass over the held-out rows scores every candidate, and one
     grouped aggregate counts their confusions.  Same numbers as fitting each
-    subset on its own (``cross_validate``).
+    subset on its own (``cross_validate``).  ``fitted`` keeps what a fold's fit
+    found for further calls over the same rows and features.
     """
     smoothing = PRESETS["gaussian_nb"]["var_smoothing"] if var_smoothing is None else var_smoothing
-    pool = list(dict.fromkeys([*chosen, *candidates]))
+    pool = sorted({*chosen, *candidates})
+    fitted = {} if fitted is None else fitted
 
     def score(k: int) -> dict:
         fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
         held = rows_with_folds.where(F.col("fold") == k).drop("fold")
-        expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
-        stats = prep.scaler_stats(expanded, pool)
-        moments = class_moments(prep.apply_scaling(expanded.select(TARGET, *pool), stats), pool)
+        if k not in fitted:
+            expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
+            stats = prep.scaler_stats(expanded, pool)
+            fitted[k] = stats, class_moments(prep.apply_scaling(expanded.select(TARGET, *pool), stats), pool)
+        stats, moments = fitted[k]
         scaled = prep.apply_scaling(held.select("address", TARGET, *pool), stats)
-        preds = []
-        for i, cand in enumerate(candidates):
-            feats = (*chosen, cand)
-            classes, _ = nb_classes(moments, feats, smoothing)
-            preds.append(F.struct(F.lit(i).alias("candidate"),
-                                  (nb_probability(classes, feats) > 0.5).cast("int").alias("prediction")))
-        long = scaled.select(TARGET, F.explode(F.array(*preds)).alias("p")).select(TARGET, "p.*")
+        subsets = [nb_classes(moments, (*chosen, cand), smoothing)[0] for cand in candidates]
+        long = scaled.select(F.col(TARGET).cast("int"), *pool).mapInPandas(
+            lambda frames: _nb_predictions(frames, subsets, chosen, candidates),
+            f"candidate int, {TARGET} int, prediction int")
         return {r["candidate"]: r["f1"] for r in metrics.confusion_counts(long, keys=["candidate"]).collect()}
 
     folds = parallel_map(score, range(n_folds), n_folds)
     return [sum(f1.get(i, 0.0) for f1 in folds) / n_folds for i in range(len(candidates))]
 
 
+def _nb_predictions(frames: Iterator[pd.DataFrame], subsets: list[dict], chosen: tuple[str, ...],
+                    candidates: list[str]) -> Iterator[pd.DataFrame]:
+    """Class that naive Bayes predicts with each candidate; as expressions, sixty times sixty log
+    densities would be more plan than data."""
+    for frame in frames:
+        fixed, parts = frame[list(chosen)].to_numpy(float), []
+        for i, (cand, classes) in enumerate(zip(candidates, subsets)):
+            x = np.c_[fixed, frame[cand].to_numpy(float)]
+            joint = {0: np.full(len(x), -np.inf), 1: np.full(len(x), -np.inf)}
+            for cls, (prior, means, variances) in classes.items():
+                v = np.maximum(variances, 1e-300)
+                joint[cls] = prior - 0.5 * (np.log(2 * np.pi * v) + (x - means) ** 2 / v).sum(1)
+            parts.append(pd.DataFrame({"candidate": i, TARGET: frame[TARGET],
+                                       "prediction": (joint[1] > joint[0]).astype(int)}))
+        yield pd.concat(parts)
+
+
 def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candidates: list[str],
-                     seed: int = prep.DEFAULT_SEED, n_folds: int = prep.N_FOLDS) -> list[float]:
+                     seed: int = prep.DEFAULT_SEED, n_folds: int = prep.N_FOLDS,
+                     fitted: dict | None = None) -> list[float]:
     """Mean held-out F1 of the kNN preset on ``chosen`` + each candidate, all candidates at once.
 
     Per fold the scaled training blocks are built once and one block-pair pass
     scores every candidate subset; one grouped aggregate counts their
-    confusions.  Same numbers as fitting each subset on its own.
+    confusions.  Same numbers as fitting each subset on its own.  ``fitted``
+    keeps the blocks for further calls over the same rows and features.
     """
     preset = PRESETS["knn"]
-    pool = list(dict.fromkeys([*chosen, *candidates]))
+    pool = sorted({*chosen, *candidates})
+    fitted = {} if fitted is None else fitted
     subsets = [(*chosen, cand) for cand in candidates]
 
     def score(k: int) -> dict:
         fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
         held = rows_with_folds.where(F.col("fold") == k).drop("fold")
-        expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
-        stats = prep.scaler_stats(expanded, pool)
-        blocks, _, n_blocks = knn_training_blocks(expanded, pool, stats)
+        if k not in fitted:
+            expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
+            stats = prep.scaler_stats(expanded, pool)
+            blocks, _, n_blocks = knn_training_blocks(expanded, pool, stats)
+            fitted[k] = stats, blocks, n_blocks
+        stats, blocks, n_blocks = fitted[k]
         scaled = prep.apply_scaling(held.select("address", TARGET, *pool), stats)
         probs = knn_probabilities(blocks, n_blocks, scaled, subsets, preset["k"], preset.get("weights", "distance"))
         cut = (probs.join(held.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
@@ -505,34 +532,37 @@ def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
                               log: str | None = None, workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Greedy forward selection per model: each step adds the candidate with the best mean CV F1.
 
-    Candidates default to the model's preset feature list (all sixty for models
-    without one).  The search runs until the pool is used up unless
+    Candidates default to all sixty features.  The search runs until the pool is used up unless
     ``max_features`` stops it earlier.  Returns one row per (model, size) with
     the chosen subset and its F1; ``best`` marks the size with the highest F1.
     """
     folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class").persist()
-    rows = []
-    for name in models:
-        pool = (candidates or {}).get(name) or PRESETS[name].get("features") or FEATURES
+
+    def select(name: str) -> list[tuple]:
+        pool = (candidates or {}).get(name) or FEATURES
         chosen: list[str] = []
+        rows, fitted = [], {}
         for size in range(1, min(max_features or len(pool), len(pool)) + 1):
             options = [c for c in pool if c not in chosen]
 
-            def mean_f1(cand: str, name=name, chosen=tuple(chosen)) -> float:
+            def mean_f1(cand: str, chosen=tuple(chosen)) -> float:
                 res = cross_validate(spark, folds, name, features=chosen + (cand,))
                 f1s = [r["f1"] for r in res if r["part"] == "test"]
                 return sum(f1s) / len(f1s)
 
-            # For naive Bayes and kNN one fit per fold scores every candidate of the step.
+            # For naive Bayes and kNN one fit per fold scores every candidate of every step.
             if name == "gaussian_nb":
-                scores = nb_candidate_f1(folds, tuple(chosen), options)
+                scores = nb_candidate_f1(folds, tuple(chosen), options, fitted=fitted)
             elif name == "knn":
-                scores = knn_candidate_f1(folds, tuple(chosen), options)
+                scores = knn_candidate_f1(folds, tuple(chosen), options, fitted=fitted)
             else:
                 scores = parallel_map(mean_f1, options, workers)
             best_score, best = max(zip(scores, options), key=lambda x: (x[0], -options.index(x[1])))
             chosen.append(best)
             rows.append((name, size, ",".join(chosen), best_score))
+        return rows
+
+    rows = [r for part in parallel_map(select, models, workers) for r in part]
     folds.unpersist()
     df = spark.createDataFrame(rows, "model string, size int, features string, f1 double")
     w = Window.partitionBy("model").orderBy(F.col("f1").desc(), F.col("size"))
