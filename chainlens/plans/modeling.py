@@ -583,15 +583,23 @@ def model_search_job(spark: SparkSession, folder: str, period: int = 1, log: str
 
     log = log or metrics_log(spark)
     folds = FoldScores(train_rows(spark, folder, period))
-    steps = {
-        "no_skill_baseline": no_skill_baseline(spark, folder, period),
-        "upsample_factor": upsample_factor(spark, folder, period),
-        "model_shortlist_cv": model_shortlist_cv(spark, folder, period, log=log, workers=workers, folds=folds),
-        "grid_search_tuning": grid_search_tuning(spark, folder, period, log=log, workers=workers, shared=folds),
-        "forward_feature_selection": forward_feature_selection(spark, folder, period, log=log, workers=workers),
-        "holdout_evaluation": holdout_evaluation(spark, folder, period, log=log),
-        "stacking_search": stacking_search(spark, folder, period, log=log, workers=workers, folds=folds),
-    }
+    steps = {"no_skill_baseline": no_skill_baseline(spark, folder, period),
+             "upsample_factor": upsample_factor(spark, folder, period)}
+
+    def tune() -> dict[str, DataFrame]:
+        """The steps that share fits, one after the other."""
+        return {
+            "model_shortlist_cv": model_shortlist_cv(spark, folder, period, log=log, workers=workers, folds=folds),
+            "grid_search_tuning": grid_search_tuning(spark, folder, period, log=log, workers=workers, shared=folds),
+            "stacking_search": stacking_search(spark, folder, period, log=log, workers=workers, folds=folds)}
+
+    def select() -> dict[str, DataFrame]:
+        return {
+            "forward_feature_selection": forward_feature_selection(spark, folder, period, log=log, workers=workers),
+            "holdout_evaluation": holdout_evaluation(spark, folder, period, log=log)}
+
+    for part in parallel_map(lambda branch: branch(), (tune, select)):
+        steps |= part
     append_metrics(spark, steps["no_skill_baseline"], "no_skill_baseline", log)
     append_metrics(spark, steps["upsample_factor"], "upsample_factor", log)
     summary = [(name, df.count()) for name, df in steps.items()]
