@@ -32,7 +32,7 @@ from chainlens.ml.models import (
 )
 from chainlens.operators.feature_table import FEATURES, TARGET
 from chainlens.plans.features import feature_table
-from chainlens.session import checkpoint_root, work_folder
+from chainlens.session import checkpoint_root, work_folder, written
 
 _WRITTEN: dict[tuple, str] = {}
 
@@ -162,13 +162,13 @@ class FoldScores:
     def __init__(self, rows: DataFrame, seed: int = prep.DEFAULT_SEED, n_folds: int = prep.N_FOLDS,
                  workers: int = DEFAULT_WORKERS) -> None:
         self.seed, self.n_folds, self.workers = seed, n_folds, workers
-        self.rows = _stored(prep.stratified_folds(rows, seed, n_folds), "folds")
+        self.rows = written(prep.stratified_folds(rows, seed, n_folds), "folds")
         self._training = parallel_map(self._oversampled, range(n_folds), workers)
         self._probabilities: dict[tuple, DataFrame] = {}
 
     def _oversampled(self, fold: int) -> DataFrame:
         part = self.rows.where(F.col("fold") != fold).drop("fold")
-        return _stored(prep.expand_copies(part, oversampling_copies(part, self.seed)), "oversampled")
+        return written(prep.expand_copies(part, oversampling_copies(part, self.seed)), "oversampled")
 
     def probabilities(self, name: str, params: dict | None = None,
                       features: tuple[str, ...] | None = None) -> DataFrame:
@@ -179,7 +179,7 @@ class FoldScores:
         if key not in self._probabilities:
             def score(fold: int) -> DataFrame:
                 model = fit_model(name, self._training[fold], self.seed, params, features)
-                return _stored(model.predict(self.rows.select("address", TARGET, "fold", *model.features))
+                return written(model.predict(self.rows.select("address", TARGET, "fold", *model.features))
                                .select("address", TARGET, "fold", F.lit(fold).alias("held"), "probability"),
                                "fold_scores")
 
@@ -206,14 +206,7 @@ class FoldScores:
         for name in names:
             own = self.probabilities(name).where(F.col("fold") == F.col("held"))
             out = out.join(own.select("address", F.col("probability").alias(column_of(name))), "address")
-        return _stored(out, "out_of_fold")
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once and read back, so that later jobs neither repeat nor depend on its work."""
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        return written(out, "out_of_fold")
 
 
 def _summarise(spark: SparkSession, model: str, folds: list[dict]) -> list[tuple]:

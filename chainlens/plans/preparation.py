@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.operators import wallets
 from chainlens.operators.ledger import (
     LedgerTables,
     coinbase_txids as _coinbase_txids,
@@ -33,6 +34,7 @@ from chainlens.operators.selection import (
 from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources import profile, raw_ledger, reference_lists
 from chainlens.sources.sinks import write_and_read
+from chainlens.sources.tables import read_table
 
 
 def raw_ledger_load(spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -157,3 +159,10 @@ def ledger_preparation(spark: SparkSession, folder: str, periods: tuple[int, ...
             F.lit(name).alias("table_name"), F.col("period").cast("int"),
             F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows")))
     return reduce(DataFrame.unionByName, counts)
+
+
+def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallets of the whole ledger with the number of known illicit addresses in each, to find the
+    other addresses of a known owner."""
+    return wallets.wallet_clusters(read_table(spark, folder, "tx_in"), read_table(spark, folder, "tx_out"),
+                                   reference_lists.read_illicit_addresses(spark, folder))
