@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.elias_fano import SUCCESSOR_BITS, Trie
-from chainlens.llm.text import mixed, word_hashes, written
+from chainlens.llm.text import mixed, word_hashes
+from chainlens.session import written
 
 GROUP_BYTES = 6_000_000    # text scored together
 SHARD_BYTES = 16_000_000   # training text to one shard

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.llm.text import WORD, written
+from chainlens.llm.text import WORD
+from chainlens.session import written
 
 GROUP = 256  # documents rounded together
 

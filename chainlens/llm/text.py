@@ -1,4 +1,4 @@
-"""What the text operators share: words, rolling hashes, and intermediate tables."""
+"""What the text operators share: words, rolling hashes, and samples."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.session import work_folder
-
 #: One word for native expressions: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,14 +20,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df``, written once to the shared work folder and read back, so that later steps neither
-    repeat its work nor depend on the executors that did it."""
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fixed_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """About ``size`` rows, and never more: a pseudo-random choice that depends on doc_id and the
     seed only. Rows without a doc_id are left out."""
