@@ -166,10 +166,13 @@ def knn_drop_importance(train: DataFrame, test: DataFrame, features: tuple[str,
     return drops.select("feature", "metric", F.col("drop").cast("double"))
 
 
-def _propagation_graph(spark: SparkSession, folder: str, period: int) -> propagation.VoteGraph:
-    """Co-occurrence votes among the training addresses, on the ledger grain of their transactions."""
+def _propagation_graph(spark: SparkSession, folder: str, period: int,
+                       labelled: DataFrame | None = None) -> propagation.VoteGraph:
+    """Co-occurrence votes among ``labelled`` addresses (default: the training addresses), on the
+    ledger grain of their transactions."""
     checkpoint_root(spark)
-    labelled = train_rows(spark, folder, period).select("address", TARGET).checkpoint()
+    labelled = labelled or train_rows(spark, folder, period)
+    labelled = labelled.select("address", TARGET).checkpoint()
     grain = tx_address_grain(scope_rows(_rows(spark, folder, period), labelled))
     return propagation.ledger_graph(grain, labelled)
 
@@ -186,6 +189,26 @@ def label_propagation_three_rounds(spark: SparkSession, folder: str, period: int
     return propagation.propagate_fixed(_propagation_graph(spark, folder, period), rounds=3)
 
 
+def two_period_baselines(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Both baselines at each of their thresholds, on period 1 ('train') and on period 2 ('test').
+
+    Logistic regression learns from period 1. Label propagation learns nothing: in each period it
+    starts from that period's labels.
+    """
+    model, test = _oot_logistic(spark, folder)
+    train = scored(model, clean_features(spark, folder, 1))
+    parts = [metrics.threshold_sweep(rows).select(F.lit("logistic_regression").alias("method"),
+                                                  F.lit(part).alias("part"), "*")
+             for part, rows in (("train", train), ("test", test))]
+    for part, graph in (("train", _propagation_graph(spark, folder, 1)),
+                        ("test", _propagation_graph(spark, folder, 2, clean_features(spark, folder, 2)))):
+        parts.append(metrics.confusion_counts(propagation.propagate(graph), keys=["threshold"])
+                     .select(F.lit("label_propagation").alias("method"), F.lit(part).alias("part"), "*"))
+    result = _materialised(reduce(DataFrame.unionByName, parts))
+    append_metrics(spark, result, "two_period_baselines", log)
+    return result
+
+
 # Meta learners of the stack search and their default grids.
 META_GRIDS: dict[str, list[dict]] = {
     "logistic": [{"kind": "logistic", "C": c, "l1_ratio": r} for c in (0.1, 1.0) for r in (0.0, 0.6)],
@@ -277,16 +300,15 @@ def feature_display_names(spark: SparkSession, folder: str, period: int = 1) ->
 
 
 def evaluation_job(spark: SparkSession, folder: str, log: str | None = None, workers: int = stacking.DEFAULT_WORKERS) -> DataFrame:
-    """Whole evaluation run: out-of-time LR with thresholds, tuned threshold, label propagation,
-    the five stacks with meta weights and the tree importances.  Every part is appended to the
+    """Whole evaluation run: out-of-time LR with thresholds, tuned threshold, both baselines on both
+    periods, the five stacks with meta weights and the tree importances.  Every part is appended to the
     metrics log; the returned table lists (part, rows logged)."""
     log = log or metrics_log(spark)
     parts = {
         "out_of_time_evaluation": out_of_time_evaluation(spark, folder, log),
         "tuned_threshold_logreg": tuned_threshold_logreg(spark, folder, log=log),
     }
-    prop = label_propagation(spark, folder, 1, log)
-    parts["label_propagation"] = metrics.confusion_counts(prop, keys=["threshold"])
+    parts["two_period_baselines"] = two_period_baselines(spark, folder, log)
     stacks, weights = final_stacked_models(spark, folder, workers=workers, log=log, with_weights=True)
     parts["final_stacked_models"] = stacks
     append_metrics(spark, weights, "meta_learner_weights", log)

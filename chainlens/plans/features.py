@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import address_features as af
 from chainlens.operators import feature_table as ft
+from chainlens.operators import feature_profile as profiles
 from chainlens.operators import network, tx_stats
 from chainlens.operators.ledger import read_ledger_rows
 from chainlens.plans.preparation import selected
@@ -172,3 +173,9 @@ def address_feature_table_all(spark: SparkSession, folder: str, period: int = 1,
 def neighbour_table(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
     grain = af.tx_address_grain(_rows(spark, folder, period))
     return network.neighbour_table(grain, selected(spark, folder, period))
+
+
+def feature_profile(spark: SparkSession, folder: str, period: int = 1) -> DataFrame:
+    """Missing values, mean, spread and quartiles of each feature per class, over all addresses of
+    the period and before any cleaning, to see the data before modelling."""
+    return profiles.feature_profile(feature_table(spark, folder, period, "all"), ft.FEATURES, ft.TARGET)

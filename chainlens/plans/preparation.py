@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.operators import wallets
+from chainlens.operators import coin_trace, wallets
 from chainlens.operators.ledger import (
     LedgerTables,
     coinbase_txids as _coinbase_txids,
@@ -35,6 +35,7 @@ from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources import profile, raw_ledger, reference_lists
 from chainlens.sources.sinks import write_and_read
 from chainlens.sources.tables import read_table
+from chainlens.streaming.ledger_stream import ledger_stream
 
 
 def raw_ledger_load(spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -166,3 +167,16 @@ def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
     other addresses of a known owner."""
     return wallets.wallet_clusters(read_table(spark, folder, "tx_in"), read_table(spark, folder, "tx_out"),
                                    reference_lists.read_illicit_addresses(spark, folder))
+
+
+def illicit_coin_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """How near each address of the whole ledger is to coins of illicit addresses, and how many of
+    its coins come from there."""
+    return coin_trace.illicit_coin_trace(read_table(spark, folder, "tx_in"), read_table(spark, folder, "tx_out"),
+                                         reference_lists.read_illicit_addresses(spark, folder))
+
+
+def streaming_ledger_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The typed tables of ``raw_ledger_load``, filled by a stream of the ledger tables; returns rows
+    per (table, period). With the same ``output``, a later call loads new files only."""
+    return ledger_stream(spark, folder, output or work_folder(spark, "ledger_stream"), "parquet")

@@ -12,7 +12,7 @@ from chainlens.ml.meta_grid import MetaLearner, score_meta_learners
 from chainlens.ml.models import fit_adaboost, fit_model
 from chainlens.ml.stacking import fit_meta
 from chainlens.operators.feature_table import FEATURES, TARGET
-from chainlens.plans import modeling, preparation
+from chainlens.plans import evaluation, modeling, preparation
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +93,15 @@ def test_metrics_of_all_runs_go_to_one_log(spark):
     assert len(paths) == 1
     log = spark.read.parquet(paths.pop()).where("job = 'two runs'")
     assert log.select("run_id").distinct().count() >= 2
+
+
+def test_baselines_cover_both_periods(spark, sf001):
+    found = evaluation.two_period_baselines(spark, sf001).collect()
+    assert len(found) == len({(r.method, r.part, r.threshold) for r in found}) == 58
+    for part, period in (("train", 1), ("test", 2)):
+        ours = sorted((r for r in found if r.part == part and r.method == "logistic_regression"),
+                      key=lambda r: r.threshold)
+        everyone = modeling.clean_features(spark, sf001, period).count()
+        assert {r.tn + r.fp + r.fn + r.tp for r in ours} == {everyone}
+        flagged = [r.tp + r.fp for r in ours]
+        assert flagged == sorted(flagged, reverse=True)

@@ -31,12 +31,24 @@ def test_stream_equals_batch_load(spark, sf0001, tmp_path):
     dumps = str(tmp_path / "dumps")
     _dump_csv(sf0001, dumps)
     batch = _counts(preparation.raw_ledger_load(spark, dumps, fmt="csv", output=str(tmp_path / "batch")))
-    from_parquet = _counts(preparation.raw_ledger_load(spark, sf0001, output=str(tmp_path / "parquet")))
-    assert batch == from_parquet
-    streamed = _counts(ledger_stream(spark, dumps, str(tmp_path / "stream"),
-                                     checkpoint=str(tmp_path / "stream-checkpoints")))
-    assert streamed == batch
-    # A second run finds no new files and changes nothing.
-    again = _counts(ledger_stream(spark, dumps, str(tmp_path / "stream"),
-                                  checkpoint=str(tmp_path / "stream-checkpoints")))
-    assert again == batch
+    target = str(tmp_path / "stream")
+    assert _counts(preparation.streaming_ledger_load(spark, sf0001, str(tmp_path / "parquet"))) == batch
+    assert _counts(ledger_stream(spark, dumps, target, files_per_batch=1)) == batch
+    # A run without new files changes nothing, also in another session.
+    assert _counts(ledger_stream(spark.newSession(), dumps, target)) == batch
+
+
+def test_rows_wait_for_their_blocks(spark, sf0001, tmp_path):
+    dumps, target = str(tmp_path / "dumps"), str(tmp_path / "stream")
+    later = tmp_path / "later"
+    _dump_csv(sf0001, dumps)
+    later.mkdir()
+    late = ["blocks-0.csv", "txs-1.csv"]
+    for name in late:
+        os.rename(os.path.join(dumps, name), later / name)
+    first = _counts(ledger_stream(spark, dumps, target))
+    for name in late:
+        os.rename(later / name, os.path.join(dumps, name))
+    batch = _counts(preparation.raw_ledger_load(spark, dumps, fmt="csv", output=str(tmp_path / "batch")))
+    assert first["tx_out", None] > batch.get(("tx_out", None), 0)
+    assert _counts(ledger_stream(spark, dumps, target)) == batch
