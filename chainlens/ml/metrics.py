@@ -8,13 +8,14 @@ all scores into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 # Cut-offs of the threshold sweep: 0.05, 0.10, ..., 0.95 and 0.99.
 SWEEP_THRESHOLDS: tuple[float, ...] = tuple(round(0.05 * i, 2) for i in range(1, 20)) + (0.99,)
 SCORE_BINS = 1 << 12
+_TAIL_BINS = 1 << 12  # at most, at each end of the scale
 
 
 def _metric_columns(tn, fp, fn, tp) -> list:
@@ -70,16 +71,28 @@ def score_counts(scored: DataFrame, label: str = "illicit", score: str = "probab
         F.count(F.when(F.col(label) == 1, 1)).alias("pos"), F.count(F.when(F.col(label) == 0, 1)).alias("neg"))
 
 
+def _score_bin(score: Column, bins: int) -> Column:
+    """Number of a score's bin, rising with the score: ``bins`` equal widths, a power of two. Classifier
+    scores crowd near 0 and 1, so the outermost widths are split further, by powers of two."""
+    def depth(distance: Column) -> Column:
+        return F.when(distance > 0, F.least(F.lit(_TAIL_BINS), F.floor(-64 * F.log2(distance)))
+                      ).otherwise(_TAIL_BINS)
+
+    low, high = score * bins, (1 - score) * bins
+    return (F.when(low < 1, -depth(low)).when(high < 1, bins + depth(high))
+            .otherwise(F.floor(low)).cast("int"))
+
+
 def cumulative_from_top(counts: DataFrame, value_cols: tuple[str, ...] = ("pos", "neg"),
                         bins: int = SCORE_BINS, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Adds ``cum_<c>`` = sum of c over all rows with score >= s (scores in [0, 1]) and
     ``total_<c>`` = sum of c over all rows.
 
-    Bin totals (at most ``bins`` rows) give each bin the sum of the bins above
+    Bin totals (a few thousand rows) give each bin the sum of the bins above
     it and the grand total; inside a bin only its own distinct scores are ordered.
     With ``keys`` every key is a separate score table (e.g. one per grid point).
     """
-    b = F.least(F.floor(F.col("s") * bins), F.lit(bins - 1)).cast("int")
+    b = _score_bin(F.col("s"), bins)
     keys = list(keys)
     keyed = counts.withColumn("_b", b)
     totals = keyed.groupBy(*keys, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
@@ -91,7 +104,7 @@ def cumulative_from_top(counts: DataFrame, value_cols: tuple[str, ...] = ("pos",
                             *[F.sum(f"_t_{c}").over(everything).alias(f"total_{c}") for c in value_cols])
     inside = (Window.partitionBy(*keys, "_b").orderBy(F.col("s").desc())
               .rowsBetween(Window.unboundedPreceding, 0))
-    # One row per score bin and key: at most ``bins`` rows per key, whatever the data size.
+    # One row per score bin and key, whatever the data size.
     joined = keyed.join(F.broadcast(offsets), [*keys, "_b"], "inner")
     return joined.select(*counts.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}")
                                             for c in value_cols],

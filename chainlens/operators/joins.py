@@ -19,10 +19,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     Used for dimensions whose size is bounded by the calendar (blocks, days,
     months) or by a selection.  The check is one count over the small side,
-    done once per session and plan; above the bound the join stays a shuffle
+    done once per session, plan and set of input files; above the bound the join stays a shuffle
     join and adaptive execution decides.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    key = (id(df.sparkSession), df.semanticHash(), hash(frozenset(df.inputFiles())), max_rows)
     with _LOCK:
         known = _CHECKED.get(key)
     if known is None:

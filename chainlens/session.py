@@ -37,20 +37,19 @@ def build_session(app_name: str = "chainlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints, named by ``spark.checkpoint.dir`` or set on the context.
 
-    Read from the session (``spark.checkpoint.dir`` or a directory set on the
-    context).  Only when nothing is set, a folder under the SQL warehouse is
-    taken, which is the shared table location of the session.
+    Only a local session may leave it open: it then takes a folder under the SQL warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_chainlens_checkpoints"
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_chainlens_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -73,6 +73,19 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df.select(*columns)
 
 
+def input_version(spark: SparkSession, folder: str) -> tuple:
+    """Size, number of files and time of each table in ``folder``: another value after a change."""
+    sc, found = spark.sparkContext, []
+    for name in INPUT_TABLES:
+        path = sc._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if files.exists(path):
+            content = files.getContentSummary(path)
+            found.append((name, content.getLength(), content.getFileCount(),
+                          files.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 def read_raw_csv(spark: SparkSession, paths: str | list[str], name: str,
                  columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Read headerless ``;``-separated ledger dumps with the declared schema."""

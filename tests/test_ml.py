@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -358,6 +359,21 @@ def test_nb_grid_at_once_equals_separate_cross_validation(spark, labelled):
                 assert g[m] == pytest.approx(w[m], abs=1e-9), (v, g["fold"], g["part"], m)
 
 
+def test_crowded_scores_spread_over_bins(spark):
+    rng = np.random.default_rng(8)
+    near = 10.0 ** -rng.uniform(4, 15, 2000)
+    values = np.concatenate([near, 1 - near, rng.random(500), [0.0, 1.0, 0.5, 1 / 4096, 1 - 1 / 4096]])
+    labels = (rng.random(len(values)) < 0.2 + 0.5 * values).astype(int)
+    scored = spark.createDataFrame([(float(s), int(y)) for s, y in zip(values, labels)],
+                                   "probability double, illicit int")
+    binned = scored.select(metrics._score_bin(F.col("probability"), metrics.SCORE_BINS).alias("b"), "probability")
+    assert binned.groupBy("b").count().agg(F.max("count")).first()[0] < 20
+    bins = [r.b for r in binned.orderBy("probability").collect()]
+    assert bins == sorted(bins)
+    order = np.sign(np.subtract.outer(values[labels == 1], values[labels == 0]))
+    assert metrics.rank_auc(scored).first()["auc"] == pytest.approx((order.mean() + 1) / 2)
+
+
 def test_keyed_rank_auc_matches_one_at_a_time(spark, scores):
     _, scores = scores
     keyed = scores.select(F.lit(1).alias("k"), "illicit", "probability").unionByName(
