@@ -2,7 +2,7 @@
 
 Texts are cut into windows of fixed length, and every window is scored. Filters of several widths
 slide over the bytes of a window; the strongest answer of each filter goes into a softmax over the
-languages. The network is trained with numpy on a bounded sample of labelled texts.
+languages. The network is trained with numpy on a bounded number of texts of every language.
 
 A filter over a pair of bytes is a table with one entry for each pair, so scoring is table look-ups
 and additions.
@@ -15,8 +15,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.llm.text import fixed_sample
-
 WIDTHS = (2, 4, 6)
 WINDOW = 256
 UNKNOWN = "und"
@@ -126,35 +124,60 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(1, keepdims=True)
 
 
-def train_language_model(labelled: DataFrame, sample: int = 4000, seed: int = 5) -> ByteNetwork:
-    """Train on at most ``sample`` texts: a fixed pseudo-random choice of the rows of ``labelled``
-    (doc_id, text, lang), with up to eight windows each. Rows with a null in one of these are left
-    out. Without any labelled text the model knows no language.
+def sample_by_language(labelled: DataFrame, sample: int, seed: int = 5) -> DataFrame:
+    """About ``sample`` texts of every language, or all if it has fewer: lang, place, total,
+    windows.
+
+    The choice depends on doc_id, text and seed only. A language with any text has at least one in
+    the sample, and ``total`` in the table. ``windows`` are up to eight pieces of WINDOW bytes, spread over the whole text.
     """
-    rows = fixed_sample(
-        labelled.where("text is not null and lang is not null").select(
-            "doc_id", "lang", F.substring(F.col("text").cast("binary"), 1, 8 * WINDOW)
-            .alias("text")), sample, seed).collect()
-    rows.sort(key=lambda x: (x.doc_id, x.lang, x.text))
-    languages = sorted({x.lang for x in rows})
-    windows, labels = [], []
-    for row in rows:
-        raw = np.frombuffer(bytes(row.text).ljust(WINDOW), np.uint8)
-        for at in range(0, len(raw) - WINDOW + 1, WINDOW):
-            windows.append(raw[at:at + WINDOW])
-            labels.append(languages.index(row.lang))
-    model = ByteNetwork(languages)
-    if windows:
+    places = 1 << 40
+    rows = labelled.where("text is not null and lang is not null").select(
+        "lang", F.col("text").cast("binary").alias("text"),
+        F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(places)).alias("place"))
+    limits = rows.groupBy("lang").agg(F.count("*").alias("total"), F.greatest(
+        F.min("place"), (F.lit(sample) / F.count("*") * places).cast("long")).alias("limit"))
+    length = F.octet_length("text")
+    last = F.least(F.lit(8), F.greatest(F.lit(1), F.ceil(length / WINDOW))) - 1
+    room = F.greatest(F.lit(0), length - WINDOW)
+    windows = F.transform(F.sequence(F.lit(0), last.cast("int")), lambda i: F.substring(
+        F.col("text"), (F.floor(i * room / F.greatest(F.lit(1), last)) + 1).cast("int"),
+        F.lit(WINDOW)))
+    # Repeated rows have one place and count once.
+    return (rows.join(F.broadcast(limits), "lang").where("place <= limit")
+            .select("lang", "place", "total", windows.alias("windows"))
+            .groupBy("lang", "place", "total").agg(F.first("windows").alias("windows")))
+
+
+def train_language_model(labelled: DataFrame, sample: int = 2000, seed: int = 5) -> ByteNetwork:
+    """Train on about ``sample`` texts of each language in ``labelled`` (doc_id, text, lang). Rows
+    without a text or language are left out. Languages weigh as much as they are common, but each at
+    least a tenth of the most common one: texts of rare ones are repeated.
+    Without any labelled text the model knows no language.
+    """
+    texts: dict[str, list[np.ndarray]] = {}
+    totals: dict[str, int] = {}
+    for row in sorted(sample_by_language(labelled, sample, seed).collect(),
+                      key=lambda x: (x.lang, x.place)):
+        totals[row.lang] = row.total
+        texts.setdefault(row.lang, []).extend(
+            np.frombuffer(bytes(x).ljust(WINDOW), np.uint8) for x in row.windows)
+    model = ByteNetwork(list(texts))
+    if texts:
+        random = np.random.default_rng(seed)
+        most = min(4 * sample, max(map(len, texts.values())))
+        share = np.array(list(totals.values())) / max(totals.values())
+        counts = np.ceil(most * np.maximum(0.1, share)).astype(int)
+        windows = np.concatenate([np.array(x)[np.resize(random.permutation(len(x)), n)]
+                                  for x, n in zip(texts.values(), counts, strict=True)])
+        labels = np.repeat(np.arange(len(texts)), counts)
         # Short texts end in spaces; windows cut short at random teach the network to read them.
-        windows, labels = np.array(windows), np.array(labels)
-        order = np.random.default_rng(seed).permutation(len(windows))[:8 * sample // 2]
-        short = windows[order[:len(order) // 4]].copy()
-        for x, n in zip(short, np.random.default_rng(seed).integers(8, WINDOW, len(short)),
-                        strict=True):
+        cut = random.permutation(len(windows))[:len(windows) // 4]
+        short = windows[cut]
+        for x, n in zip(short, random.integers(8, WINDOW, len(short)), strict=True):
             x[n:] = 32
-        model.train(np.concatenate([windows[order], short]),
-                    np.concatenate([labels[order], labels[order[:len(order) // 4]]]),
-                    epochs=max(2, min(40, 60_000 // len(order))))
+        model.train(np.concatenate([windows, short]), np.concatenate([labels, labels[cut]]),
+                    epochs=max(2, min(40, 60_000 // len(windows))))
     return model
 
 

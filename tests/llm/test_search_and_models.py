@@ -107,6 +107,21 @@ def test_language_of_unseen_texts(spark):
     assert table.select(language_of(F.col("text"), unlearned)["lang_pred"]).distinct().first()[0] == "und"
 
 
+def test_rare_language_and_shared_openings(spark):
+    """One text in 4,000 has a language of its own, and all texts open with the same long notice."""
+    rng = random.Random(10)
+    notice = "this page is made up for a test " * 80
+    rows = [(i, notice + " ".join(_text(lang, rng) for _ in range(20)), lang)
+            for i in range(12_003) for lang in ["bb" if i % 4000 == 7 else "aa"]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(table, sample=100)
+    assert model.languages == ["aa", "bb"]
+    unseen = spark.createDataFrame([(_text(lang, rng), lang) for lang in ["aa", "bb"] * 20],
+                                   "text string, lang string")
+    found = unseen.select("lang", language_of(F.col("text"), model)["lang_pred"].alias("x"))
+    assert found.where("x <> lang").count() == 0
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(10)
     rows = [(i, _text("aa", rng) if i % 3 else _text("aa", rng).upper().replace(" ", "!! "))
