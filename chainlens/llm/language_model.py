@@ -1,12 +1,14 @@
-"""Language-model scoring with a word-pair model that is spread over shards.
+"""Language-model scoring with a three-word model that is spread over shards.
 
 Every shard holds some of the n-grams of the training texts as an Elias-Fano trie: contexts,
 pointers, successors, and a value for each, which is a count for single words and a count on a
-logarithmic scale for pairs. Documents are scored in groups. A group asks the shards once for each
+logarithmic scale for pairs and triples. A triple lies in the shard of its first two words, whose
+entry points to it. Documents are scored in groups. A group asks the shards once for each
 n-gram it has, however often it occurs, so a frequent word is one question per group.
 
-A word's probability mixes its share among the successors of the word before with its share among
-all words. How much each counts is left open: a text's probability is the mean over several weights.
+A word's probability mixes its shares among the successors of the two words before, among those of
+the word before, and among all words. How much each counts is left open: a text's probability is the
+mean over several weights.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from chainlens.session import written
 
 GROUP_BYTES = 6_000_000    # text scored together
 SHARD_BYTES = 16_000_000   # training text to one shard
-WEIGHTS = (0.05, 0.2, 0.5, 1.0)  # of a word's share among all words
+WEIGHTS = (0.05, 0.2, 0.5, 1.0)  # of what fewer words before tell
 _END = word_hashes([b""], 1)[0]  # no word is empty
 _STEPS = 8  # steps of the logarithmic scale for a factor of two
 
@@ -46,7 +48,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards, groups = size // SHARD_BYTES + 1, size // GROUP_BYTES + 1
     counts = texts.where("learn").select("text").mapInArrow(
-        lambda x: _count(x, shards), "size int, shard int, keys binary, counts binary")
+        lambda x: _count(x, shards), "size int, shard int, keys binary, counts binary, "
+        "runs binary, longer binary, longer_counts binary")
     model = written(counts.groupBy("size", "shard").applyInArrow(
         _build, "size int, shard int, tokens long, distinct long, trie binary"), "ngram-model")
     total = model.where("size = 1").agg(F.sum("tokens"), F.sum("distinct")).first()
@@ -55,10 +58,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     grouped = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
                            .cast("int").alias("part"))
     asked = grouped.groupBy("part").applyInArrow(
-        lambda x: _ask(x, shards), "part int, size int, shard int, keys binary")
+        lambda x: _ask(x, shards),
+        "part int, size int, shard int, keys binary, runs binary, longer binary")
     answers = (asked.groupBy("size", "shard")
                .cogroup(model.select("size", "shard", "trie").groupBy("size", "shard"))
-               .applyInArrow(_answer, "part int, size int, shard int, found binary"))
+               .applyInArrow(_answer, "part int, size int, shard int, found binary, longer binary"))
     return (grouped.groupBy("part").cogroup(answers.groupBy("part"))
             .applyInArrow(_score(shards, tokens, distinct),
                           "doc_id long, n_tokens long, n_known long, base_score double, "
@@ -94,6 +98,21 @@ def _distinct(shard: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
             both & np.uint64((1 << 2 * SUCCESSOR_BITS) - 1), place, count)
 
 
+def _longer(tokens: np.ndarray, lengths: np.ndarray, place: np.ndarray,
+            pairs: int) -> tuple[np.ndarray, ...]:
+    """Distinct triples in the order of their first two words, a pair with a place below ``pairs``:
+    where each pair's begin, successor, count, and for all tokens but the first of each text its
+    position and the place of its triple."""
+    inner = np.ones(len(tokens), bool)
+    inner[np.r_[0, np.cumsum(lengths)[:-1]]] = False
+    at = np.flatnonzero(inner)
+    keys = (place[at - 1].astype(np.uint64) << np.uint64(SUCCESSOR_BITS)
+            | tokens[at] >> np.uint64(64 - SUCCESSOR_BITS))
+    keys, found, count = np.unique(keys, return_inverse=True, return_counts=True)
+    starts = np.searchsorted(keys, np.arange(pairs + 1, dtype=np.uint64) << np.uint64(SUCCESSOR_BITS))
+    return starts, keys & np.uint64((1 << SUCCESSOR_BITS) - 1), count, at, found
+
+
 def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
     starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]])
     for a, b in zip(starts, np.r_[starts[1:], len(shard)], strict=True):
@@ -105,6 +124,31 @@ def _packed(keys: np.ndarray) -> bytes:
     return keys.astype("<u8").view("<u2").reshape(-1, 4)[:, :3].tobytes()
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers that are mostly small, compressed, behind their length in bytes."""
+    raw = values.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _restored(raw: bytes, kind: str) -> np.ndarray:
+    size = int.from_bytes(raw[:8], "little")
+    return np.frombuffer(pa.decompress(raw[8:], size, "zstd", asbytes=True) if size else b"", kind)
+
+
+def _packed_longer(starts: np.ndarray, successors: np.ndarray, at: slice) -> tuple[bytes, bytes]:
+    """How many successors each pair of a shard has, and these in three bytes each."""
+    bounds = starts[at.start:at.stop + 1]
+    own = successors[bounds[0]:bounds[-1]].astype("<u4").view(np.uint8).reshape(-1, 4)
+    return _squeezed(np.diff(bounds).astype("<u4")), own[:, :3].tobytes()
+
+
+def _unpacked_longer(runs: bytes, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each successor, which pair of the shard it follows, and itself."""
+    runs = _restored(runs, "<u4")
+    parts = np.pad(np.frombuffer(raw, np.uint8).reshape(-1, 3), ((0, 0), (0, 1)))
+    return np.repeat(np.arange(len(runs)), runs), parts.view("<u4")[:, 0].astype(np.uint64)
+
+
 def _unpacked(raw: bytes) -> np.ndarray:
     parts = np.frombuffer(raw, "<u2").reshape(-1, 3)
     return np.pad(parts, ((0, 0), (0, 1))).view("<u8")[:, 0]
@@ -125,30 +169,51 @@ def _count(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
 
 
 def _counted(texts: list[bytes], shards: int) -> pa.RecordBatch:
-    rows = []
-    for size, shard, keys in _keys(_tokens(texts)[0], shards):
-        shard, keys, _, count = _distinct(shard, keys)
-        rows += [(size, s, _packed(keys[at]), count[at].astype("<u4").tobytes())
-                 for s, at in _by_shard(shard)]
+    rows, (tokens, lengths) = [], _tokens(texts)
+    for size, shard, keys in _keys(tokens, shards):
+        shard, keys, place, count = _distinct(shard, keys)
+        if size == 2:
+            starts, successors, longer, *_ = _longer(tokens, lengths, place, len(keys))
+        for s, at in _by_shard(shard):
+            more = (b"", b"", b"") if size == 1 else (
+                *_packed_longer(starts, successors, at),
+                _squeezed(longer[starts[at.start]:starts[at.stop]].astype("<u4")))
+            rows.append((size, s, _packed(keys[at]), _squeezed(count[at].astype("<u4")), *more))
     return pa.RecordBatch.from_arrays(
         [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (
-            pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
-        names=["size", "shard", "keys", "counts"])
+            pa.int32(), pa.int32(), *[pa.binary()] * 5), strict=True)],
+        names=["size", "shard", "keys", "counts", "runs", "longer", "longer_counts"])
 
 
 def _build(rows: pa.Table) -> pa.Table:
     """The trie of one shard."""
-    keys = np.concatenate([_unpacked(x.as_py()) for x in rows["keys"]])
-    counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in rows["counts"]])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order].astype(np.uint64)
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    counts, size = np.add.reduceat(counts, starts), rows["size"][0].as_py()
-    values = counts if size == 1 else _scaled(counts)
+    parts, size = [_unpacked(x.as_py()) for x in rows["keys"]], rows["size"][0].as_py()
+    keys, counts = _summed(np.concatenate(parts), rows["counts"])
+    if size == 1:
+        trie = Trie.build(keys, counts)
+    else:
+        longer = []
+        for part, runs, raw in zip(parts, rows["runs"], rows["longer"], strict=True):
+            pair, successors = _unpacked_longer(runs.as_py(), raw.as_py())
+            place = np.searchsorted(keys, part).astype(np.uint64)
+            longer.append(place[pair] << np.uint64(SUCCESSOR_BITS) | successors)
+        longer, longer_counts = _summed(np.concatenate(longer), rows["longer_counts"])
+        trie = Trie.build(keys, _scaled(counts), longer, _scaled(longer_counts))
     return pa.table({
         "size": pa.array([size], pa.int32()), "shard": rows["shard"][:1].cast(pa.int32()),
         "tokens": [int(counts.sum())], "distinct": [len(counts)],
-        "trie": pa.array([Trie.build(keys[starts], values)], pa.binary())})
+        "trie": pa.array([trie], pa.binary())})
+
+
+def _summed(keys: np.ndarray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with the sums of their counts."""
+    counts = np.concatenate([_restored(x.as_py(), "<u4") for x in counts])
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    del order
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[starts], (
+        np.add.reduceat(counts, starts, dtype=np.uint64) if len(keys) else counts.astype(np.uint64))
 
 
 def _scaled(counts: np.ndarray) -> np.ndarray:
@@ -156,48 +221,79 @@ def _scaled(counts: np.ndarray) -> np.ndarray:
     return np.minimum(255, 1 + _STEPS * np.log2(counts) + 1e-9).astype(np.uint8)
 
 
+def _least(values: np.ndarray) -> np.ndarray:
+    """The smallest count with each scaled value, 0 for 0."""
+    return np.where(values > 0, np.ceil(2.0 ** ((values - 1.0) / _STEPS) - 1e-6), 0)
+
+
 def _ask(texts: pa.Table, shards: int) -> pa.Table:
     """Each n-gram of a group of texts once."""
     part, rows = texts["part"][0].as_py(), []
-    for size, shard, keys in _keys(_tokens(texts["text"].to_pylist())[0], shards):
-        shard, keys, _, _ = _distinct(shard, keys)
-        rows += [(part, size, s, _packed(keys[at])) for s, at in _by_shard(shard)]
+    tokens, lengths = _tokens(texts["text"].to_pylist())
+    for size, shard, keys in _keys(tokens, shards):
+        shard, keys, place, _ = _distinct(shard, keys)
+        if size == 2:
+            starts, successors, *_ = _longer(tokens, lengths, place, len(keys))
+        rows += [(part, size, s, _packed(keys[at]), *(
+            (b"", b"") if size == 1 else _packed_longer(starts, successors, at)))
+            for s, at in _by_shard(shard)]
     return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (
-        pa.int32(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
-        names=["part", "size", "shard", "keys"])
+        pa.int32(), pa.int32(), pa.int32(), *[pa.binary()] * 3), strict=True)],
+        names=["part", "size", "shard", "keys", "runs", "longer"])
 
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """Values for the n-grams of all groups that ask one shard, in the order asked."""
     trie = Trie(model["trie"][0].as_py()) if len(model) else None
-    found = []
-    for keys, size in zip(asked["keys"], asked["size"], strict=True):
+    found, longer = [], []
+    for keys, size, runs, raw in zip(*(asked[x] for x in ("keys", "size", "runs", "longer")),
+                                     strict=True):
         keys, kind = _unpacked(keys.as_py()), "<u8" if size.as_py() == 1 else "u1"
-        found.append((np.zeros(len(keys)) if trie is None else trie.find(keys))
-                     .astype(kind).tobytes())
+        pair, successors = (_unpacked_longer(runs.as_py(), raw.as_py()) if size.as_py() == 2
+                            else (np.empty(0, int), np.empty(0, np.uint64)))
+        if trie is None:
+            found.append(np.zeros(len(keys), kind).tobytes())
+            longer.append(_squeezed(np.zeros(len(successors), "u1")))
+        else:
+            places = trie.places(keys)
+            found.append(trie.value_at(places).astype(kind).tobytes())
+            longer.append(_squeezed(
+                trie.find_longer(places[pair], successors).astype("u1")))
     return pa.table({**{x: asked[x] for x in ("part", "size", "shard")},
-                     "found": pa.array(found, pa.binary())})
+                     "found": pa.array(found, pa.binary()), "longer": pa.array(longer, pa.binary())})
 
 
 def _score(shards: int, total: int, distinct: int) -> Callable:
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, lengths = _tokens(texts["text"].to_pylist())
-        known = {(x["size"], x["shard"]): x["found"] for x in answers.to_pylist()}
+        known = {(x["size"], x["shard"]): (x["found"], x["longer"]) for x in answers.to_pylist()}
         values = []
         for size, shard, keys in _keys(tokens, shards):
-            shard, _, place, _ = _distinct(shard, keys)
-            values.append(np.concatenate([np.frombuffer(known[size, s], "<u8" if size == 1 else "u1")
-                                          for s, _ in _by_shard(shard)])[place])
-        count = values[0].astype(float)
-        pairs = np.where(values[1] > 0, 2.0 ** ((values[1] - 1.0) / _STEPS), 0)
+            shard, keys, place, _ = _distinct(shard, keys)
+            own = [known[size, s] for s, _ in _by_shard(shard)]
+            values.append(np.frombuffer(b"".join(x for x, _ in own),
+                                        "<u8" if size == 1 else "u1")[place])
+        *_, at, found = _longer(tokens, lengths, place, len(keys))
+        triples = np.zeros(len(tokens))
+        triples[at] = _least(np.concatenate([_restored(x, "u1") for _, x in own])[found])
+        count, pairs = values[0].astype(float), _least(values[1])
+        # The largest count with the value of the two words before: shares add up to 1 at most.
+        context = np.zeros(len(tokens))
+        context[at] = np.where(pairs > 0, np.ceil(2.0 ** (values[1] / _STEPS) - 1e-6) - 1, 0)[at - 1]
         starts = np.r_[0, np.cumsum(lengths)[:-1]]
         # What stands before a text's first token is an end, as often as there are ends.
         before = np.r_[0.0, count[:-1]]
         before[starts] = count[starts + lengths - 1]
         single = (count + 0.1) / (total + 0.1 * (distinct + 1))
         after = np.minimum(1, pairs / np.maximum(before, 1))
-        scores = np.array([np.add.reduceat(np.log10(w * single + (1 - w) * after), starts)
-                           for w in WEIGHTS])
+        after_two = np.minimum(1, triples / np.maximum(context, 1))
+        trust = context / (context + 1)  # two words seen together once tell little
+        scores = []
+        for w in WEIGHTS:
+            chance, longest = w * single + (1 - w) * after, (1 - w) * trust
+            scores.append(np.add.reduceat(
+                np.log10((1 - longest) * chance + longest * after_two), starts))
+        scores = np.array(scores)
         best = scores.max(0)
         return pa.table({
             "doc_id": texts["doc_id"], "n_tokens": pa.array(lengths, pa.int64()),

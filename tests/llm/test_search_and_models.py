@@ -83,6 +83,17 @@ def test_language_model_counts_are_exact(spark):
     assert score_texts(table.limit(0)).count() == 0
 
 
+def test_language_model_uses_two_words_before(spark):
+    """Which word follows "b" is open, but the word before it settles that."""
+    rows = [(i, f"{x} b {y} " * 20, i < 40) for i in range(42)
+            for x, y in [("a", "c") if i % 2 else ("d", "e")]] + [(50, "a b e d b c " * 10, False)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r.score for r in score_texts(table).collect()}
+    # With one word before, each "b" would cost a factor of two.
+    assert found[41] > -20 * math.log10(2)
+    assert found[50] < found[41] - 5
+
+
 # Made-up words in the manner of two languages.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ver"]}
 
