@@ -209,10 +209,12 @@ def two_period_baselines(spark: SparkSession, folder: str, log: str | None = Non
     return result
 
 
-# Meta learners of the stack search and their default grids.
+# Meta learners of the stack search and their grids. A forest sees all three base models at every split.
 META_GRIDS: dict[str, list[dict]] = {
-    "logistic": [{"kind": "logistic", "C": c, "l1_ratio": r} for c in (0.1, 1.0) for r in (0.0, 0.6)],
-    "forest": [{"kind": "forest", "n_trees": n, "max_depth": 5} for n in (20,)],
+    "logistic": [{"kind": "logistic", "C": c, "l1_ratio": r}
+                 for c in (0.1, 0.5, 1.0, 5.0) for r in (0.0, 0.3, 0.6, 1.0)],
+    "forest": [{"kind": "forest", "n_trees": n, "max_depth": d, "max_features": 3}
+               for n in (100, 200, 300) for d in (3, 9, 15, 21)],
 }
 
 

@@ -278,22 +278,6 @@ def holdout_evaluation(spark: SparkSession, folder: str, period: int = 1,
     return result
 
 
-# Grids searched by default (two settings per model around its preset); the presets'
-# full grids are passed as ``grids``.
-DEFAULT_GRIDS: dict[str, list[dict]] = {
-    "decision_tree": [{"max_depth": d, "max_features": 30} for d in (6, 18)],
-    "gaussian_nb": [{"var_smoothing": v} for v in (1e-9, 2.85e-4)],
-    "logistic_regression": [{"C": c, "l1_ratio": 0.0} for c in (0.1, 2.0)],
-    "knn": [{"k": k} for k in (3, 5)],
-    "random_forest": [{"n_trees": n, "max_depth": 18, "max_features": 10} for n in (20, 100)],
-    "adaboost": [{"rounds": r, "learning_rate": 0.9} for r in (50, 250)],
-    "gradient_boosting": [{"n_trees": n, "max_depth": 9, "learning_rate": 0.3, "max_features": 10}
-                          for n in (50, 200)],
-    "regularised_boosting": [{"n_trees": 100, "max_depth": 9, "learning_rate": 0.7, "min_gain": g}
-                             for g in (0.0, 0.3)],
-}
-
-
 # The complete search space of the original model search, per classifier, in this library's
 # parameter names.  Points the estimators cannot take are left out: C = 0, learning rate 0,
 # boosting step sizes above 1; the L1/L2 leaf weights of regularised boosting have no
@@ -323,9 +307,9 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
                        workers: int = DEFAULT_WORKERS, shared: FoldScores | None = None) -> DataFrame:
     """CV scores of every grid point per model; ``best`` marks the highest mean test recall.
 
-    ``grids`` defaults to two points per model; ``FULL_GRIDS`` is the complete search.
+    ``grids`` defaults to the complete search, ``FULL_GRIDS``.
     """
-    grids = grids or DEFAULT_GRIDS
+    grids = grids or FULL_GRIDS
     shared = shared or FoldScores(train_rows(spark, folder, period))
     folds = shared.rows
     jobs = [(name, point) for name, grid in grids.items() for point in grid]

@@ -55,6 +55,36 @@ def test_meta_learners_fitted_together_equal_single_fits(spark):
         assert sorted(r.probability for r in found if r.learner == i) == pytest.approx(want, abs=2e-3)
 
 
+def test_searches_cover_the_complete_grids(spark, monkeypatch):
+    """Made-up scores stand in for the fits."""
+    scores = [{"fold": k, "part": part, "roc_auc": 0.5, "f1": 0.5, "precision": 0.5, "recall": 0.5}
+              for k in range(2) for part in ("train", "test")]
+    matrix = spark.createDataFrame([(i % 2, i // 2 % 2, 0.1 * i, 0.5, 0.9 - 0.1 * i) for i in range(8)],
+                                   f"{TARGET} int, fold int, p_a double, p_b double, p_c double")
+
+    class Folds:
+        rows, n_folds = None, 2
+
+        def metrics(self, name, point):
+            return scores
+
+        def out_of_fold(self, names):
+            return matrix
+
+    class Meta:
+        def predict(self, rows):
+            return rows.select(TARGET, F.col("p_a").alias("probability"))
+
+    for name in ("nb_grid_cross_validate", "knn_grid_cross_validate"):
+        monkeypatch.setattr(modeling, name, lambda folds, points: [scores] * len(points))
+    found = modeling.grid_search_tuning(spark, "", shared=Folds())
+    assert found.select("model", "params").distinct().count() == 584
+    monkeypatch.setattr(evaluation.stacking, "fit_meta", lambda *_: Meta())
+    stacks = evaluation.stacking_search(spark, "", models=("a", "b", "c"), folds=Folds())
+    assert {r["meta"]: r["count"] for r in stacks.groupBy("meta").count().collect()} == {
+        "logistic": 16, "forest": 12}
+
+
 def test_regularised_boosting_splits_an_unbalanced_class(rows):
     model = fit_model("regularised_boosting", rows, params={"n_trees": 5})
     scored = modeling.scored(model, rows)
