@@ -505,7 +505,7 @@ def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candid
 
 
 def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
-                              models: tuple[str, ...] = ("gaussian_nb", "knn"),
+                              models: tuple[str, ...] = ("gaussian_nb", "knn", "logistic_regression"),
                               max_features: int | None = None, candidates: dict[str, tuple[str, ...]] | None = None,
                               log: str | None = None, workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Greedy forward selection per model: each step adds the candidate with the best mean CV F1.

@@ -85,6 +85,17 @@ def test_searches_cover_the_complete_grids(spark, monkeypatch):
         "logistic": 16, "forest": 12}
 
 
+def test_feature_selection_covers_three_models(spark, rows, monkeypatch):
+    """Made-up scores stand in for the fits."""
+    monkeypatch.setattr(modeling, "train_rows", lambda *_: rows)
+    for name in ("nb_candidate_f1", "knn_candidate_f1"):
+        monkeypatch.setattr(modeling, name, lambda folds, chosen, options, **_: [0.5] * len(options))
+    monkeypatch.setattr(modeling, "cross_validate", lambda *_, **__: [{"part": "test", "f1": 0.5}])
+    found = modeling.forward_feature_selection(spark, "", max_features=2).collect()
+    assert sorted((r["model"], r["size"]) for r in found) == [
+        (m, n) for m in ("gaussian_nb", "knn", "logistic_regression") for n in (1, 2)]
+
+
 def test_regularised_boosting_splits_an_unbalanced_class(rows):
     model = fit_model("regularised_boosting", rows, params={"n_trees": 5})
     scored = modeling.scored(model, rows)
