@@ -17,11 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.llm.text import window_hashes, word_hashes
+from chainlens.llm.text import folded_words, window_hashes, word_hashes
 
-# Letters and digits, lower-cased; other ASCII characters part words.
-_FOLD = bytes(ord(chr(i).lower()) if i > 127 or chr(i).isalnum() else 32 for i in range(128)
-              ) + bytes(range(128, 256))
 _RESULT = "doc_id long, item_id long, coverage double, tiles array<struct<start:int,words:int>>"
 
 
@@ -58,7 +55,7 @@ class SeedIndex:
     def __init__(self, items: list, seed: int) -> None:
         self.seed = seed
         self.ids = [x[0] for x in items]
-        hashes = [window_hashes(folded_words(x[1]), seed) for x in items]
+        hashes = [window_hashes(_hashed(x[1]), seed) for x in items]
         self.words = [len(x) + seed - 1 for x in hashes]
         keys = np.concatenate([*hashes, np.empty(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
@@ -68,7 +65,7 @@ class SeedIndex:
 
     def matches(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Item, position there and position in the text, for all equal seeds."""
-        hashes = window_hashes(folded_words(text), self.seed)
+        hashes = window_hashes(_hashed(text), self.seed)
         first = np.searchsorted(self.keys, hashes)
         if not len(self.keys) or not len(hashes):
             return (np.empty(0, int),) * 3
@@ -79,8 +76,8 @@ class SeedIndex:
         return self.item[entry], self.pos[entry], np.repeat(hit, count)
 
 
-def folded_words(text: bytes) -> np.ndarray:
-    words = text.translate(_FOLD).split()
+def _hashed(text: bytes) -> np.ndarray:
+    words = folded_words(text)
     return word_hashes(words, len(words))
 
 

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm.decontaminate import leaked_items
+from chainlens.llm.jaccard import jaccard_groups
 from chainlens.llm.language_id import language_of, train_language_model
 from chainlens.llm.language_model import score_texts
 from chainlens.llm.line_dedup import dedup_lines
 from chainlens.llm.mixing import mix_sources
 from chainlens.llm.quality import score_quality, train_quality_model
+from chainlens.llm.ranked_search import rank_documents
+from chainlens.llm.resampling import resample
 from chainlens.llm.simhash import near_duplicate_groups
 from chainlens.llm.substring_dedup import dedup_substrings
 from chainlens.llm.text import read_table
@@ -88,3 +91,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (score_texts(docs.select("doc_id", "text", (~held_out(10)).alias("learn")))
             .select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known",
                     "train_tokens", "base_score", "score"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much its words are like those of the benchmark, and its place in a random
+    draw of a quarter of the documents that prefers such ones."""
+    return (resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+            .select("doc_id", "n_features", "weight", "score", "rank"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that match its words best."""
+    return rank_documents(read_table(spark, folder, "documents"),
+                          read_table(spark, folder, "benchmark"))
+
+
+def shingle_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of distinct three-word shingles and the group of documents that have
+    nine tenths of them in common."""
+    return jaccard_groups(read_table(spark, folder, "documents"))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 #: One word for native expressions: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Letters and digits, lower-cased; other ASCII characters part words.
+_FOLD = bytes(ord(chr(i).lower()) if i > 127 or chr(i).isalnum() else 32 for i in range(128)
+              ) + bytes(range(128, 256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,6 +34,11 @@ def fixed_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
             .orderBy("place", "doc_id").limit(size).drop("place"))
 
 
+def folded_words(text: bytes) -> list[bytes]:
+    """Runs of letters and digits, with A-Z lower-cased. Characters beyond ASCII count as letters."""
+    return text.translate(_FOLD).split()
+
+
 def word_hashes(words: Iterable[bytes], count: int) -> np.ndarray:
     """64-bit hash of each word. ``bytes.split()`` gives the words: it splits at ASCII white
     space only, as ``WORD`` does."""
