@@ -54,7 +54,11 @@ def jaccard_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     cells = written(nodes.select("first", "node", F.explode("keys").alias("key")), "slices")
     shared = cells.groupBy("key").agg(F.min("node").alias("other"), F.count("*").alias("sets"))
     met = (cells.join(shared.where("sets > 1"), "key").where("node <> other")
-           .select("node", "other").distinct())
+           .select("node", "other", F.min("other").over(Window.partitionBy("node")).alias("least")))
+    # A set needs one link; what else it meets hangs together by links between a few.
+    met = (met.select("node", F.col("least").alias("other"))
+           .unionByName(met.where("other <> least").select(F.col("other").alias("node"),
+                                                           F.col("least").alias("other"))).distinct())
     regions = written(connected_components(met)
                       .select(F.col("component").alias("region"), "node"), "regions")
     firsts = nodes.select("node", F.col("first").alias("doc_id")).join(regions.select("node"), "node")
