@@ -1,8 +1,6 @@
 """Logistic meta learners of many stacks and settings, fitted together.
 
-A meta learner has a handful of weights, so one pass over the probabilities of the base models can
-give the slope and curvature of every learner's loss. Only these sums reach the driver, which takes
-the next step of all learners at once.
+They learn from the probabilities of the base models, unscaled.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.ml.logistic_grid import Logistic, LogisticRows, sigmoid
 from chainlens.operators.feature_table import TARGET
 
 _BLOCK = 4096
@@ -30,8 +29,7 @@ class MetaLearner:
     held: int
 
 
-def score_meta_learners(matrix: DataFrame, learners: list[MetaLearner],
-                        tolerance: float = 1e-8) -> DataFrame:
+def score_meta_learners(matrix: DataFrame, learners: list[MetaLearner]) -> DataFrame:
     """Score each learner's held-out fold: (learner, illicit, probability), where ``learner`` is
     its place in the list.
 
@@ -42,12 +40,12 @@ def score_meta_learners(matrix: DataFrame, learners: list[MetaLearner],
     bases = sorted({b for x in learners for b in x.bases})
     rows = matrix.select(F.col(TARGET).cast("double"), F.col("fold").cast("double"),
                          *(F.col(f"p_{b}").cast("double") for b in bases))
-    used = np.array([[b in x.bases for b in bases] + [True] for x in learners])
-    held = np.array([x.held for x in learners])
-    blocks = rows.rdd.mapPartitions(_blocks).cache()
-    weights = _fit(blocks, used, held, np.array([x.C for x in learners]),
-                   np.array([x.l1_ratio for x in learners]), tolerance)
-    blocks.unpersist()
+    held, folds = np.array([x.held for x in learners]), sorted({x.held for x in learners})
+    inputs = rows.withColumn("copies", F.array(*((F.col("fold") != k).cast("double") for k in folds)))
+    fitted = LogisticRows(inputs, tuple(f"p_{b}" for b in bases), len(folds), scaled=False)
+    weights = fitted.fit([Logistic(tuple(f"p_{b}" for b in x.bases), x.C, x.l1_ratio) for x in learners],
+                         [folds.index(x.held) for x in learners])
+    fitted.blocks.unpersist()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,86 +53,9 @@ def score_meta_learners(matrix: DataFrame, learners: list[MetaLearner],
                 part = batch.slice(at, _BLOCK)
                 data = np.column_stack([part.column(i).to_numpy() for i in range(part.num_columns)])
                 row, learner = np.nonzero(data[:, 1:2] == held)
-                chance = _sigmoid(np.c_[data[:, 2:], np.ones(len(data))] @ weights.T)
+                chance = sigmoid(np.c_[data[:, 2:], np.ones(len(data))] @ weights.T)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(learner.astype(np.int32)), pa.array(data[row, 0].astype(np.int32)),
                      pa.array(chance[row, learner])], names=["learner", TARGET, "probability"])
 
     return rows.mapInArrow(score, f"learner int, {TARGET} int, probability double")
-
-
-def _blocks(rows: Iterator) -> Iterator[np.ndarray]:
-    part = []
-    for row in rows:
-        part.append(tuple(row))
-        if len(part) == _BLOCK:
-            yield np.array(part)
-            part = []
-    if part:
-        yield np.array(part)
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(x / 2))
-
-
-def _sums(block: np.ndarray, weights: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """Rows, loss, slope and curvature of every learner over its own rows of a block."""
-    y, x = block[:, :1], np.c_[block[:, 2:], np.ones(len(block))]
-    own = block[:, 1:2] != held
-    margin = x @ weights.T
-    chance = _sigmoid(margin)
-    pairs = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-    return np.c_[own.sum(0), (own * (np.logaddexp(0, margin) - y * margin)).sum(0),
-                 (own * (chance - y)).T @ x, (own * chance * (1 - chance)).T @ pairs]
-
-
-def _fit(blocks, used: np.ndarray, held: np.ndarray, strength: np.ndarray, l1_ratio: np.ndarray,
-         tolerance: float) -> np.ndarray:
-    """Newton steps with a penalty; a step that would raise a learner's loss is halved."""
-    count, size = used.shape
-    weights, step = np.zeros((count, size)), np.zeros((count, size))
-    best, slope, curve = np.full(count, np.inf), None, None
-    active = np.ones(count, bool)
-    while active.any():
-        trial = weights + step
-        sums = blocks.map(lambda b, w=trial: _sums(b, w, held)).treeReduce(np.add)
-        rows = np.maximum(sums[:, 0], 1)
-        penalty = 1 / (strength * rows)
-        l1, l2 = penalty * l1_ratio, penalty * (1 - l1_ratio)
-        inner = trial[:, :-1]
-        loss = (sums[:, 1] / rows + l1 * np.abs(inner).sum(1) + l2 / 2 * (inner ** 2).sum(1))
-        better = loss <= best
-        if slope is None:
-            slope, curve = np.zeros((count, size)), np.zeros((count, size, size))
-        weights = np.where(better[:, None], trial, weights)
-        gain = np.where(better, best - loss, np.inf)
-        best = np.where(better, loss, best)
-        slope[better] = (sums[:, 2:2 + size] / rows[:, None])[better]
-        curve[better] = (sums[:, 2 + size:] / rows[:, None]).reshape(count, size, size)[better]
-        newton = _step(weights, slope, curve, l1, l2, used)
-        step = np.where(better[:, None], newton, step / 2)
-        active &= (gain > tolerance * 1e-4) & (np.abs(step).max(1) > tolerance)
-        step[~active] = 0
-    return weights
-
-
-def _step(weights: np.ndarray, slope: np.ndarray, curve: np.ndarray, l1: np.ndarray,
-          l2: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Minimum of the penalised quadratic model, one coordinate after the other."""
-    size, step = weights.shape[1], np.zeros_like(weights)
-    for _ in range(200):
-        before = step.copy()
-        for i in range(size):
-            bent = curve[:, i, i] + 1e-12
-            pull = slope[:, i] + np.einsum("ms,ms->m", curve[:, i], step) - curve[:, i, i] * step[:, i]
-            if i == size - 1:  # the intercept has no penalty
-                new = -pull / bent
-            else:
-                goal = bent * weights[:, i] - pull
-                new = (np.sign(goal) * np.maximum(np.abs(goal) - l1, 0) / (bent + l2)
-                       - weights[:, i])
-            step[:, i] = np.where(used[:, i], new, 0)
-        if np.abs(step - before).max() < 1e-12:
-            break
-    return step
