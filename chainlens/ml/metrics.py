@@ -134,8 +134,13 @@ def rank_auc(scored: DataFrame, label: str = "illicit", score: str = "probabilit
              keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """ROC-AUC as the probability that a positive outranks a negative, ties counted half
     (one row, or one row per key)."""
+    return auc_of_counts(score_counts(scored, label, score, keys), keys)
+
+
+def auc_of_counts(counts: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``rank_auc`` from the rows of each class (pos, neg) per distinct score s."""
     keys = list(keys)
-    cum = cumulative_from_top(score_counts(scored, label, score, keys), keys=keys)
+    cum = cumulative_from_top(counts, keys=keys)
     # Negatives strictly below s = all negatives - negatives at or above s.
     grouped = cum.groupBy(*keys) if keys else cum
     agg = grouped.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
@@ -145,3 +150,16 @@ def rank_auc(scored: DataFrame, label: str = "illicit", score: str = "probabilit
     won = F.col("P").cast("double") * F.col("N") - F.col("_above_or_eq") + F.col("_ties")
     return agg.select(*keys, F.try_divide(won, (F.col("P") * F.col("N")).cast("double")).alias("auc"),
                       F.col("P").cast("bigint").alias("n_pos"), F.col("N").cast("bigint").alias("n_neg"))
+
+
+def metrics_of_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """roc_auc (rank), f1, precision and recall at 0.5 per key, from counts (keys..., s, pos, neg) that
+    may name a score several times."""
+    counts = counts.groupBy(*keys, "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    above = F.col("s") > 0.5
+    hard = counts.groupBy(*keys).agg(*(F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0)).alias(name)
+                                       for name, side, c in (("tn", ~above, "neg"), ("fp", above, "neg"),
+                                                             ("fn", ~above, "pos"), ("tp", above, "pos"))))
+    hard = hard.select(*keys, *_metric_columns(*map(F.col, ("tn", "fp", "fn", "tp"))))
+    return (hard.drop("roc_auc").join(auc_of_counts(counts, keys).withColumnRenamed("auc", "roc_auc"), keys)
+            .select(*keys, "roc_auc", "f1", "precision", "recall"))

@@ -4,8 +4,8 @@ Every model is fitted on (oversampled) training rows whose features are
 standardised by the mean and population std of those rows, and scores other
 rows with the same scaling.  ``predict`` adds ``probability`` (class 1).
 
-* decision tree, random forest, gradient boosting and regularised boosting
-  are Spark MLlib tree ensembles;
+* decision tree, random forest and gradient boosting are Spark MLlib tree ensembles;
+* regularised boosting takes Newton steps with L1 and L2 weights on leaf values (``tree_grid``);
 * logistic regression is MLlib with the inverse strength C mapped to regParam;
 * Gaussian naive Bayes is one grouped aggregate of class moments and a
   log-likelihood column expression (MLlib's variant has no variance smoothing);
@@ -18,6 +18,7 @@ rows with the same scaling.  ``predict`` adds ``probability`` (class 1).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.ml.prep import apply_scaling, scaler_stats
+from chainlens.ml.tree_grid import TreeModel, boosted_probability, fit_boosted
 from chainlens.operators.feature_table import FEATURES, TARGET
 from chainlens.session import checkpoint_root
 
@@ -69,9 +71,13 @@ PRESETS: dict[str, dict] = {
     "random_forest": {"n_trees": 100, "max_depth": 18, "max_features": 10},
     "adaboost": {"rounds": 250, "learning_rate": 0.9},
     "gradient_boosting": {"n_trees": 200, "max_depth": 9, "learning_rate": 0.3, "max_features": 10},
-    "regularised_boosting": {"n_trees": 100, "max_depth": 9, "learning_rate": 0.7, "min_gain": 0.3},
+    "regularised_boosting": {"n_trees": 100, "max_depth": 9, "learning_rate": 0.7, "min_gain": 0.3,
+                             "l1": 0.3, "l2": 0.6},
 }
 
+# Models that searches grow together (``tree_grid``).
+TREE_MODELS = ("decision_tree", "random_forest", "adaboost", "gradient_boosting", "regularised_boosting")
+
 # Rows per kNN block: one task compares at most one training and one scored block.
 KNN_BLOCK_ROWS = 20_000
 
@@ -109,6 +115,34 @@ def _mllib(name: str, estimator, features: tuple[str, ...], train: DataFrame,
     return FittedModel(name, features, stats, scorer, {"pipeline": model})
 
 
+def tree_model(name: str, params: dict | None = None) -> TreeModel:
+    """Settings of a tree preset, overridden by ``params``."""
+    p = {**PRESETS[name], **(params or {})}
+    if name == "adaboost":
+        return TreeModel("stumps", p["rounds"], 1, rate=p["learning_rate"])
+    if name in ("decision_tree", "random_forest"):
+        return TreeModel("forest", p.get("n_trees", 1), p["max_depth"], p["max_features"],
+                         sampled=name == "random_forest")
+    return TreeModel("boosted", p["n_trees"], p["max_depth"], p.get("max_features"), p["learning_rate"],
+                     p.get("l1", 0.0), p.get("l2", 0.0), p.get("min_gain", 0.0))
+
+
+def fit_regularised(train: DataFrame, features: tuple[str, ...], stats, model: TreeModel, seed: int) -> FittedModel:
+    """Boosted trees with penalties on leaf values."""
+    columns = list(features)
+    cuts, trees = fit_boosted(apply_scaling(train, stats), model, features, seed)
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"address": frame["address"], "probability": boosted_probability(
+                frame[columns].to_numpy(float), cuts, trees)})
+
+    def scorer(scaled_df: DataFrame) -> DataFrame:
+        return scaled_df.select("address", *columns).mapInPandas(score, "address string, probability double")
+
+    return FittedModel("regularised_boosting", features, stats, scorer, {"trees": trees})
+
+
 def _estimator(name: str, params: dict, seed: int, n_rows: int):
     common = {"featuresCol": "features", "labelCol": TARGET, "seed": seed}
     if name == "decision_tree":
@@ -122,11 +156,6 @@ def _estimator(name: str, params: dict, seed: int, n_rows: int):
         return GBTClassifier(maxIter=params["n_trees"], maxDepth=params["max_depth"],
                              stepSize=params["learning_rate"],
                              featureSubsetStrategy=str(params["max_features"]), lossType="logistic", **common)
-    if name == "regularised_boosting":
-        # The least gain of a split is a sum over rows; the estimator takes it per row.
-        return GBTClassifier(maxIter=params["n_trees"], maxDepth=params["max_depth"],
-                             stepSize=params["learning_rate"], minInfoGain=params["min_gain"] / max(n_rows, 1),
-                             lossType="logistic", **common)
     if name == "logistic_regression":
         return LogisticRegression(featuresCol="features", labelCol=TARGET, maxIter=1000,
                                   regParam=1.0 / (params["C"] * max(n_rows, 1)),
@@ -441,7 +470,9 @@ def fit_model(name: str, train: DataFrame, seed: int = 190, params: dict | None
         return fit_knn(train, feats, stats, p["k"], weights=p.get("weights", "distance"))
     if name == "adaboost":
         return fit_adaboost(train, feats, stats, p["rounds"], p["learning_rate"])
-    n_rows = train.count() if name in ("logistic_regression", "regularised_boosting") else 0
+    if name == "regularised_boosting":
+        return fit_regularised(train, feats, stats, tree_model(name, params), seed)
+    n_rows = train.count() if name == "logistic_regression" else 0
     return _mllib(name, _estimator(name, p, seed, n_rows), feats, train, stats)
 
 

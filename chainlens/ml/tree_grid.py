@@ -68,7 +68,8 @@ class Rows:
     label: np.ndarray
     weight: np.ndarray
     key: np.ndarray
-    margin: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    name: np.ndarray
+    margin: np.ndarray | None = None
     node: np.ndarray | None = None
     value: np.ndarray | None = None
     slope: np.ndarray | None = None
@@ -83,7 +84,7 @@ class Rows:
 
     def begin(self, models: list[TreeModel], folds: np.ndarray, trees: np.ndarray) -> None:
         """Roots of one new tree for each model."""
-        if self.margin.shape[1] != len(models):
+        if self.margin is None:
             self.margin = np.zeros((len(self.label), len(models)))
         kind, label = np.array([m.kind for m in models]), self.label[:, None]
         weight = self.weight[:, folds]
@@ -261,6 +262,7 @@ def grow_all(rows: Rows | SparkRows, models: dict[int, TreeModel], n_folds: int,
                for tree in range(max(models[i].trees for i in own))]
     for at in range(0, len(forests), _MODELS):
         part = forests[at:at + _MODELS]
+        rows.update(lambda r: setattr(r, "margin", None))
 
         def take(depth: int, last: bool, part=part) -> None:
             wanted = [(c, i, fold, models[i].trees) for c, (_, own, fold, tree) in enumerate(part) for i in own
@@ -273,7 +275,7 @@ def grow_all(rows: Rows | SparkRows, models: dict[int, TreeModel], n_folds: int,
     boosted = [x for x in columns if x[0].kind != "forest"]
     for at in range(0, len(boosted), _MODELS):
         part = boosted[at:at + _MODELS]
-        rows.update(lambda r: setattr(r, "margin", np.zeros((len(r.label), 0))))
+        rows.update(lambda r: setattr(r, "margin", None))
         boost(rows, [x[0] for x in part], np.array([x[2] for x in part]), width,
               {(i, fold): (c, models[i].trees) for c, (_, own, fold) in enumerate(part) for i in own}, seed)
 
@@ -316,61 +318,103 @@ def binned(table: DataFrame, features: tuple[str, ...]) -> list[np.ndarray]:
 
 
 def _blocks(cuts: list[np.ndarray], n_folds: int) -> Callable:
+    """Blocks of rows: address, a number for it, label, a weight for each fold, features."""
+    def block(part: list[tuple]) -> Rows:
+        name, data = np.array([x[0] for x in part], object), np.array([x[1:] for x in part], float)
+        return Rows(bins_of(data[:, 2 + n_folds:], cuts), data[:, 1], data[:, 2:2 + n_folds],
+                    _mix(data[:, 0].astype(np.uint64)), name)
+
     def run(found: Iterator) -> Iterator[Rows]:
         part = []
         for row in found:
             part.append(tuple(row))
             if len(part) == BLOCK_ROWS:
-                yield block_of(np.array(part, float), cuts, n_folds)
+                yield block(part)
                 part = []
         if part:
-            yield block_of(np.array(part, float), cuts, n_folds)
+            yield block(part)
     return run
 
 
-def block_of(data: np.ndarray, cuts: list[np.ndarray], n_folds: int) -> Rows:
-    """Columns: row number, label, a weight for each fold, features."""
-    values = data[:, 2 + n_folds:]
-    bins = np.stack([np.searchsorted(c, x, side="left") for c, x in zip(cuts, values.T)], 1)
-    return Rows(bins, data[:, 1], data[:, 2:2 + n_folds], _mix(data[:, 0].astype(np.uint64)))
+def bins_of(values: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    return np.stack([np.searchsorted(c, x, side="left") for c, x in zip(cuts, values.T)], 1)
+
+
+def _numbers(table: DataFrame, features: tuple[str, ...], n_folds: int) -> DataFrame:
+    return table.select("address", F.xxhash64("address").bitwiseAND((1 << 52) - 1).cast("double"),
+                        F.col(TARGET).cast("double"),
+                        *(F.col("copies")[k].cast("double") for k in range(n_folds)), *features)
 
 
 def score_models(table: DataFrame, models: list[TreeModel], features: tuple[str, ...], n_folds: int,
-                 seed: int = 190) -> DataFrame:
+                 seed: int = 190, by_row: bool = False) -> DataFrame:
     """Scores of every model: setting (its place in the list), fold, part ('train' or 'test'),
-    s (probability of class 1), pos and neg (rows of each class with it).
+    s (probability of class 1), pos and neg (rows of each class with it). With ``by_row``, the scores of
+    single rows: setting, fold, address, probability.
 
     ``table`` has address, the target, the features and copies, an array with the weight of the row
     for each fold, 0 where it is held out.
     """
-    spark = table.sparkSession
+    spark, width = table.sparkSession, len(features)
     checkpoint_root(spark)
-    cuts, width = binned(table, features), len(features)
-    data = table.select((F.xxhash64("address").bitwiseAND((1 << 52) - 1)).cast("double"),
-                        F.col(TARGET).cast("double"),
-                        *(F.col("copies")[k].cast("double") for k in range(n_folds)), *features)
-    kind = "setting int, fold int, part string, s double, pos long, neg long"
+    cuts, data = binned(table, features), _numbers(table, features, n_folds)
+    of, kind = ((_by_row, "setting int, fold int, address string, probability double") if by_row else
+                (_counted, "setting int, fold int, part string, s double, pos long, neg long"))
     sc, numbered = spark.sparkContext, dict(enumerate(models))
-    count = data.count()
-    if count <= BLOCK_ROWS:
-        shared = sc.broadcast(next(_blocks(cuts, n_folds)(iter(data.collect())), None))
-        runs = defaultdict(dict)
-        for i, model in numbered.items():
-            runs[model.run()][i] = model
-        # A few runs to a task, costly kinds spread over all.
-        tasks = min(len(runs), max(sc.defaultParallelism * 4, len(runs) * n_folds // _MODELS))
-        shares = [[{i: m for own in list(runs.values())[k::tasks] for i, m in own.items()}] for k in range(tasks)]
-
-        def run(share: dict[int, TreeModel]) -> list[tuple]:
-            rows = replace(shared.value, read={}, margin=np.zeros((0, 0)))
-            grow_all(rows, share, n_folds, width, seed)
-            return _counted(rows)
-
-        found = sc.parallelize([x for s in shares for x in s], max(1, tasks)).flatMap(run) if count else sc.emptyRDD()
-        return spark.createDataFrame(found, kind)
-    rows = SparkRows(data.rdd.mapPartitions(_blocks(cuts, n_folds)))
-    grow_all(rows, numbered, n_folds, width, seed)
-    return spark.createDataFrame(rows.blocks.flatMap(_counted), kind)
+    if data.count() > BLOCK_ROWS:
+        rows = SparkRows(data.rdd.mapPartitions(_blocks(cuts, n_folds)))
+        grow_all(rows, numbered, n_folds, width, seed)
+        return spark.createDataFrame(rows.blocks.flatMap(of), kind)
+    shared = sc.broadcast(next(_blocks(cuts, n_folds)(iter(data.collect())), None))
+    if shared.value is None:
+        return spark.createDataFrame([], kind)
+    runs = defaultdict(dict)
+    for i, model in numbered.items():
+        runs[model.run()][i] = model
+    # Runs of one kind stand together, so each task takes some of every kind.
+    runs, tasks = list(runs.values()), min(len(runs), 4 * sc.defaultParallelism)
+
+    def run(task: int) -> list[tuple]:
+        rows = replace(shared.value, read={})
+        grow_all(rows, {i: m for own in runs[task::tasks] for i, m in own.items()}, n_folds, width, seed)
+        return of(rows)
+
+    return spark.createDataFrame(sc.parallelize(range(tasks), tasks).flatMap(run), kind)
+
+
+def fit_boosted(table: DataFrame, model: TreeModel, features: tuple[str, ...],
+                seed: int = 190) -> tuple[list[np.ndarray], list[list[Level]]]:
+    """Cuts and trees of one boosted model over the rows of ``table``, for ``boosted_probability``."""
+    checkpoint_root(table.sparkSession)
+    table = table.withColumn("copies", F.array(F.lit(1.0)))
+    cuts, width, sc = binned(table, features), len(features), table.sparkSession.sparkContext
+    blocks = _numbers(table, features, 1).rdd.mapPartitions(_blocks(cuts, 1))
+
+    def trees(rows: Rows | SparkRows) -> list[list[Level]]:
+        return boost(rows, [model], np.zeros(1, int), width, {(0, 0): (0, model.trees)}, seed)
+
+    if table.count() > BLOCK_ROWS:
+        return cuts, trees(SparkRows(blocks))
+    whole = _numbers(table, features, 1).coalesce(1).rdd.mapPartitions(_blocks(cuts, 1))
+    return cuts, next(iter(whole.map(trees).collect()), [])
+
+
+def boosted_probability(values: np.ndarray, cuts: list[np.ndarray], trees: list[list[Level]]) -> np.ndarray:
+    """Probability of class 1 for rows of feature values."""
+    count = len(values)
+    rows = Rows(bins_of(values, cuts), np.zeros(count), np.zeros((count, 1)), np.zeros(count), np.zeros(count),
+                margin=np.zeros((count, 1)))
+    for levels in trees:
+        rows.node, rows.value = np.zeros((count, 1), int), np.zeros((count, 1))
+        for level in levels:
+            rows.advance(level)
+        rows.boost()
+    return 0.5 * (1 + np.tanh(rows.margin[:, 0] / 2))
+
+
+def _by_row(rows: Rows) -> list[tuple]:
+    return [(model, fold, name, s) for (model, fold), score in rows.read.items()
+            for name, s in zip(rows.name.tolist(), score.tolist())]
 
 
 def _counted(rows: Rows) -> list[tuple]:

@@ -8,7 +8,9 @@ that period reads the written table.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.ml import metrics, prep
+from chainlens.ml.logistic_grid import Logistic, LogisticRows
 from chainlens.ml.stacking import DEFAULT_WORKERS, column_of, parallel_map
 from chainlens.ml.models import (
+    LR_FEATURES,
     MODEL_NAMES,
     PRESETS,
+    TREE_MODELS,
     FittedModel,
     class_moments,
     fit_model,
@@ -29,7 +34,9 @@ from chainlens.ml.models import (
     knn_training_blocks,
     nb_classes,
     nb_probability,
+    tree_model,
 )
+from chainlens.ml.tree_grid import score_models
 from chainlens.operators.feature_table import FEATURES, TARGET
 from chainlens.plans.features import feature_table
 from chainlens.session import checkpoint_root, work_folder, written
@@ -163,23 +170,43 @@ class FoldScores:
     def __init__(self, rows: DataFrame, seed: int = prep.DEFAULT_SEED, n_folds: int = prep.N_FOLDS,
                  workers: int = DEFAULT_WORKERS) -> None:
         self.seed, self.n_folds, self.workers = seed, n_folds, workers
-        self.rows = written(prep.stratified_folds(rows, seed, n_folds), "folds")
-        self._training = parallel_map(self._oversampled, range(n_folds), workers)
+        folds = written(prep.stratified_folds(rows, seed, n_folds), "folds")
+        # How often each row counts in the training part of each fold.
+        drawn = parallel_map(lambda k: written(oversampling_copies(
+            folds.where(F.col("fold") != k), seed).select("address", F.col("copies").alias(f"in{k}")), "copies"),
+            range(n_folds), workers)
+        table = reduce(lambda left, right: left.join(right, "address", "left"), drawn, folds)
+        counts = [F.coalesce(f"in{k}", F.lit(0)).cast("double") for k in range(n_folds)]
+        self.table = written(table.select(*folds.columns, F.array(*counts).alias("copies")), "oversampled")
+        self.rows = self.table.drop("copies")
         self._probabilities: dict[tuple, DataFrame] = {}
+        self._lock = threading.Lock()
 
-    def _oversampled(self, fold: int) -> DataFrame:
-        part = self.rows.where(F.col("fold") != fold).drop("fold")
-        return written(prep.expand_copies(part, oversampling_copies(part, self.seed)), "oversampled")
+    def _training(self, fold: int) -> DataFrame:
+        times = F.sequence(F.lit(1), F.col("copies")[fold].cast("int"))
+        return (self.table.where(F.col("copies")[fold] > 0).withColumn("_copy", F.explode(times))
+                .drop("_copy", "copies", "fold"))
 
     def probabilities(self, name: str, params: dict | None = None,
                       features: tuple[str, ...] | None = None) -> DataFrame:
         """(address, illicit, fold, held, probability): every row scored by the model of each fold;
-        a model has not seen the rows whose fold is ``held``."""
-        settings = {**PRESETS[name], **(params or {})}
-        key = (name, json.dumps(settings, sort_keys=True), features)
+        a model has not seen the rows whose fold is ``held``. All tree presets are grown together."""
+        def key_of(name: str, params: dict | None = None) -> tuple:
+            return name, json.dumps({**PRESETS[name], **(params or {})}, sort_keys=True), features
+
+        key = key_of(name, params)
+        with self._lock:
+            if key not in self._probabilities and name in TREE_MODELS and not params and not features:
+                scores = written(score_models(self.table, [tree_model(x) for x in TREE_MODELS], FEATURES,
+                                              self.n_folds, self.seed, by_row=True), "tree_scores")
+                for i, x in enumerate(TREE_MODELS):
+                    self._probabilities[key_of(x)] = (
+                        scores.where(F.col("setting") == i).withColumnRenamed("fold", "held")
+                        .join(self.rows.select("address", TARGET, "fold"), "address")
+                        .select("address", TARGET, "fold", "held", "probability"))
         if key not in self._probabilities:
             def score(fold: int) -> DataFrame:
-                model = fit_model(name, self._training[fold], self.seed, params, features)
+                model = fit_model(name, self._training(fold), self.seed, params, features)
                 return written(model.predict(self.rows.select("address", TARGET, "fold", *model.features))
                                .select("address", TARGET, "fold", F.lit(fold).alias("held"), "probability"),
                                "fold_scores")
@@ -188,6 +215,45 @@ class FoldScores:
                 DataFrame.unionByName, parallel_map(score, range(self.n_folds), self.workers))
         return self._probabilities[key]
 
+    def search(self, jobs: list[tuple[str, dict]], features: dict[str, tuple[str, ...]]) -> list[list[dict]]:
+        """The rows that ``cross_validate`` returns, for each (model, setting). Settings of one model
+        share their passes over the data; ``features`` may name those of a model."""
+        places = defaultdict(list)
+        for i, (name, _) in enumerate(jobs):
+            places["trees" if name in TREE_MODELS and name not in features else name].append(i)
+
+        def rows_of(counts: DataFrame, own: list[int]) -> list[tuple[int, list[dict]]]:
+            out = defaultdict(list)
+            for r in metrics.metrics_of_counts(counts, ["setting", "fold", "part"]).collect():
+                out[own[r["setting"]]].append({k: r[k] for k in (
+                    "fold", "part", "roc_auc", "f1", "precision", "recall")})
+            return list(out.items())
+
+        def run(group: str) -> list[tuple[int, list[dict]]]:
+            own = places[group]
+            points, feats = [jobs[i][1] for i in own], features.get(group)
+            if group == "trees" or group in TREE_MODELS:
+                return rows_of(score_models(self.table, [tree_model(*jobs[i]) for i in own], feats or FEATURES,
+                                            self.n_folds, self.seed), own)
+            if group == "gaussian_nb":
+                return list(zip(own, nb_grid_cross_validate(
+                    self.rows, [{**PRESETS[group], **p}["var_smoothing"] for p in points], feats, self.seed,
+                    self.n_folds)))
+            if group == "knn":
+                return list(zip(own, knn_grid_cross_validate(
+                    self.rows, [({**PRESETS[group], **p}["k"], {**PRESETS[group], **p}["weights"])
+                                for p in points], feats, self.seed, self.n_folds)))
+            feats = feats or LR_FEATURES
+            rows = LogisticRows(self.table, feats, self.n_folds)
+            models = [Logistic(feats, p["C"], p["l1_ratio"]) for p in ({**PRESETS[group], **x} for x in points)]
+            folds = [k for _ in models for k in range(self.n_folds)]
+            weights = rows.fit([m for m in models for _ in range(self.n_folds)], folds)
+            return rows_of(rows.scores(weights, folds, [i for i in range(len(models)) for _ in range(self.n_folds)]),
+                           own)
+
+        found = dict(x for part in parallel_map(run, list(places), self.workers) for x in part)
+        return [found[i] for i in range(len(jobs))]
+
     def metrics(self, name: str, params: dict | None = None,
                 features: tuple[str, ...] | None = None) -> list[dict]:
         """The rows that ``cross_validate`` returns."""
@@ -278,10 +344,8 @@ def holdout_evaluation(spark: SparkSession, folder: str, period: int = 1,
     return result
 
 
-# The complete search space of the original model search, per classifier, in this library's
-# parameter names.  Points the estimators cannot take are left out: C = 0, learning rate 0,
-# boosting step sizes above 1; the L1/L2 leaf weights of regularised boosting have no
-# counterpart here, and the logistic-regression penalty is its L1 ratio (0 = L2, 1 = L1).
+# The complete search space of each classifier, in this library's parameter names. Settings that make
+# no model are left out: C = 0 and a learning rate of 0.
 FULL_GRIDS: dict[str, list[dict]] = {
     "decision_tree": [{"max_depth": d, "max_features": f}
                       for d in (3, 5, 7, 9, 12, 15, 18, 21) for f in range(15, 61, 3)],
@@ -295,10 +359,11 @@ FULL_GRIDS: dict[str, list[dict]] = {
     "adaboost": [{"rounds": r, "learning_rate": lr}
                  for r in range(1, 301, 50) for lr in (0.3, 0.6, 0.9, 1.0, 2.0, 5.0, 10.0, 50.0)],
     "gradient_boosting": [{"n_trees": n, "max_depth": d, "learning_rate": lr, "max_features": f}
-                          for lr in (0.3, 0.6, 1.0) for n in (100, 200, 300) for f in (10, 30, 60)
+                          for lr in (0.3, 0.6, 1.0, 5.0) for n in (100, 200, 300) for f in (10, 30, 60)
                           for d in (3, 6, 9)],
-    "regularised_boosting": [{"n_trees": 100, "max_depth": d, "learning_rate": eta, "min_gain": g}
-                             for eta in (0.1, 0.4, 0.7, 1.0) for g in (0.0, 0.3, 0.6, 1.0) for d in (3, 6, 9)],
+    "regularised_boosting": [{"n_trees": 100, "max_depth": d, "learning_rate": eta, "min_gain": g, "l1": a, "l2": b}
+                             for eta in (0.1, 0.4, 0.7, 1.0) for g in (0.0, 0.3, 0.6, 1.0) for d in (3, 6, 9)
+                             for a in (0.3, 0.6, 1.0, 5.0) for b in (0.3, 0.6, 1.0, 5.0)],
 }
 
 
@@ -310,34 +375,11 @@ def grid_search_tuning(spark: SparkSession, folder: str, period: int = 1,
     ``grids`` defaults to the complete search, ``FULL_GRIDS``.
     """
     grids = grids or FULL_GRIDS
-    shared = shared or FoldScores(train_rows(spark, folder, period))
-    folds = shared.rows
+    shared = shared or FoldScores(train_rows(spark, folder, period), workers=workers)
     jobs = [(name, point) for name, grid in grids.items() for point in grid]
-
-    def rows_of(name, point, folds_out):
-        return [(model, json.dumps(point, sort_keys=True), metric, part, mean, std)
-                for model, metric, part, mean, std in _summarise(spark, name, folds_out)]
-
-    def run(job):
-        name, point = job
-        return rows_of(name, point, shared.metrics(name, point))
-
-    # A naive Bayes grid over var_smoothing alone is scored with one fit per fold.
-    nb_grid = grids.get("gaussian_nb", [])
-    batch_nb = bool(nb_grid) and all(set(p) == {"var_smoothing"} for p in nb_grid)
-    rows = []
-    if batch_nb:
-        batched = nb_grid_cross_validate(folds, [p["var_smoothing"] for p in nb_grid])
-        rows += [r for point, folds_out in zip(nb_grid, batched) for r in rows_of("gaussian_nb", point, folds_out)]
-        jobs = [(name, point) for name, point in jobs if name != "gaussian_nb"]
-    # A kNN grid over k and the weighting alone finds the neighbours once per fold.
-    knn_grid = grids.get("knn", [])
-    if knn_grid and all(set(p) <= {"k", "weights"} for p in knn_grid):
-        settings = [(p.get("k", PRESETS["knn"]["k"]), p.get("weights", PRESETS["knn"]["weights"])) for p in knn_grid]
-        batched = knn_grid_cross_validate(folds, settings)
-        rows += [r for point, folds_out in zip(knn_grid, batched) for r in rows_of("knn", point, folds_out)]
-        jobs = [(name, point) for name, point in jobs if name != "knn"]
-    rows += [r for part in parallel_map(run, jobs, workers) for r in part]
+    rows = [(name, json.dumps(point, sort_keys=True), metric, part, mean, std)
+            for (name, point), found in zip(jobs, shared.search(jobs, {}))
+            for _, metric, part, mean, std in _summarise(spark, name, found)]
     df = spark.createDataFrame(rows, "model string, params string, metric string, part string, mean double, std double")
     recall = df.where((F.col("metric") == "recall") & (F.col("part") == "test"))
     w = Window.partitionBy("model").orderBy(F.col("mean").desc_nulls_last(), F.col("params"))
@@ -504,22 +546,44 @@ def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candid
     return [sum(f1.get(i, 0.0) for f1 in folds) / n_folds for i in range(len(candidates))]
 
 
+class LogisticSteps:
+    """Forward selection for the logistic-regression preset. The fits of a step start from the weights
+    that the feature chosen before had."""
+
+    def __init__(self, folds: FoldScores, pool: tuple[str, ...]) -> None:
+        self.rows = LogisticRows(folds.table, tuple(pool), folds.n_folds)
+        self.fitted: dict[tuple[str, ...], np.ndarray] = {}
+
+    def candidate_f1(self, chosen: tuple[str, ...], candidates: list[str]) -> list[float]:
+        """Mean held-out F1 on ``chosen`` and each candidate."""
+        n, preset = self.rows.n_folds, PRESETS["logistic_regression"]
+        models = [Logistic((*chosen, c), preset["C"], preset["l1_ratio"]) for c in candidates]
+        folds, before = list(range(n)) * len(models), self.fitted.get(chosen)
+        weights = self.rows.fit([m for m in models for _ in range(n)], folds,
+                                None if before is None else np.tile(before, (len(models), 1)))
+        self.fitted = {m.features: w for m, w in zip(models, weights.reshape(len(models), n, -1))}
+        return self.rows.held_out_f1(weights, folds).reshape(-1, n).mean(1).tolist()
+
+
 def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
                               models: tuple[str, ...] = ("gaussian_nb", "knn", "logistic_regression"),
                               max_features: int | None = None, candidates: dict[str, tuple[str, ...]] | None = None,
-                              log: str | None = None, workers: int = DEFAULT_WORKERS) -> DataFrame:
+                              log: str | None = None, workers: int = DEFAULT_WORKERS,
+                              shared: FoldScores | None = None) -> DataFrame:
     """Greedy forward selection per model: each step adds the candidate with the best mean CV F1.
 
     Candidates default to all sixty features.  The search runs until the pool is used up unless
     ``max_features`` stops it earlier.  Returns one row per (model, size) with
     the chosen subset and its F1; ``best`` marks the size with the highest F1.
     """
-    folds = prep.stratified_folds(train_rows(spark, folder, period)).drop("_n_class").persist()
+    shared = shared or FoldScores(train_rows(spark, folder, period), workers=workers)
+    folds = shared.rows.persist()
 
     def select(name: str) -> list[tuple]:
         pool = (candidates or {}).get(name) or FEATURES
         chosen: list[str] = []
         rows, fitted = [], {}
+        linear = LogisticSteps(shared, pool) if name == "logistic_regression" else None
         for size in range(1, min(max_features or len(pool), len(pool)) + 1):
             options = [c for c in pool if c not in chosen]
 
@@ -528,11 +592,13 @@ def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
                 f1s = [r["f1"] for r in res if r["part"] == "test"]
                 return sum(f1s) / len(f1s)
 
-            # For naive Bayes and kNN one fit per fold scores every candidate of every step.
+            # Candidates of a step share their passes over the data.
             if name == "gaussian_nb":
                 scores = nb_candidate_f1(folds, tuple(chosen), options, fitted=fitted)
             elif name == "knn":
                 scores = knn_candidate_f1(folds, tuple(chosen), options, fitted=fitted)
+            elif linear:
+                scores = linear.candidate_f1(tuple(chosen), options)
             else:
                 scores = parallel_map(mean_f1, options, workers)
             best_score, best = max(zip(scores, options), key=lambda x: (x[0], -options.index(x[1])))
