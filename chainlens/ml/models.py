@@ -199,6 +199,15 @@ def nb_classes(moments: ClassMoments, features: tuple[str, ...], var_smoothing:
     return classes, epsilon
 
 
+def nb_log_joint(x: np.ndarray, classes: dict) -> list[np.ndarray]:
+    """Log of prior times density of both classes, for rows of scaled feature values."""
+    joint = [np.full(len(x), -np.inf), np.full(len(x), -np.inf)]
+    for cls, (prior, means, variances) in classes.items():
+        v = np.maximum(variances, 1e-300)
+        joint[cls] = prior - 0.5 * (np.log(2 * np.pi * v) + (x - means) ** 2 / v).sum(1)
+    return joint
+
+
 def nb_probability(classes, features: tuple[str, ...]):
     """Column expression of the class-1 probability from per-class normal log densities."""
     def log_joint(cls: int):
@@ -243,7 +252,7 @@ def knn_training_blocks(train: DataFrame, features: tuple[str, ...] | list[str],
 def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataFrame,
                       subsets: list[tuple[str, ...]], k: int, weights: str = "distance",
                       block_rows: int = KNN_BLOCK_ROWS,
-                      votes: list[tuple[int, str]] | None = None) -> DataFrame:
+                      votes: list[tuple[int, str]] | None = None, query_rows: int | None = None) -> DataFrame:
     """(subset, address, probability): kNN vote of every scaled query row for each feature subset.
 
     With ``votes`` (a list of (k, weighting) settings) the result is
@@ -255,7 +264,7 @@ def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataF
     training address); a window over the at most k x blocks candidates of a
     (subset, query row) keeps the overall k nearest.  No task holds more than
     two blocks, and no row passes through the driver.  Scoring several subsets
-    in one pass serves feature selection.
+    in one pass serves feature selection.  ``query_rows``: their number, if known.
     """
     settings = votes or [(k, weights)]
     if any(w not in ("distance", "uniform") for _, w in settings):
@@ -263,7 +272,7 @@ def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataF
     k = max(kk for kk, _ in settings)
     columns = list(dict.fromkeys(c for subset in subsets for c in subset))
     query = query.select("address", *columns).dropDuplicates(["address"])
-    n_query_blocks = max(1, math.ceil(query.count() / block_rows))
+    n_query_blocks = max(1, math.ceil((query.count() if query_rows is None else query_rows) / block_rows))
 
     def nearest(train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"subset": [], "address": [], "t_address": [], "distance": [], "t_label": []})

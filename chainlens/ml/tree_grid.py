@@ -211,9 +211,11 @@ def _splits(sums: np.ndarray, limits: np.ndarray, usable: np.ndarray, path: np.n
 
     gains = (gain(slope, curve) + gain(whole_slope - slope, whole_curve - curve)
              - gain(whole_slope, whole_curve)) / 2 - min_gain[each]
-    # Weight on the wrong side of a stump: class 1 on the left, class 0 on the right.
-    error = (whole_curve - curve + whole_slope - 2 * slope) / np.maximum(whole_curve, 1e-300)
-    gains = np.where(stumps[each] > 0, 0.5 - np.minimum(error, 1 - error), gains)
+    error = None
+    if stumps.any():
+        # Weight on the wrong side of a stump: class 1 on the left, class 0 on the right.
+        error = (whole_curve - curve + whole_slope - 2 * slope) / np.maximum(whole_curve, 1e-300)
+        gains = np.where(stumps[each] > 0, 0.5 - np.minimum(error, 1 - error), gains)
     drawn = np.where(usable, _mix(path[:, None] + np.arange(usable.shape[1], dtype=np.uint64)) / 2.0 ** 64, 2)
     most = np.take_along_axis(np.sort(drawn, 1), tried.astype(int)[:, None] - 1, 1)
     able = (usable & (drawn <= most))[..., None] & (curve > 1e-9) & (whole_curve - curve > 1e-9)
@@ -229,9 +231,10 @@ def _splits(sums: np.ndarray, limits: np.ndarray, usable: np.ndarray, path: np.n
     left, below = slope[at, feature, cut], curve[at, feature, cut]
     whole, all_curve = whole_slope[:, 0, 0], whole_curve[:, 0, 0]
     values = np.stack([value(left, below), value(whole - left, all_curve - below)], 1)
-    wrong = np.clip(error[at, feature, cut], 1e-12, 1 - 1e-12)
-    vote = rate * np.log((1 - wrong) / wrong)
-    values = np.where(stumps[:, None] > 0, np.stack([-vote, vote], 1), values)
+    if error is not None:
+        wrong = np.clip(error[at, feature, cut], 1e-12, 1 - 1e-12)
+        vote = rate * np.log((1 - wrong) / wrong)
+        values = np.where(stumps[:, None] > 0, np.stack([-vote, vote], 1), values)
     own = np.where((stumps > 0) | ~alive, 0.0, value(whole, all_curve))
     return feature, cut, values, own, split
 

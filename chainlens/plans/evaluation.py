@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.ml import metrics, prep, stacking
-from chainlens.ml.meta_grid import MetaLearner, score_meta_learners
+from chainlens.ml.logistic_grid import Logistic, LogisticRows
 from chainlens.ml.models import (
     KNN_FEATURES,
     MODEL_NAMES,
@@ -23,6 +23,7 @@ from chainlens.ml.models import (
     knn_probabilities,
     knn_training_blocks,
 )
+from chainlens.ml.tree_grid import TreeModel, score_models
 from chainlens.operators import propagation
 from chainlens.operators.address_features import tx_address_grain
 from chainlens.operators.feature_table import FEATURES, TARGET, scope_rows
@@ -38,7 +39,7 @@ from chainlens.plans.modeling import (
     test_rows,
     train_rows,
 )
-from chainlens.session import checkpoint_root, work_folder
+from chainlens.session import checkpoint_root, written
 
 
 def _materialised(result: DataFrame) -> DataFrame:
@@ -52,9 +53,12 @@ def _oot_logistic(spark: SparkSession, folder: str, train_period: int = 1, test_
     return model, scored(model, clean_features(spark, folder, test_period))
 
 
-def out_of_time_evaluation(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
-    """Logistic regression fitted on period 1, metrics on period 2 for the twenty thresholds."""
-    _, test = _oot_logistic(spark, folder)
+def out_of_time_evaluation(spark: SparkSession, folder: str, log: str | None = None,
+                           fitted: tuple | None = None) -> DataFrame:
+    """Logistic regression fitted on period 1, metrics on period 2 for the twenty thresholds.
+
+    ``fitted``, here and below: the model and its scores of period 2, if they exist already."""
+    _, test = fitted or _oot_logistic(spark, folder)
     result = metrics.threshold_sweep(test)
     result = _materialised(result)
     append_metrics(spark, result, "out_of_time_evaluation", log)
@@ -62,9 +66,9 @@ def out_of_time_evaluation(spark: SparkSession, folder: str, log: str | None = N
 
 
 def tuned_threshold_logreg(spark: SparkSession, folder: str, min_recall: float = 0.97,
-                           log: str | None = None) -> DataFrame:
+                           log: str | None = None, fitted: tuple | None = None) -> DataFrame:
     """Operating point chosen on period-1 probabilities, applied to period 2 (prediction = p >= t)."""
-    model, test = _oot_logistic(spark, folder)
+    model, test = fitted or _oot_logistic(spark, folder)
     train = scored(model, clean_features(spark, folder, 1))
     point = metrics.operating_point(metrics.pr_curve(train), min_recall).first()
     threshold = float(point["threshold"]) if point else 0.5
@@ -117,6 +121,23 @@ def final_stacked_models(spark: SparkSession, folder: str, stacks=FINAL_STACKS,
     return result
 
 
+def ledger_wide_scoring(spark: SparkSession, folder: str,
+                        stack: tuple[str, ...] = ("decision_tree", "random_forest", "regularised_boosting"),
+                        workers: int = stacking.DEFAULT_WORKERS) -> DataFrame:
+    """Illicit probability of every address of period 2: address, illicit, probability, prediction (1 above
+    0.5).
+
+    A stack learns from every address of period 1, with the illicit class oversampled; licit addresses
+    are not sampled. Its meta learner sees probabilities of base models that haven't seen the row.
+    """
+    train, test = (clean_features(spark, folder, period, "all") for period in (1, 2))
+    matrix = FoldScores(train, workers=workers).out_of_fold(stack)
+    refit = dict(zip(stack, stacking.parallel_map(lambda name: fit_upsampled(name, train), stack, workers)))
+    scores = stacking.fit_meta(matrix, stack).predict(stacking.base_probabilities(refit, test, stack))
+    return scores.select("address", F.col(TARGET).cast("int").alias(TARGET), "probability",
+                         (F.col("probability") > 0.5).cast("int").alias("prediction"))
+
+
 def feature_importance_top10(spark: SparkSession, folder: str, period: int = 1, top: int = 10) -> DataFrame:
     """Ten most important features of the random forest and gradient boosting presets."""
     train = train_rows(spark, folder, period)
@@ -189,13 +210,14 @@ def label_propagation_three_rounds(spark: SparkSession, folder: str, period: int
     return propagation.propagate_fixed(_propagation_graph(spark, folder, period), rounds=3)
 
 
-def two_period_baselines(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+def two_period_baselines(spark: SparkSession, folder: str, log: str | None = None,
+                         fitted: tuple | None = None) -> DataFrame:
     """Both baselines at each of their thresholds, on period 1 ('train') and on period 2 ('test').
 
     Logistic regression learns from period 1. Label propagation learns nothing: in each period it
     starts from that period's labels.
     """
-    model, test = _oot_logistic(spark, folder)
+    model, test = fitted or _oot_logistic(spark, folder)
     train = scored(model, clean_features(spark, folder, 1))
     parts = [metrics.threshold_sweep(rows).select(F.lit("logistic_regression").alias("method"),
                                                   F.lit(part).alias("part"), "*")
@@ -223,47 +245,42 @@ def stacking_search(spark: SparkSession, folder: str, period: int = 1, models: t
                     log: str | None = None, folds: FoldScores | None = None) -> DataFrame:
     """Every triple of base models under each meta learner and grid point.
 
-    Out-of-fold base probabilities are computed once per base model; each
-    (triple, meta setting) is scored by five-fold CV of the meta learner on
-    them: rank ROC-AUC and hard-label F1, precision, recall at 0.5.
+    Out-of-fold base probabilities are computed once per base model; each (triple, meta setting) is
+    scored by five-fold CV of the meta learner on them: rank ROC-AUC and hard-label F1, precision,
+    recall at 0.5, over the rows learnt from (part 'train') and those held out ('test').
     """
     grids = meta_grids or META_GRIDS
     folds = folds or FoldScores(train_rows(spark, folder, period), workers=workers)
     matrix = folds.out_of_fold(tuple(sorted(models)))
-    settings = [(triple, kind, point) for triple in itertools.combinations(sorted(models), 3)
-                for kind, grid in grids.items() for point in grid]
-    # All logistic learners are fitted together, forests one by one.
-    linear = [s for s in settings if s[2]["kind"] == "logistic"]
-    learners = [MetaLearner(triple, point["C"], point["l1_ratio"], k)
-                for triple, _, point in linear for k in range(folds.n_folds)]
+    settings = [(triple, point) for triple in itertools.combinations(sorted(models), 3)
+                for grid in grids.values() for point in grid]
+    columns = tuple(stacking.column_of(x) for x in sorted(models))
+    table = written(matrix.withColumn("copies", F.array(*((F.col("fold") != k).cast("double")
+                                                          for k in range(folds.n_folds)))), "meta_inputs")
+    linear = [i for i, (_, point) in enumerate(settings) if point["kind"] == "logistic"]
+    forests = [i for i, (_, point) in enumerate(settings) if point["kind"] != "logistic"]
     parts = []
-    if learners:
-        parts.append(score_meta_learners(matrix, learners).select(
-            F.floor(F.col("learner") / folds.n_folds).cast("int").alias("setting"), TARGET, "probability"))
-    others = [s for s in settings if s[2]["kind"] != "logistic"]
-    root = work_folder(spark, "meta_scores")
-
-    def store_scores(job):
-        i, (triple, _, point) = job
-        scores = []
-        for k in range(folds.n_folds):
-            meta = stacking.fit_meta(matrix.where(F.col("fold") != k), triple, point)
-            scores.append(meta.predict(matrix.where(F.col("fold") == k)).select(TARGET, "probability"))
-        reduce(DataFrame.unionByName, scores).write.parquet(f"{root}/setting={i}")
-
-    stacking.parallel_map(store_scores, enumerate(others, len(linear)), workers)
-    if others:
-        parts.append(spark.read.parquet(root).select("setting", F.col(TARGET).cast("int").alias(TARGET),
-                                                     "probability"))
-    scores = reduce(DataFrame.unionByName, parts).withColumn(
-        "prediction", (F.col("probability") > 0.5).cast("int"))
-    auc = {r["setting"]: r["auc"] for r in metrics.rank_auc(scores, keys=["setting"]).collect()}
-    hard = {r["setting"]: r for r in metrics.confusion_counts(scores, keys=["setting"]).collect()}
-    rows = [(_stack_name(triple), kind, json.dumps(point, sort_keys=True), auc[i], hard[i]["f1"],
-             hard[i]["precision"], hard[i]["recall"])
-            for i, (triple, kind, point) in enumerate(linear + others)]
+    if linear:
+        rows = LogisticRows(table, columns, folds.n_folds, scaled=False)
+        learners = [Logistic(tuple(map(stacking.column_of, triple)), point["C"], point["l1_ratio"])
+                    for triple, point in (settings[i] for i in linear) for _ in range(folds.n_folds)]
+        held = list(range(folds.n_folds)) * len(linear)
+        parts.append(rows.scores(rows.fit(learners, held), held,
+                                 [i for i in linear for _ in range(folds.n_folds)]))
+    if forests:
+        learners = [TreeModel("forest", point["n_trees"], point["max_depth"], point["max_features"], sampled=True,
+                              columns=tuple(columns.index(stacking.column_of(x)) for x in triple))
+                    for triple, point in (settings[i] for i in forests)]
+        place = F.array(*map(F.lit, forests))[F.col("setting")]
+        parts.append(score_models(table, learners, columns, folds.n_folds).withColumn("setting", place))
+    scores = written(reduce(DataFrame.unionByName, parts), "meta_scores")
+    found = metrics.metrics_of_counts(scores, ["setting", "part"]).collect()
+    rows = [(_stack_name(settings[r["setting"]][0]), settings[r["setting"]][1]["kind"],
+             json.dumps(settings[r["setting"]][1], sort_keys=True), r["part"], r["roc_auc"], r["f1"], r["precision"],
+             r["recall"]) for r in found]
     result = spark.createDataFrame(
-        rows, "stack string, meta string, params string, roc_auc double, f1 double, precision double, recall double")
+        rows, "stack string, meta string, params string, part string, roc_auc double, f1 double, precision double, "
+              "recall double")
     append_metrics(spark, result, "stacking_search", log)
     return result
 
@@ -306,17 +323,22 @@ def evaluation_job(spark: SparkSession, folder: str, log: str | None = None, wor
     periods, the five stacks with meta weights and the tree importances.  Every part is appended to the
     metrics log; the returned table lists (part, rows logged)."""
     log = log or metrics_log(spark)
-    parts = {
-        "out_of_time_evaluation": out_of_time_evaluation(spark, folder, log),
-        "tuned_threshold_logreg": tuned_threshold_logreg(spark, folder, log=log),
-    }
-    parts["two_period_baselines"] = two_period_baselines(spark, folder, log)
-    stacks, weights = final_stacked_models(spark, folder, workers=workers, log=log, with_weights=True)
-    parts["final_stacked_models"] = stacks
-    append_metrics(spark, weights, "meta_learner_weights", log)
-    parts["meta_learner_weights"] = weights
-    importance = feature_importance_top10(spark, folder)
-    append_metrics(spark, importance, "feature_importance_top10", log)
-    parts["feature_importance_top10"] = importance
+    model, test = _oot_logistic(spark, folder)
+    fitted = model, written(test, "out_of_time_scores")
+
+    def stacks() -> dict[str, DataFrame]:
+        metric_rows, weights = final_stacked_models(spark, folder, workers=workers, log=log, with_weights=True)
+        append_metrics(spark, weights, "meta_learner_weights", log)
+        return {"final_stacked_models": metric_rows, "meta_learner_weights": weights}
+
+    def importances() -> dict[str, DataFrame]:
+        rows = feature_importance_top10(spark, folder)
+        append_metrics(spark, rows, "feature_importance_top10", log)
+        return {"feature_importance_top10": rows}
+
+    jobs = (lambda: {"out_of_time_evaluation": out_of_time_evaluation(spark, folder, log, fitted)},
+            lambda: {"tuned_threshold_logreg": tuned_threshold_logreg(spark, folder, log=log, fitted=fitted)},
+            lambda: {"two_period_baselines": two_period_baselines(spark, folder, log, fitted)}, stacks, importances)
+    parts = {name: rows for part in stacking.parallel_map(lambda job: job(), jobs) for name, rows in part.items()}
     summary = [(name, df.count()) for name, df in parts.items()]
     return spark.createDataFrame(summary, "part string, rows bigint").withColumn("log", F.lit(log))

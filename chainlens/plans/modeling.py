@@ -33,7 +33,7 @@ from chainlens.ml.models import (
     knn_probabilities,
     knn_training_blocks,
     nb_classes,
-    nb_probability,
+    nb_log_joint,
     tree_model,
 )
 from chainlens.ml.tree_grid import score_models
@@ -401,28 +401,37 @@ def nb_grid_cross_validate(rows_with_folds: DataFrame, smoothings: list[float],
     Returns, per grid point, the per-fold rows ``cross_validate`` returns.
     """
     feats = tuple(features or PRESETS["gaussian_nb"]["features"])
-    checkpoint_root(rows_with_folds.sparkSession)
-    out: list[list[dict]] = [[] for _ in smoothings]
-    for k in range(n_folds):
+
+    def score(k: int) -> DataFrame:
         fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
-        held = rows_with_folds.where(F.col("fold") == k).drop("fold")
         expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
         stats = prep.scaler_stats(expanded, feats)
         moments = class_moments(prep.apply_scaling(expanded.select(TARGET, *feats), stats), feats)
-        points = [F.struct(F.lit(i).alias("point"), nb_probability(nb_classes(moments, feats, v)[0], feats)
-                           .alias("probability")) for i, v in enumerate(smoothings)]
-        for part, part_rows in (("train", fit_rows), ("test", held)):
-            scaled = prep.apply_scaling(part_rows.select("address", TARGET, *feats), stats)
-            long = (scaled.select(TARGET, F.explode(F.array(*points)).alias("p")).select(TARGET, "p.*")
-                    .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))).checkpoint()
-            hard = {r["point"]: r for r in metrics.confusion_counts(long, keys=["point"]).collect()}
-            auc = {r["point"]: r["auc"] for r in metrics.rank_auc(long, keys=["point"]).collect()}
-            for i in range(len(smoothings)):
-                row = hard.get(i)
-                out[i].append({"fold": k, "part": part, "roc_auc": auc.get(i),
-                               "f1": row["f1"] if row else 0.0, "precision": row["precision"] if row else 0.0,
-                               "recall": row["recall"] if row else 0.0})
-    return out
+        points = [nb_classes(moments, feats, v)[0] for v in smoothings]
+        part = F.when(F.col("fold") == k, "test").otherwise("train").alias("part")
+        return (prep.apply_scaling(rows_with_folds.select(F.col(TARGET).cast("int"), part, *feats), stats)
+                .mapInPandas(lambda frames: _nb_scores(frames, points, k, feats),
+                             "setting int, fold int, part string, s double, pos long, neg long"))
+
+    scores = reduce(DataFrame.unionByName, parallel_map(score, range(n_folds), n_folds))
+    out: list[list[dict]] = [[] for _ in smoothings]
+    for r in metrics.metrics_of_counts(scores, ["setting", "fold", "part"]).collect():
+        row = r.asDict()
+        out[row.pop("setting")].append(row)
+    return [sorted(x, key=lambda r: (r["fold"], r["part"] == "test")) for x in out]
+
+
+def _nb_scores(frames: Iterator[pd.DataFrame], points: list[dict], fold: int,
+               features: tuple[str, ...]) -> Iterator[pd.DataFrame]:
+    """Probability of class 1 under each smoothing."""
+    for frame in frames:
+        x, label = frame[list(features)].to_numpy(float), frame[TARGET].to_numpy(np.int64)
+        for i, classes in enumerate(points):
+            joint = nb_log_joint(x, classes)
+            with np.errstate(over="ignore"):
+                chance = 1 / (1 + np.exp(joint[0] - joint[1]))
+            yield pd.DataFrame({"setting": i, "fold": fold, "part": frame["part"], "s": chance,
+                                "pos": label, "neg": 1 - label})
 
 
 def knn_grid_cross_validate(rows_with_folds: DataFrame, settings: list[tuple[int, str]],
@@ -436,27 +445,25 @@ def knn_grid_cross_validate(rows_with_folds: DataFrame, settings: list[tuple[int
     """
     feats = tuple(features or PRESETS["knn"]["features"])
     checkpoint_root(rows_with_folds.sparkSession)
-    out: list[list[dict]] = [[] for _ in settings]
-    for k in range(n_folds):
+
+    def score(k: int) -> DataFrame:
         fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
-        held = rows_with_folds.where(F.col("fold") == k).drop("fold")
         expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
         stats = prep.scaler_stats(expanded, feats)
         blocks, _, n_blocks = knn_training_blocks(expanded, feats, stats)
-        for part, part_rows in (("train", fit_rows), ("test", held)):
-            scaled = prep.apply_scaling(part_rows.select("address", TARGET, *feats), stats)
-            probs = knn_probabilities(blocks, n_blocks, scaled, [feats], 0, votes=settings)
-            long = (probs.join(part_rows.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
-                    .select(F.col("setting").alias("point"), TARGET, "probability",
-                            (F.col("probability") > 0.5).cast("int").alias("prediction"))).checkpoint()
-            hard = {r["point"]: r for r in metrics.confusion_counts(long, keys=["point"]).collect()}
-            auc = {r["point"]: r["auc"] for r in metrics.rank_auc(long, keys=["point"]).collect()}
-            for i in range(len(settings)):
-                row = hard.get(i)
-                out[i].append({"fold": k, "part": part, "roc_auc": auc.get(i),
-                               "f1": row["f1"] if row else 0.0, "precision": row["precision"] if row else 0.0,
-                               "recall": row["recall"] if row else 0.0})
-    return out
+        scaled = prep.apply_scaling(rows_with_folds.select("address", *feats), stats)
+        part = F.when(F.col("fold") == k, "test").otherwise("train").alias("part")
+        return (knn_probabilities(blocks, n_blocks, scaled, [feats], 0, votes=settings)
+                .join(rows_with_folds.select("address", F.col(TARGET).cast("long").alias("pos"), part), "address")
+                .select("setting", F.lit(k).alias("fold"), "part", F.col("probability").alias("s"), "pos",
+                        (1 - F.col("pos")).alias("neg")))
+
+    scores = written(reduce(DataFrame.unionByName, parallel_map(score, range(n_folds), n_folds)), "knn_scores")
+    out: list[list[dict]] = [[] for _ in settings]
+    for r in metrics.metrics_of_counts(scores, ["setting", "fold", "part"]).collect():
+        row = r.asDict()
+        out[row.pop("setting")].append(row)
+    return [sorted(x, key=lambda r: (r["fold"], r["part"] == "test")) for x in out]
 
 
 def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candidates: list[str],
@@ -475,23 +482,21 @@ def nb_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candida
     pool = sorted({*chosen, *candidates})
     fitted = {} if fitted is None else fitted
 
-    def score(k: int) -> dict:
-        fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
-        held = rows_with_folds.where(F.col("fold") == k).drop("fold")
+    def score(k: int) -> DataFrame:
         if k not in fitted:
+            fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
             expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
             stats = prep.scaler_stats(expanded, pool)
-            fitted[k] = stats, class_moments(prep.apply_scaling(expanded.select(TARGET, *pool), stats), pool)
-        stats, moments = fitted[k]
-        scaled = prep.apply_scaling(held.select("address", TARGET, *pool), stats)
+            held = written(prep.apply_scaling(rows_with_folds.where(F.col("fold") == k)
+                                              .select(F.col(TARGET).cast("int"), *pool), stats), "held-out")
+            fitted[k] = class_moments(prep.apply_scaling(expanded.select(TARGET, *pool), stats), pool), held
+        moments, held = fitted[k]
         subsets = [nb_classes(moments, (*chosen, cand), smoothing)[0] for cand in candidates]
-        long = scaled.select(F.col(TARGET).cast("int"), *pool).mapInPandas(
-            lambda frames: _nb_predictions(frames, subsets, chosen, candidates),
-            f"candidate int, {TARGET} int, prediction int")
-        return {r["candidate"]: r["f1"] for r in metrics.confusion_counts(long, keys=["candidate"]).collect()}
+        return held.mapInPandas(lambda frames: _nb_predictions(frames, subsets, chosen, candidates),
+                                f"candidate int, {TARGET} int, prediction int").withColumn("fold", F.lit(k))
 
-    folds = parallel_map(score, range(n_folds), n_folds)
-    return [sum(f1.get(i, 0.0) for f1 in folds) / n_folds for i in range(len(candidates))]
+    folds = reduce(DataFrame.unionByName, parallel_map(score, range(n_folds), n_folds))
+    return _mean_f1(folds, len(candidates), n_folds)
 
 
 def _nb_predictions(frames: Iterator[pd.DataFrame], subsets: list[dict], chosen: tuple[str, ...],
@@ -502,10 +507,7 @@ def _nb_predictions(frames: Iterator[pd.DataFrame], subsets: list[dict], chosen:
         fixed, parts = frame[list(chosen)].to_numpy(float), []
         for i, (cand, classes) in enumerate(zip(candidates, subsets)):
             x = np.c_[fixed, frame[cand].to_numpy(float)]
-            joint = {0: np.full(len(x), -np.inf), 1: np.full(len(x), -np.inf)}
-            for cls, (prior, means, variances) in classes.items():
-                v = np.maximum(variances, 1e-300)
-                joint[cls] = prior - 0.5 * (np.log(2 * np.pi * v) + (x - means) ** 2 / v).sum(1)
+            joint = nb_log_joint(x, classes)
             parts.append(pd.DataFrame({"candidate": i, TARGET: frame[TARGET],
                                        "prediction": (joint[1] > joint[0]).astype(int)}))
         yield pd.concat(parts)
@@ -526,24 +528,32 @@ def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candid
     fitted = {} if fitted is None else fitted
     subsets = [(*chosen, cand) for cand in candidates]
 
-    def score(k: int) -> dict:
-        fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
-        held = rows_with_folds.where(F.col("fold") == k).drop("fold")
+    def score(k: int) -> DataFrame:
         if k not in fitted:
+            fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
             expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
             stats = prep.scaler_stats(expanded, pool)
             blocks, _, n_blocks = knn_training_blocks(expanded, pool, stats)
-            fitted[k] = stats, blocks, n_blocks
-        stats, blocks, n_blocks = fitted[k]
-        scaled = prep.apply_scaling(held.select("address", TARGET, *pool), stats)
-        probs = knn_probabilities(blocks, n_blocks, scaled, subsets, preset["k"], preset.get("weights", "distance"))
-        cut = (probs.join(held.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
-               .select(F.col("subset").alias("candidate"), TARGET,
-                       (F.col("probability") > 0.5).cast("int").alias("prediction")))
-        return {r["candidate"]: r["f1"] for r in metrics.confusion_counts(cut, keys=["candidate"]).collect()}
+            held = written(prep.apply_scaling(rows_with_folds.where(F.col("fold") == k)
+                                              .select("address", TARGET, *pool), stats), "held-out")
+            fitted[k] = blocks, n_blocks, held, held.count()
+        blocks, n_blocks, held, count = fitted[k]
+        probs = knn_probabilities(blocks, n_blocks, held, subsets, preset["k"], preset.get("weights", "distance"),
+                                  query_rows=count)
+        return (probs.join(held.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
+                .select(F.lit(k).alias("fold"), F.col("subset").alias("candidate"), TARGET,
+                        (F.col("probability") > 0.5).cast("int").alias("prediction")))
 
-    folds = parallel_map(score, range(n_folds), n_folds)
-    return [sum(f1.get(i, 0.0) for f1 in folds) / n_folds for i in range(len(candidates))]
+    folds = reduce(DataFrame.unionByName, parallel_map(score, range(n_folds), n_folds))
+    return _mean_f1(folds, len(candidates), n_folds)
+
+
+def _mean_f1(predictions: DataFrame, candidates: int, n_folds: int) -> list[float]:
+    """Mean F1 of each candidate over the folds."""
+    total = [0.0] * candidates
+    for r in metrics.confusion_counts(predictions, keys=["fold", "candidate"]).collect():
+        total[r["candidate"]] += r["f1"]
+    return [x / n_folds for x in total]
 
 
 class LogisticSteps:
@@ -615,6 +625,36 @@ def forward_feature_selection(spark: SparkSession, folder: str, period: int = 1,
     return result
 
 
+def tuning_on_selected_features(spark: SparkSession, folder: str, period: int = 1,
+                                models: tuple[str, ...] = ("gaussian_nb", "logistic_regression", "knn"),
+                                grids: dict[str, list[dict]] | None = None, max_features: int | None = None,
+                                log: str | None = None, workers: int = DEFAULT_WORKERS,
+                                shared: FoldScores | None = None) -> DataFrame:
+    """Full grid of each model on the features that forward selection chose for it: one row per
+    (model, setting, part) with the features and the means of four metrics over the folds.
+
+    ``best`` marks the setting with the highest recall on held-out rows. The scores of every subset
+    size and of every setting go to the metrics log.
+    """
+    shared, grids = shared or FoldScores(train_rows(spark, folder, period), workers=workers), grids or FULL_GRIDS
+    chosen = {r["model"]: tuple(r["features"].split(",")) for r in forward_feature_selection(
+        spark, folder, period, models, max_features, log=log, workers=workers, shared=shared).where("best").collect()}
+    jobs, rows = [(name, point) for name in models for point in grids[name]], []
+    for (name, point), found in zip(jobs, shared.search(jobs, chosen)):
+        means = {(part, metric): mean for _, metric, part, mean, _ in _summarise(spark, name, found)}
+        rows += [(name, json.dumps(point, sort_keys=True), part, list(chosen[name]),
+                  *(means[part, m] for m in ("roc_auc", "f1", "precision", "recall"))) for part in ("train", "test")]
+    table = spark.createDataFrame(rows, "model string, setting string, part string, features array<string>, "
+                                        "roc_auc double, f1 double, precision double, recall double")
+    order = Window.partitionBy("model").orderBy(F.desc_nulls_last("recall"), "setting")
+    best = (table.where("part = 'test'").withColumn("place", F.row_number().over(order)).where("place = 1")
+            .select("model", "setting", F.lit(True).alias("best")))
+    result = (table.join(F.broadcast(best), ["model", "setting"], "left")
+              .select(*table.columns, F.coalesce("best", F.lit(False)).alias("best")))
+    append_metrics(spark, result, "tuning_on_selected_features", log)
+    return result
+
+
 def model_search_job(spark: SparkSession, folder: str, period: int = 1, log: str | None = None,
                      workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Whole model-search run of a period: cleaned features, split, oversampling, CV shortlist,
@@ -639,7 +679,8 @@ def model_search_job(spark: SparkSession, folder: str, period: int = 1, log: str
 
     def select() -> dict[str, DataFrame]:
         return {
-            "forward_feature_selection": forward_feature_selection(spark, folder, period, log=log, workers=workers),
+            "forward_feature_selection": forward_feature_selection(spark, folder, period, log=log, workers=workers,
+                                                                   shared=folds),
             "holdout_evaluation": holdout_evaluation(spark, folder, period, log=log)}
 
     for part in parallel_map(lambda branch: branch(), (tune, select)):
