@@ -26,9 +26,9 @@ from chainlens.operators.feature_table import TARGET
 from chainlens.session import checkpoint_root
 
 BINS = 32
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 10_000
 _NODES = 512        # whose histograms are summed at a time
-_MODELS = 96        # grown at a time
+_MODELS = 240       # grown at a time
 _ENTRIES = 50_000   # rows of models that are added to histograms at a time
 _CHECKPOINT = 50    # changes of the rows' state between two checkpoints
 
@@ -100,17 +100,18 @@ class Rows:
         self.node = np.tile(np.arange(len(models)), (len(label), 1))
         self.value = np.zeros(self.node.shape)
 
-    def histogram(self, low: int, high: int) -> np.ndarray:
-        """Slope and curvature by node, feature and bin."""
+    def histogram(self, low: int, high: int, starts: np.ndarray) -> np.ndarray:
+        """Slope and curvature by node and bin. The bins of all features lie in a row, those of each from
+        its place in ``starts``."""
         rows, models = np.nonzero((self.node >= low) & (self.node < high) & (self.curve > 0))
-        width = self.bins.shape[1]
-        out = np.zeros((2, (high - low) * width * BINS))
+        width, size = self.bins.shape[1], starts[-1]
+        out = np.zeros((2, (high - low) * size))
         for at in range(0, len(rows), _ENTRIES):
             row, model = rows[at:at + _ENTRIES], models[at:at + _ENTRIES]
-            place = ((self.node[row, model] - low)[:, None] * width + np.arange(width)) * BINS + self.bins[row]
+            place = (self.node[row, model] - low)[:, None] * size + starts[:-1] + self.bins[row]
             for total, of in zip(out, (self.slope, self.curve)):
                 total += np.bincount(place.ravel(), np.repeat(of[row, model], width), len(total))
-        return out.reshape(2, high - low, width, BINS)
+        return out.reshape(2, high - low, size)
 
     def advance(self, level: Level) -> None:
         """Send rows on to the children of their nodes."""
@@ -166,11 +167,12 @@ class SparkRows:
 
 
 def grow(rows: Rows | SparkRows, models: list[TreeModel], folds: np.ndarray, trees: np.ndarray,
-         width: int, alive: np.ndarray, seed: int = 190,
+         starts: np.ndarray, alive: np.ndarray, seed: int = 190,
          after: Callable[[int, bool], None] | None = None) -> list[Level]:
     """One tree for each model, level by level. ``trees``: its number; a dead model gets a leaf of 0.
     ``after`` is called with the depth reached, and whether it is the last."""
     rows.update(lambda r: r.begin(models, folds, trees))
+    width = len(starts) - 1
     limits = np.array([m.limits(width) for m in models], float)
     usable = np.array([[m.columns is None or f in m.columns for f in range(width)] for m in models])
     owner, path, levels = np.arange(len(models)), _mix(trees.astype(np.uint64) + np.uint64(seed)), []
@@ -179,7 +181,7 @@ def grow(rows: Rows | SparkRows, models: list[TreeModel], folds: np.ndarray, tre
         for low in range(0, len(owner), _NODES):
             high = min(low + _NODES, len(owner))
             own = owner[low:high]
-            parts.append(_splits(rows.total(lambda r, a=low, b=high: r.histogram(a, b)), limits[own],
+            parts.append(_splits(rows.total(lambda r, a=low, b=high: r.histogram(a, b, starts)), starts, limits[own],
                                  usable[own], path[low:high], alive[own]))
         feature, cut, values, own, split = (np.concatenate(x) for x in zip(*parts))
         inner = split & (limits[owner, 1] > len(levels) + 1)
@@ -194,20 +196,24 @@ def grow(rows: Rows | SparkRows, models: list[TreeModel], folds: np.ndarray, tre
     return levels
 
 
-def _splits(sums: np.ndarray, limits: np.ndarray, usable: np.ndarray, path: np.ndarray,
+def _splits(sums: np.ndarray, starts: np.ndarray, limits: np.ndarray, usable: np.ndarray, path: np.ndarray,
             alive: np.ndarray) -> tuple[np.ndarray, ...]:
     """Best split of each node: feature, bin, values of both children, own value, whether to split."""
     stumps, _, tried, rate, l1, l2, min_gain = limits.T
-    slope, curve = sums.cumsum(-1)
-    whole_slope, whole_curve = slope[:, :1, -1:], curve[:, :1, -1:]
-    slope, curve = slope[..., :-1], curve[..., :-1]
-    each = (slice(None), None, None)
+    of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))  # feature of each bin
+    upto = np.concatenate([np.zeros((2, len(limits), 1)), sums.cumsum(-1)], 2)
+    whole_slope, whole_curve = upto[:, :, starts[1]:starts[1] + 1]
+    inner = np.flatnonzero(np.append(of[1:] == of[:-1], False))  # the last bin of a feature is no cut
+    if not len(inner):
+        inner = np.zeros(1, int)
+    slope, curve = upto[:, :, inner + 1] - upto[:, :, starts[of[inner]]]
+    each = (slice(None), None)
 
     def pull(x: np.ndarray) -> np.ndarray:
         return np.sign(x) * np.maximum(np.abs(x) - l1[each], 0)
 
     def gain(x: np.ndarray, bent: np.ndarray) -> np.ndarray:
-        return pull(x) ** 2 / np.maximum(bent + l2[each], 1e-300)
+        return pull(x) ** 2 / np.maximum(bent + l2[each], 1e-12)
 
     gains = (gain(slope, curve) + gain(whole_slope - slope, whole_curve - curve)
              - gain(whole_slope, whole_curve)) / 2 - min_gain[each]
@@ -218,21 +224,21 @@ def _splits(sums: np.ndarray, limits: np.ndarray, usable: np.ndarray, path: np.n
         gains = np.where(stumps[each] > 0, 0.5 - np.minimum(error, 1 - error), gains)
     drawn = np.where(usable, _mix(path[:, None] + np.arange(usable.shape[1], dtype=np.uint64)) / 2.0 ** 64, 2)
     most = np.take_along_axis(np.sort(drawn, 1), tried.astype(int)[:, None] - 1, 1)
-    able = (usable & (drawn <= most))[..., None] & (curve > 1e-9) & (whole_curve - curve > 1e-9)
-    gains = np.where(able, gains, -np.inf).reshape(len(limits), -1)
+    able = (usable & (drawn <= most))[:, of[inner]] & (curve > 1e-9) & (whole_curve - curve > 1e-9)
+    gains = np.where(able, np.round(gains, 9), -np.inf)  # rounded, so that equal splits stay equal
     best = gains.argmax(1)
-    feature, cut = np.divmod(best, slope.shape[-1])
+    feature, cut = of[inner[best]], inner[best] - starts[of[inner[best]]]
     at = np.arange(len(best))
     split = (gains[at, best] > 1e-12) & alive
 
     def value(x: np.ndarray, bent: np.ndarray) -> np.ndarray:
         return -rate * (np.sign(x) * np.maximum(np.abs(x) - l1, 0)) / np.maximum(bent + l2, 1e-300)
 
-    left, below = slope[at, feature, cut], curve[at, feature, cut]
-    whole, all_curve = whole_slope[:, 0, 0], whole_curve[:, 0, 0]
+    left, below = slope[at, best], curve[at, best]
+    whole, all_curve = whole_slope[:, 0], whole_curve[:, 0]
     values = np.stack([value(left, below), value(whole - left, all_curve - below)], 1)
     if error is not None:
-        wrong = np.clip(error[at, feature, cut], 1e-12, 1 - 1e-12)
+        wrong = np.clip(error[at, best], 1e-12, 1 - 1e-12)
         vote = rate * np.log((1 - wrong) / wrong)
         values = np.where(stumps[:, None] > 0, np.stack([-vote, vote], 1), values)
     own = np.where((stumps > 0) | ~alive, 0.0, value(whole, all_curve))
@@ -252,7 +258,7 @@ def _draws(key: np.ndarray, trees: np.ndarray) -> np.ndarray:
     return np.searchsorted(upto, chance).astype(float)
 
 
-def grow_all(rows: Rows | SparkRows, models: dict[int, TreeModel], n_folds: int, width: int,
+def grow_all(rows: Rows | SparkRows, models: dict[int, TreeModel], n_folds: int, starts: np.ndarray,
              seed: int = 190) -> None:
     """Grow models that one run serves per (run, fold); ``read`` of the rows gets the probability of
     class 1 under each (model, fold)."""
@@ -274,12 +280,12 @@ def grow_all(rows: Rows | SparkRows, models: dict[int, TreeModel], n_folds: int,
                 rows.update(lambda r: _add(r, wanted))
 
         grow(rows, [x[0] for x in part], np.array([x[2] for x in part]), np.array([x[3] for x in part]),
-             width, np.ones(len(part), bool), seed, take)
+             starts, np.ones(len(part), bool), seed, take)
     boosted = [x for x in columns if x[0].kind != "forest"]
     for at in range(0, len(boosted), _MODELS):
         part = boosted[at:at + _MODELS]
         rows.update(lambda r: setattr(r, "margin", None))
-        boost(rows, [x[0] for x in part], np.array([x[2] for x in part]), width,
+        boost(rows, [x[0] for x in part], np.array([x[2] for x in part]), starts,
               {(i, fold): (c, models[i].trees) for c, (_, own, fold) in enumerate(part) for i in own}, seed)
 
 
@@ -288,7 +294,7 @@ def _add(rows: Rows, wanted: list[tuple[int, int, int, int]]) -> None:
         rows.read[model, fold] = rows.read.get((model, fold), 0) + rows.value[:, column] / trees
 
 
-def boost(rows: Rows | SparkRows, models: list[TreeModel], folds: np.ndarray, width: int,
+def boost(rows: Rows | SparkRows, models: list[TreeModel], folds: np.ndarray, starts: np.ndarray,
           wanted: dict[tuple[int, int], tuple[int, int]], seed: int = 190) -> list[list[Level]]:
     """Add trees to all models in lock step. ``wanted``: column and number of trees to read off."""
     votes, alive, grown = np.zeros(len(models)), np.ones(len(models), bool), []
@@ -298,7 +304,7 @@ def boost(rows: Rows | SparkRows, models: list[TreeModel], folds: np.ndarray, wi
         last[column] = max(last[column], trees)
     for tree in range(1, int(last.max(initial=0)) + 1):
         if (alive & (last >= tree)).any():
-            levels = grow(rows, models, folds, np.full(len(models), tree), width, alive & (last >= tree), seed)
+            levels = grow(rows, models, folds, np.full(len(models), tree), starts, alive & (last >= tree), seed)
             rows.update(lambda r: r.boost())
             grown.append(levels)
             vote = np.abs(levels[0].values[:, 1]) * levels[0].split
@@ -320,6 +326,10 @@ def binned(table: DataFrame, features: tuple[str, ...]) -> list[np.ndarray]:
     return [np.unique(x) for x in cuts]
 
 
+def _starts(cuts: list[np.ndarray]) -> np.ndarray:
+    return np.cumsum([0, *(len(x) + 1 for x in cuts)])
+
+
 def _blocks(cuts: list[np.ndarray], n_folds: int) -> Callable:
     """Blocks of rows: address, a number for it, label, a weight for each fold, features."""
     def block(part: list[tuple]) -> Rows:
@@ -358,15 +368,16 @@ def score_models(table: DataFrame, models: list[TreeModel], features: tuple[str,
     ``table`` has address, the target, the features and copies, an array with the weight of the row
     for each fold, 0 where it is held out.
     """
-    spark, width = table.sparkSession, len(features)
+    spark = table.sparkSession
     checkpoint_root(spark)
     cuts, data = binned(table, features), _numbers(table, features, n_folds)
+    starts = _starts(cuts)
     of, kind = ((_by_row, "setting int, fold int, address string, probability double") if by_row else
                 (_counted, "setting int, fold int, part string, s double, pos long, neg long"))
     sc, numbered = spark.sparkContext, dict(enumerate(models))
     if data.count() > BLOCK_ROWS:
         rows = SparkRows(data.rdd.mapPartitions(_blocks(cuts, n_folds)))
-        grow_all(rows, numbered, n_folds, width, seed)
+        grow_all(rows, numbered, n_folds, starts, seed)
         return spark.createDataFrame(rows.blocks.flatMap(of), kind)
     shared = sc.broadcast(next(_blocks(cuts, n_folds)(iter(data.collect())), None))
     if shared.value is None:
@@ -379,7 +390,7 @@ def score_models(table: DataFrame, models: list[TreeModel], features: tuple[str,
 
     def run(task: int) -> list[tuple]:
         rows = replace(shared.value, read={})
-        grow_all(rows, {i: m for own in runs[task::tasks] for i, m in own.items()}, n_folds, width, seed)
+        grow_all(rows, {i: m for own in runs[task::tasks] for i, m in own.items()}, n_folds, starts, seed)
         return of(rows)
 
     return spark.createDataFrame(sc.parallelize(range(tasks), tasks).flatMap(run), kind)
@@ -390,11 +401,11 @@ def fit_boosted(table: DataFrame, model: TreeModel, features: tuple[str, ...],
     """Cuts and trees of one boosted model over the rows of ``table``, for ``boosted_probability``."""
     checkpoint_root(table.sparkSession)
     table = table.withColumn("copies", F.array(F.lit(1.0)))
-    cuts, width, sc = binned(table, features), len(features), table.sparkSession.sparkContext
+    cuts = binned(table, features)
     blocks = _numbers(table, features, 1).rdd.mapPartitions(_blocks(cuts, 1))
 
     def trees(rows: Rows | SparkRows) -> list[list[Level]]:
-        return boost(rows, [model], np.zeros(1, int), width, {(0, 0): (0, model.trees)}, seed)
+        return boost(rows, [model], np.zeros(1, int), _starts(cuts), {(0, 0): (0, model.trees)}, seed)
 
     if table.count() > BLOCK_ROWS:
         return cuts, trees(SparkRows(blocks))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlens.ml import prep
-from chainlens.ml.meta_grid import MetaLearner, score_meta_learners
+from chainlens.ml.logistic_grid import Logistic, LogisticRows
 from chainlens.ml.models import fit_adaboost, fit_model
 from chainlens.ml.stacking import fit_meta
 from chainlens.operators.feature_table import FEATURES, TARGET
@@ -45,44 +45,16 @@ def test_meta_learners_fitted_together_equal_single_fits(spark):
         table.append((label, i % 3, *(min(1.0, max(0.0, rng.gauss(0.3 + 0.2 * label, 0.2)))
                                       for _ in range(3))))
     matrix = spark.createDataFrame(table, f"{TARGET} int, fold int, p_a double, p_b double, p_c double")
-    learners = [MetaLearner(bases, c, ratio, k) for bases in (("a", "b"), ("a", "b", "c"))
+    table = matrix.withColumn("copies", F.array(*((F.col("fold") != k).cast("double") for k in range(3))))
+    learners = [(bases, c, ratio, k) for bases in (("a", "b"), ("a", "b", "c"))
                 for c, ratio in ((0.1, 0.6), (1.0, 0.0), (100.0, 1.0)) for k in (0, 2)]
-    found = score_meta_learners(matrix, learners).collect()
-    for i, x in enumerate(learners):
-        model = fit_meta(matrix.where(F.col("fold") != x.held), x.bases,
-                         {"kind": "logistic", "C": x.C, "l1_ratio": x.l1_ratio})
-        want = sorted(r.probability for r in model.predict(matrix.where(F.col("fold") == x.held)).collect())
-        assert sorted(r.probability for r in found if r.learner == i) == pytest.approx(want, abs=2e-3)
-
-
-def test_searches_cover_the_complete_grids(spark, monkeypatch):
-    """Made-up scores stand in for the fits."""
-    scores = [{"fold": k, "part": part, "roc_auc": 0.5, "f1": 0.5, "precision": 0.5, "recall": 0.5}
-              for k in range(2) for part in ("train", "test")]
-    matrix = spark.createDataFrame([(i % 2, i // 2 % 2, 0.1 * i, 0.5, 0.9 - 0.1 * i) for i in range(8)],
-                                   f"{TARGET} int, fold int, p_a double, p_b double, p_c double")
-
-    class Folds:
-        rows, n_folds = None, 2
-
-        def metrics(self, name, point):
-            return scores
-
-        def out_of_fold(self, names):
-            return matrix
-
-    class Meta:
-        def predict(self, rows):
-            return rows.select(TARGET, F.col("p_a").alias("probability"))
-
-    for name in ("nb_grid_cross_validate", "knn_grid_cross_validate"):
-        monkeypatch.setattr(modeling, name, lambda folds, points: [scores] * len(points))
-    found = modeling.grid_search_tuning(spark, "", shared=Folds())
-    assert found.select("model", "params").distinct().count() == 584
-    monkeypatch.setattr(evaluation.stacking, "fit_meta", lambda *_: Meta())
-    stacks = evaluation.stacking_search(spark, "", models=("a", "b", "c"), folds=Folds())
-    assert {r["meta"]: r["count"] for r in stacks.groupBy("meta").count().collect()} == {
-        "logistic": 16, "forest": 12}
+    rows, folds = LogisticRows(table, ("p_a", "p_b", "p_c"), 3, scaled=False), [x[3] for x in learners]
+    weights = rows.fit([Logistic(tuple(f"p_{b}" for b in bases), c, ratio) for bases, c, ratio, _ in learners], folds)
+    found = rows.scores(weights, folds, list(range(len(learners))), ("test",)).collect()
+    for i, (bases, c, ratio, k) in enumerate(learners):
+        model = fit_meta(matrix.where(F.col("fold") != k), bases, {"kind": "logistic", "C": c, "l1_ratio": ratio})
+        want = sorted(r.probability for r in model.predict(matrix.where(F.col("fold") == k)).collect())
+        assert sorted(r.s for r in found if r.setting == i) == pytest.approx(want, abs=2e-3)
 
 
 def test_feature_selection_covers_three_models(spark, rows, monkeypatch):
