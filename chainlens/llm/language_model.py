@@ -1,10 +1,11 @@
 """Language-model scoring with a three-word model that is spread over shards.
 
-Every shard holds some of the n-grams of the training texts as an Elias-Fano trie: contexts,
-pointers, successors, and a value for each, which is a count for single words and a count on a
-logarithmic scale for pairs and triples. A triple lies in the shard of its first two words, whose
-entry points to it. Documents are scored in groups. A group asks the shards once for each
-n-gram it has, however often it occurs, so a frequent word is one question per group.
+Documents are handled in groups of some megabytes. A group sends each n-gram it has to a shard once,
+however often it occurs, with its count in the texts to learn from. The shard puts the learned
+n-grams of all groups into an Elias-Fano trie: contexts, pointers, successors, and a value for each,
+which is a count for single words and a count on a logarithmic scale for pairs and triples. It looks
+up there what each group sent, and answers with the values alone. A triple lies in the shard of its
+first two words, whose entry points to it.
 
 A word's probability mixes its shares among the successors of the two words before, among those of
 the word before, and among all words. How much each counts is left open: a text's probability is the
@@ -13,6 +14,7 @@ mean over several weights.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,14 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.elias_fano import SUCCESSOR_BITS, Trie
-from chainlens.llm.text import mixed, word_hashes
-from chainlens.session import written
+from chainlens.llm.text import word_hashes
 
 GROUP_BYTES = 6_000_000    # text scored together
-SHARD_BYTES = 16_000_000   # training text to one shard
+SHARD_BYTES = 16_000_000   # text to one shard
 WEIGHTS = (0.05, 0.2, 0.5, 1.0)  # of what fewer words before tell
 _END = word_hashes([b""], 1)[0]  # no word is empty
-_STEPS = 8  # steps of the logarithmic scale for a factor of two
+_KEY_BITS = 2 * SUCCESSOR_BITS
+_KEY = np.uint64((1 << _KEY_BITS) - 1)
+_SPREAD = 0x9E3779B97F4B  # odd, so that multiplying by it can be undone
+#: The smallest count with each value of one byte: eight steps for a factor of two, later two.
+_LEAST = np.r_[0, np.unique(np.ceil(2.0 ** np.r_[0:16:1 / 8, 16:64:1 / 2])), np.inf]
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -47,30 +52,47 @@ def score_texts(docs: DataFrame) -> DataFrame:
                         F.coalesce("learn", F.lit(False)).alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards, groups = size // SHARD_BYTES + 1, size // GROUP_BYTES + 1
-    counts = texts.where("learn").select("text").mapInArrow(
-        lambda x: _count(x, shards), "size int, shard int, keys binary, counts binary, "
-        "runs binary, longer binary, longer_counts binary")
-    model = written(counts.groupBy("size", "shard").applyInArrow(
-        _build, "size int, shard int, tokens long, distinct long, trie binary"), "ngram-model")
-    total = model.where("size = 1").agg(F.sum("tokens"), F.sum("distinct")).first()
-    tokens, distinct = (x or 0 for x in total)
+    words = (texts.where("learn").select("text").mapInArrow(_word_counts, "word long, count long")
+             .groupBy("word").agg(F.sum("count").alias("count")))
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
 
-    grouped = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
-                           .cast("int").alias("part"))
+    grouped = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
+                               .cast("int"))
     asked = grouped.groupBy("part").applyInArrow(
-        lambda x: _ask(x, shards),
-        "part int, size int, shard int, keys binary, runs binary, longer binary")
-    answers = (asked.groupBy("size", "shard")
-               .cogroup(model.select("size", "shard", "trie").groupBy("size", "shard"))
-               .applyInArrow(_answer, "part int, size int, shard int, found binary, longer binary"))
+        lambda x: _ask(x, shards), "part int, size int, shard int, keys binary, counts binary, "
+        "runs binary, longer binary, longer_counts binary")
+    answers = asked.groupBy("size", "shard").applyInArrow(
+        _answer, "part int, size int, shard int, found binary, longer binary")
     return (grouped.groupBy("part").cogroup(answers.groupBy("part"))
-            .applyInArrow(_score(shards, tokens, distinct),
+            .applyInArrow(_score(shards, total, distinct),
                           "doc_id long, n_tokens long, n_known long, base_score double, "
                           "score double")
-            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long")
+            .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long")
                     .alias("train_tokens"), "base_score", "score"))
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and count of each token, summed up over some megabytes of text at a time."""
+    counts, size = Counter(), 0
+    for batch in batches:
+        for text in batch.column("text"):
+            text = text.as_py()
+            counts.update(text.lower().split())
+            counts[b""] += 1
+            size += len(text)
+            if size > GROUP_BYTES:
+                yield _counted(counts)
+                counts, size = Counter(), 0
+    if counts:
+        yield _counted(counts)
+
+
+def _counted(counts: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(word_hashes(counts, len(counts)).view(np.int64)),
+         pa.array(list(counts.values()), pa.int64())], names=["word", "count"])
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts, and how many each text has."""
     parts = []
@@ -80,187 +102,139 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.array([len(x) for x in parts])
 
 
-def _keys(tokens: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Length, shard and key of each token's word and of the pair with the word before. A text
-    follows the end of another, so its first word has the end before it."""
+def _keys(tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Length and key of each token's word and of the pair with the word before. A text follows the
+    end of another, so its first word has the end before it."""
     before = np.append(_END, tokens[:-1])
     shift = np.uint64(64 - SUCCESSOR_BITS)
-    yield 1, mixed(tokens) % np.uint64(shards), tokens >> np.uint64(64 - 2 * SUCCESSOR_BITS)
-    yield (2, mixed(before * np.uint64(3) + tokens) % np.uint64(shards),
-           (before >> shift) << np.uint64(SUCCESSOR_BITS) | tokens >> shift)
+    yield 1, tokens >> np.uint64(64 - _KEY_BITS)
+    yield 2, (before >> shift) << np.uint64(SUCCESSOR_BITS) | tokens >> shift
 
 
-def _distinct(shard: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys by shard: shard, key, place of each input key, count."""
-    both = (shard << np.uint64(2 * SUCCESSOR_BITS)) | keys
-    both, place, count = np.unique(both, return_inverse=True, return_counts=True)
-    return (both >> np.uint64(2 * SUCCESSOR_BITS),
-            both & np.uint64((1 << 2 * SUCCESSOR_BITS) - 1), place, count)
+def _distinct(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, list]:
+    """Distinct keys, spread evenly over their range, the place of each input key among them, and
+    the slice of each shard, which is a part of the range."""
+    spread, place = np.unique(keys * np.uint64(_SPREAD) & _KEY, return_inverse=True)
+    shard = (spread >> np.uint64(_KEY_BITS - 32)) * np.uint64(shards) >> np.uint64(32)
+    starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]])
+    return spread, place, [(int(shard[a]), slice(a, b)) for a, b in
+                           zip(starts, np.r_[starts[1:], len(shard)], strict=True)]
 
 
 def _longer(tokens: np.ndarray, lengths: np.ndarray, place: np.ndarray,
             pairs: int) -> tuple[np.ndarray, ...]:
     """Distinct triples in the order of their first two words, a pair with a place below ``pairs``:
-    where each pair's begin, successor, count, and for all tokens but the first of each text its
-    position and the place of its triple."""
+    where each pair's begin, successor, and for all tokens but the first of each text its position
+    and the place of its triple."""
     inner = np.ones(len(tokens), bool)
     inner[np.r_[0, np.cumsum(lengths)[:-1]]] = False
     at = np.flatnonzero(inner)
     keys = (place[at - 1].astype(np.uint64) << np.uint64(SUCCESSOR_BITS)
             | tokens[at] >> np.uint64(64 - SUCCESSOR_BITS))
-    keys, found, count = np.unique(keys, return_inverse=True, return_counts=True)
+    keys, found = np.unique(keys, return_inverse=True)
     starts = np.searchsorted(keys, np.arange(pairs + 1, dtype=np.uint64) << np.uint64(SUCCESSOR_BITS))
-    return starts, keys & np.uint64((1 << SUCCESSOR_BITS) - 1), count, at, found
-
-
-def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
-    starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]])
-    for a, b in zip(starts, np.r_[starts[1:], len(shard)], strict=True):
-        yield int(shard[a]), slice(a, b)
-
-
-def _packed(keys: np.ndarray) -> bytes:
-    """Keys in six bytes each."""
-    return keys.astype("<u8").view("<u2").reshape(-1, 4)[:, :3].tobytes()
+    return starts, keys & np.uint64((1 << SUCCESSOR_BITS) - 1), at, found
 
 
 def _squeezed(values: np.ndarray) -> bytes:
-    """Numbers that are mostly small, compressed, behind their length in bytes."""
-    raw = values.tobytes()
+    """Numbers that are mostly small, compressed byte by byte, behind their length in bytes."""
+    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _restored(raw: bytes, kind: str) -> np.ndarray:
     size = int.from_bytes(raw[:8], "little")
-    return np.frombuffer(pa.decompress(raw[8:], size, "zstd", asbytes=True) if size else b"", kind)
+    values = np.frombuffer(pa.decompress(raw[8:], size, "zstd", asbytes=True) if size else b"",
+                           np.uint8)
+    return np.ascontiguousarray(values.reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
 
 
-def _packed_longer(starts: np.ndarray, successors: np.ndarray, at: slice) -> tuple[bytes, bytes]:
-    """How many successors each pair of a shard has, and these in three bytes each."""
-    bounds = starts[at.start:at.stop + 1]
-    own = successors[bounds[0]:bounds[-1]].astype("<u4").view(np.uint8).reshape(-1, 4)
-    return _squeezed(np.diff(bounds).astype("<u4")), own[:, :3].tobytes()
+def _packed(spread: np.ndarray) -> bytes:
+    """Rising keys as their differences, which take about four bytes each."""
+    return _squeezed(np.diff(spread, prepend=np.uint64(0)))
 
 
-def _unpacked_longer(runs: bytes, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each successor, which pair of the shard it follows, and itself."""
-    runs = _restored(runs, "<u4")
-    parts = np.pad(np.frombuffer(raw, np.uint8).reshape(-1, 3), ((0, 0), (0, 1)))
-    return np.repeat(np.arange(len(runs)), runs), parts.view("<u4")[:, 0].astype(np.uint64)
+def _unpacked(raw: bytes) -> np.ndarray:
+    """The keys as they were before they were spread."""
+    return np.cumsum(_restored(raw, "<u8")) * np.uint64(pow(_SPREAD, -1, 1 << _KEY_BITS)) & _KEY
 
 
-def _unpacked(raw: bytes) -> np.ndarray:
-    parts = np.frombuffer(raw, "<u2").reshape(-1, 3)
-    return np.pad(parts, ((0, 0), (0, 1))).view("<u8")[:, 0]
+def _packed_successors(successors: np.ndarray) -> bytes:
+    """Three bytes each."""
+    return successors.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
 
 
-def _count(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all n-grams, summed up over some megabytes of text at a time."""
-    held, size = [], 0
-    for batch in batches:
-        for text in batch.column("text"):
-            held.append(text.as_py())
-            size += len(held[-1])
-            if size > GROUP_BYTES:
-                yield _counted(held, shards)
-                held, size = [], 0
-    if held:
-        yield _counted(held, shards)
+def _unpacked_successors(raw: bytes) -> np.ndarray:
+    parts = np.pad(np.frombuffer(raw, np.uint8).reshape(-1, 3), ((0, 0), (0, 1)))
+    return parts.view("<u4")[:, 0].astype(np.uint64)
 
 
-def _counted(texts: list[bytes], shards: int) -> pa.RecordBatch:
-    rows, (tokens, lengths) = [], _tokens(texts)
-    for size, shard, keys in _keys(tokens, shards):
-        shard, keys, place, count = _distinct(shard, keys)
+def _ask(texts: pa.Table, shards: int) -> pa.Table:
+    """Each n-gram of a group of texts once, with its count in those to learn from."""
+    part, rows = texts["part"][0].as_py(), []
+    tokens, lengths = _tokens(texts["text"].to_pylist())
+    learned = np.repeat(texts["learn"].to_numpy(), lengths)
+    for size, keys in _keys(tokens):
+        keys, place, by_shard = _distinct(keys, shards)
+        counts = np.bincount(place[learned], minlength=len(keys)).astype("<u4")
         if size == 2:
-            starts, successors, longer, *_ = _longer(tokens, lengths, place, len(keys))
-        for s, at in _by_shard(shard):
-            more = (b"", b"", b"") if size == 1 else (
-                *_packed_longer(starts, successors, at),
-                _squeezed(longer[starts[at.start]:starts[at.stop]].astype("<u4")))
-            rows.append((size, s, _packed(keys[at]), _squeezed(count[at].astype("<u4")), *more))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (
-            pa.int32(), pa.int32(), *[pa.binary()] * 5), strict=True)],
-        names=["size", "shard", "keys", "counts", "runs", "longer", "longer_counts"])
+            starts, successors, at, found = _longer(tokens, lengths, place, len(keys))
+            longer = np.bincount(found[learned[at]], minlength=len(successors)).astype("<u4")
+        for shard, own in by_shard:
+            more = (b"", b"", b"")
+            if size == 2:
+                bounds = starts[own.start:own.stop + 1]
+                inside = slice(bounds[0], bounds[-1])
+                more = (_squeezed(np.diff(bounds).astype("<u4")),
+                        _packed_successors(successors[inside]), _squeezed(longer[inside]))
+            rows.append((part, size, shard, _packed(keys[own]), _squeezed(counts[own]), *more))
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (
+        *[pa.int32()] * 3, *[pa.binary()] * 5), strict=True)],
+        names=["part", "size", "shard", "keys", "counts", "runs", "longer", "longer_counts"])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Build the trie of one shard and look up the n-grams of every group, in the order asked."""
+    column = {x: asked[x].to_pylist() for x in asked.column_names}
+    parts = [_unpacked(x) for x in column["keys"]]
+    keys, ends = np.concatenate(parts), np.cumsum([len(x) for x in parts])[:-1]
+    learned, counts = _summed(keys, column["counts"])
+    if column["size"][0] == 1:
+        found = Trie(Trie.build(learned, counts)).find(keys).astype("<u8")
+        longer = [b""] * len(parts)
+    else:
+        runs = np.concatenate([_restored(x, "<u4") for x in column["runs"]])
+        parts = [_unpacked_successors(x) for x in column["longer"]]
+        pair, successors = np.repeat(np.arange(len(keys)), runs), np.concatenate(parts)
+        # Where a triple was learned, so were its first two words.
+        place = np.searchsorted(learned, keys).astype(np.uint64)
+        trie = Trie(Trie.build(learned, _scaled(counts), *_summed(
+            place[pair] << np.uint64(SUCCESSOR_BITS) | successors, column["longer_counts"], _scaled)))
+        places = trie.places(keys)
+        found = trie.value_at(places).astype("u1")
+        longer = [_squeezed(x) for x in np.split(
+            trie.find_longer(places[pair], successors).astype("u1"),
+            np.cumsum([len(x) for x in parts])[:-1])]
+    return pa.table({**{x: asked[x] for x in ("part", "size", "shard")},
+                     "found": pa.array([_squeezed(x) for x in np.split(found, ends)], pa.binary()),
+                     "longer": pa.array(longer, pa.binary())})
 
 
-def _build(rows: pa.Table) -> pa.Table:
-    """The trie of one shard."""
-    parts, size = [_unpacked(x.as_py()) for x in rows["keys"]], rows["size"][0].as_py()
-    keys, counts = _summed(np.concatenate(parts), rows["counts"])
-    if size == 1:
-        trie = Trie.build(keys, counts)
-    else:
-        longer = []
-        for part, runs, raw in zip(parts, rows["runs"], rows["longer"], strict=True):
-            pair, successors = _unpacked_longer(runs.as_py(), raw.as_py())
-            place = np.searchsorted(keys, part).astype(np.uint64)
-            longer.append(place[pair] << np.uint64(SUCCESSOR_BITS) | successors)
-        longer, longer_counts = _summed(np.concatenate(longer), rows["longer_counts"])
-        trie = Trie.build(keys, _scaled(counts), longer, _scaled(longer_counts))
-    return pa.table({
-        "size": pa.array([size], pa.int32()), "shard": rows["shard"][:1].cast(pa.int32()),
-        "tokens": [int(counts.sum())], "distinct": [len(counts)],
-        "trie": pa.array([trie], pa.binary())})
-
-
-def _summed(keys: np.ndarray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with the sums of their counts."""
-    counts = np.concatenate([_restored(x.as_py(), "<u4") for x in counts])
+def _summed(keys: np.ndarray, counts: list[bytes],
+            scale: Callable = lambda x: x) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with a count, and the sums of their counts."""
+    counts = np.concatenate([_restored(x, "<u4") for x in counts])
+    keys, counts = keys[counts > 0], counts[counts > 0]
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    del order
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-    return keys[starts], (
+    return keys[starts], scale(
         np.add.reduceat(counts, starts, dtype=np.uint64) if len(keys) else counts.astype(np.uint64))
 
 
 def _scaled(counts: np.ndarray) -> np.ndarray:
-    """Counts in one byte: 1 for 1, and _STEPS more for twice as many, rounded down."""
-    return np.minimum(255, 1 + _STEPS * np.log2(counts) + 1e-9).astype(np.uint8)
-
-
-def _least(values: np.ndarray) -> np.ndarray:
-    """The smallest count with each scaled value, 0 for 0."""
-    return np.where(values > 0, np.ceil(2.0 ** ((values - 1.0) / _STEPS) - 1e-6), 0)
-
-
-def _ask(texts: pa.Table, shards: int) -> pa.Table:
-    """Each n-gram of a group of texts once."""
-    part, rows = texts["part"][0].as_py(), []
-    tokens, lengths = _tokens(texts["text"].to_pylist())
-    for size, shard, keys in _keys(tokens, shards):
-        shard, keys, place, _ = _distinct(shard, keys)
-        if size == 2:
-            starts, successors, *_ = _longer(tokens, lengths, place, len(keys))
-        rows += [(part, size, s, _packed(keys[at]), *(
-            (b"", b"") if size == 1 else _packed_longer(starts, successors, at)))
-            for s, at in _by_shard(shard)]
-    return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (
-        pa.int32(), pa.int32(), pa.int32(), *[pa.binary()] * 3), strict=True)],
-        names=["part", "size", "shard", "keys", "runs", "longer"])
-
-
-def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-    """Values for the n-grams of all groups that ask one shard, in the order asked."""
-    trie = Trie(model["trie"][0].as_py()) if len(model) else None
-    found, longer = [], []
-    for keys, size, runs, raw in zip(*(asked[x] for x in ("keys", "size", "runs", "longer")),
-                                     strict=True):
-        keys, kind = _unpacked(keys.as_py()), "<u8" if size.as_py() == 1 else "u1"
-        pair, successors = (_unpacked_longer(runs.as_py(), raw.as_py()) if size.as_py() == 2
-                            else (np.empty(0, int), np.empty(0, np.uint64)))
-        if trie is None:
-            found.append(np.zeros(len(keys), kind).tobytes())
-            longer.append(_squeezed(np.zeros(len(successors), "u1")))
-        else:
-            places = trie.places(keys)
-            found.append(trie.value_at(places).astype(kind).tobytes())
-            longer.append(_squeezed(
-                trie.find_longer(places[pair], successors).astype("u1")))
-    return pa.table({**{x: asked[x] for x in ("part", "size", "shard")},
-                     "found": pa.array(found, pa.binary()), "longer": pa.array(longer, pa.binary())})
+    """Counts in one byte, rounded down to the steps of a logarithmic scale."""
+    return (np.searchsorted(_LEAST, counts, side="right") - 1).astype(np.uint8)
 
 
 def _score(shards: int, total: int, distinct: int) -> Callable:
@@ -268,18 +242,18 @@ def _score(shards: int, total: int, distinct: int) -> Callable:
         tokens, lengths = _tokens(texts["text"].to_pylist())
         known = {(x["size"], x["shard"]): (x["found"], x["longer"]) for x in answers.to_pylist()}
         values = []
-        for size, shard, keys in _keys(tokens, shards):
-            shard, keys, place, _ = _distinct(shard, keys)
-            own = [known[size, s] for s, _ in _by_shard(shard)]
-            values.append(np.frombuffer(b"".join(x for x, _ in own),
-                                        "<u8" if size == 1 else "u1")[place])
+        for size, keys in _keys(tokens):
+            keys, place, by_shard = _distinct(keys, shards)
+            own = [known[size, shard] for shard, _ in by_shard]
+            values.append(np.concatenate([_restored(x, "<u8" if size == 1 else "u1")
+                                          for x, _ in own])[place])
         *_, at, found = _longer(tokens, lengths, place, len(keys))
         triples = np.zeros(len(tokens))
-        triples[at] = _least(np.concatenate([_restored(x, "u1") for _, x in own])[found])
-        count, pairs = values[0].astype(float), _least(values[1])
+        triples[at] = _LEAST[np.concatenate([_restored(x, "u1") for _, x in own])[found]]
+        count, pairs = values[0].astype(float), _LEAST[values[1]]
         # The largest count with the value of the two words before: shares add up to 1 at most.
         context = np.zeros(len(tokens))
-        context[at] = np.where(pairs > 0, np.ceil(2.0 ** (values[1] / _STEPS) - 1e-6) - 1, 0)[at - 1]
+        context[at] = np.where(pairs > 0, _LEAST[values[1].astype(int) + 1] - 1, 0)[at - 1]
         starts = np.r_[0, np.cumsum(lengths)[:-1]]
         # What stands before a text's first token is an end, as often as there are ends.
         before = np.r_[0.0, count[:-1]]
