@@ -26,7 +26,7 @@ from chainlens.llm.elias_fano import SUCCESSOR_BITS, Trie
 from chainlens.llm.text import word_hashes
 
 GROUP_BYTES = 6_000_000    # text scored together
-SHARD_BYTES = 16_000_000   # text to one shard
+SHARD_BYTES = 10_000_000   # text to one shard
 WEIGHTS = (0.05, 0.2, 0.5, 1.0)  # of what fewer words before tell
 _END = word_hashes([b""], 1)[0]  # no word is empty
 _KEY_BITS = 2 * SUCCESSOR_BITS
