@@ -30,10 +30,12 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
 
     Only documents that lose a line have a row. ``version`` is ``hash(text)``: rows that share a
     doc_id but not a text have bitmaps of their own and count as one document. Rows without a
-    doc_id take no part. Null and empty texts have one empty line, which is never dropped.
+    doc_id take no part. Null and empty texts have one empty line, which is never dropped. Invalid
+    UTF-8 counts as the replacement character U+FFFD.
     """
     lines = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", F.hash("text").alias("version"), F.col("text").cast("binary"))
+             .select("doc_id", F.hash("text").alias("version"),
+                     F.make_valid_utf8("text").cast("binary").alias("text"))
              .mapInArrow(lambda x: _long_lines(x, min_chars),
                          "key long, doc_id long, version int, pos int"))
     dropped = repeated_rows(lines, min_docs, True, "line-repeats")
@@ -65,10 +67,11 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
     """Apply ``line_keep_bitmaps``: row, n_lines, n_dropped.
 
     ``row`` is a struct of all columns of ``docs``, whatever their names, with what is left of the
-    text in ``text``. Every row of ``docs`` has a row here; a null text becomes an empty one.
+    text in ``text``. Every row of ``docs`` has a row here; a null text becomes an empty one, and
+    invalid UTF-8 in it becomes U+FFFD.
     """
     bitmaps = line_keep_bitmaps(docs, min_chars, min_docs)
-    text = F.coalesce("row.text", F.lit(""))
+    text = F.coalesce(F.make_valid_utf8("row.text"), F.lit(""))
     kept = F.filter("lines", lambda x, i: F.coalesce(F.get("bits", i), F.lit(True)))
     return (docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
             .join(bitmaps, ["doc_id", "version"], "left")

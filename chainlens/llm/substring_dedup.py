@@ -33,12 +33,13 @@ def dedup_substrings(docs: DataFrame, window: int = 35) -> DataFrame:
     judged on the input texts.
 
     Every row of ``docs`` has a row here. Null and empty texts have no words. Repeated rows repeat
-    each other's windows. Rows without a doc_id take no part and keep all words.
+    each other's windows. Rows without a doc_id take no part and keep all words. Invalid UTF-8
+    becomes the replacement character U+FFFD.
     """
     if window < PERIOD + 4:
         raise ValueError(f"a window needs at least {PERIOD + 4} words")
     texts = docs.select("doc_id", F.hash("text").alias("version"),
-                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+                        F.coalesce(F.make_valid_utf8("text"), F.lit("")).cast("binary").alias("text"))
     known = texts.where("doc_id is not null")
     anchors = known.mapInArrow(_each(lambda h, _: _anchors(h, window)), _ROWS)
     shared = _positions(repeated_rows(anchors, 2, False, "anchor-repeats"))

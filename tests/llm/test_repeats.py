@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens.llm import repeats
 from chainlens.llm.line_dedup import dedup_lines
@@ -112,3 +113,18 @@ def test_repeated_passages_equal_brute_force(documents):
 def test_empty_tables(documents):
     assert dedup_lines(documents([])).count() == 0
     assert dedup_substrings(documents([])).count() == 0
+
+
+def test_invalid_utf8_becomes_the_replacement_character(spark):
+    """The broken bytes are made up for the test."""
+    line = b"\xff" + LONG.encode() + b" \xe2\x82"
+    words = b" ".join(b"word%d\xff" % i for i in range(40))
+    rows = [(i, b"own %d \xc3\n%s\n%s" % (i, line, words)) for i in range(5)]
+    docs = (spark.createDataFrame(rows, "doc_id long, raw binary")
+            .select("doc_id", F.col("raw").cast("string").alias("text")))
+    found = {r.row.doc_id: r for r in dedup_lines(docs).collect()}
+    assert [found[i].n_dropped for i in range(5)] == [2, 2, 2, 2, 0]
+    assert found[0].row.text == "own 0 �"
+    assert found[4].row.text == rows[4][1].decode(errors="replace")
+    left = {r.doc_id: r for r in dedup_substrings(docs).collect()}
+    assert left[3].text == "own 3" and left[3].n_removed == left[3].n_words - 2
