@@ -252,7 +252,8 @@ def knn_training_blocks(train: DataFrame, features: tuple[str, ...] | list[str],
 def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataFrame,
                       subsets: list[tuple[str, ...]], k: int, weights: str = "distance",
                       block_rows: int = KNN_BLOCK_ROWS,
-                      votes: list[tuple[int, str]] | None = None, query_rows: int | None = None) -> DataFrame:
+                      votes: list[tuple[int, str]] | None = None, query_rows: int | None = None,
+                      within: tuple[str, ...] = ()) -> DataFrame:
     """(subset, address, probability): kNN vote of every scaled query row for each feature subset.
 
     With ``votes`` (a list of (k, weighting) settings) the result is
@@ -265,13 +266,15 @@ def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataF
     (subset, query row) keeps the overall k nearest.  No task holds more than
     two blocks, and no row passes through the driver.  Scoring several subsets
     in one pass serves feature selection.  ``query_rows``: their number, if known.
+    Rows meet only training rows with equal values in the columns ``within``,
+    such as the fold that an address is held out in.
     """
     settings = votes or [(k, weights)]
     if any(w not in ("distance", "uniform") for _, w in settings):
         raise ValueError(f"unknown kNN weighting in {settings!r}")
     k = max(kk for kk, _ in settings)
     columns = list(dict.fromkeys(c for subset in subsets for c in subset))
-    query = query.select("address", *columns).dropDuplicates(["address"])
+    query = query.select("address", *within, *columns).dropDuplicates(["address"])
     n_query_blocks = max(1, math.ceil((query.count() if query_rows is None else query_rows) / block_rows))
 
     def nearest(train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
@@ -306,8 +309,8 @@ def knn_probabilities(train_blocks: DataFrame, n_train_blocks: int, query: DataF
     query_rep = (query.withColumn("qb", F.pmod(F.xxhash64("address"), F.lit(n_query_blocks)).cast("int"))
                  .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(n_train_blocks - 1)))))
     train_rep = train_blocks.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-    candidates = (train_rep.groupBy("tb", "qb")
-                  .cogroup(query_rep.groupBy("tb", "qb"))
+    candidates = (train_rep.groupBy("tb", "qb", *within)
+                  .cogroup(query_rep.groupBy("tb", "qb", *within))
                   .applyInPandas(nearest, schema))
     rank = F.row_number().over(Window.partitionBy("subset", "address").orderBy("distance", "t_address"))
     top = candidates.withColumn("_rank", rank).where(F.col("_rank") <= k)

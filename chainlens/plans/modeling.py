@@ -518,34 +518,36 @@ def knn_candidate_f1(rows_with_folds: DataFrame, chosen: tuple[str, ...], candid
                      fitted: dict | None = None) -> list[float]:
     """Mean held-out F1 of the kNN preset on ``chosen`` + each candidate, all candidates at once.
 
-    Per fold the scaled training blocks are built once and one block-pair pass
-    scores every candidate subset; one grouped aggregate counts their
-    confusions.  Same numbers as fitting each subset on its own.  ``fitted``
-    keeps the blocks for further calls over the same rows and features.
+    The scaled training blocks and held-out rows of every fold are built once;
+    one block-pair pass over all folds scores every candidate subset, and one
+    grouped aggregate counts their confusions.  Same numbers as fitting each
+    subset on its own.  ``fitted`` keeps the blocks for further calls over the
+    same rows and features.
     """
     preset = PRESETS["knn"]
     pool = sorted({*chosen, *candidates})
     fitted = {} if fitted is None else fitted
-    subsets = [(*chosen, cand) for cand in candidates]
-
-    def score(k: int) -> DataFrame:
-        if k not in fitted:
-            fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
-            expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
-            stats = prep.scaler_stats(expanded, pool)
-            blocks, _, n_blocks = knn_training_blocks(expanded, pool, stats)
-            held = written(prep.apply_scaling(rows_with_folds.where(F.col("fold") == k)
-                                              .select("address", TARGET, *pool), stats), "held-out")
-            fitted[k] = blocks, n_blocks, held, held.count()
-        blocks, n_blocks, held, count = fitted[k]
-        probs = knn_probabilities(blocks, n_blocks, held, subsets, preset["k"], preset.get("weights", "distance"),
-                                  query_rows=count)
-        return (probs.join(held.select("address", TARGET).dropDuplicates(["address"]), "address", "inner")
-                .select(F.lit(k).alias("fold"), F.col("subset").alias("candidate"), TARGET,
-                        (F.col("probability") > 0.5).cast("int").alias("prediction")))
 
-    folds = reduce(DataFrame.unionByName, parallel_map(score, range(n_folds), n_folds))
-    return _mean_f1(folds, len(candidates), n_folds)
+    def prepare(k: int) -> tuple[DataFrame, DataFrame, int]:
+        fit_rows = rows_with_folds.where(F.col("fold") != k).drop("fold")
+        expanded = prep.expand_copies(fit_rows, oversampling_copies(fit_rows, seed))
+        stats = prep.scaler_stats(expanded, pool)
+        blocks, _, n_blocks = knn_training_blocks(expanded, pool, stats)
+        held = prep.apply_scaling(rows_with_folds.where(F.col("fold") == k).select("address", TARGET, *pool), stats)
+        return blocks.withColumn("fold", F.lit(k)), held.withColumn("fold", F.lit(k)), n_blocks
+
+    if not fitted:
+        blocks, held, n_blocks = zip(*parallel_map(prepare, range(n_folds), n_folds))
+        held = written(reduce(DataFrame.unionByName, held), "held-out")
+        fitted |= {"blocks": written(reduce(DataFrame.unionByName, blocks), "knn-blocks"), "held": held,
+                   "n_blocks": max(n_blocks), "count": held.count()}
+    held = fitted["held"]
+    probs = knn_probabilities(fitted["blocks"], fitted["n_blocks"], held, [(*chosen, cand) for cand in candidates],
+                              preset["k"], preset.get("weights", "distance"), query_rows=fitted["count"],
+                              within=("fold",))
+    return _mean_f1(probs.join(held.select("address", "fold", TARGET).dropDuplicates(["address"]), "address")
+                    .select("fold", F.col("subset").alias("candidate"), TARGET,
+                            (F.col("probability") > 0.5).cast("int").alias("prediction")), len(candidates), n_folds)
 
 
 def _mean_f1(predictions: DataFrame, candidates: int, n_folds: int) -> list[float]:
