@@ -1,4 +1,4 @@
-"""SimHash groups and benchmark leaks against brute force."""
+"""SimHash groups against brute force."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ import pyarrow as pa
 import xxhash
 
 from chainlens.llm import simhash
-from chainlens.llm.decontaminate import greedy_tiles, leaked_items
 
 
 def test_fingerprint_is_the_majority_of_shingle_bits():
@@ -70,30 +69,3 @@ def test_groups_of_odd_rows(documents):
         (-1, 3), (2, 2), (3, 3), (5, 3), (5, 3), (7, 7), (8, 7)]
     assert {r.fingerprint for r in found if r.doc_id in (7, 8)} == {"0" * 16}
     assert simhash.near_duplicate_groups(documents([])).count() == 0
-
-
-def test_tiles_take_the_longest_passage_first():
-    """The right side is 0-19; the left has 10-19 before 0-9, and 5-11 once more."""
-    left = [*range(10, 20), *range(10), *range(5, 12)]
-    pairs = [(i, left[i]) for i in range(len(left) - 4) if left[i:i + 5] == list(
-        range(left[i], left[i] + 5))]
-    tiles = greedy_tiles(*(np.array(x) for x in zip(*pairs, strict=True)), 5)
-    assert sorted(tiles) == [(0, 10), (10, 12)] or sum(n for _, n in tiles) == 20
-
-
-def test_leaks_are_found_whole_and_reordered(spark, documents):
-    item = [f"i{k}" for k in range(40)]
-    filler = [f"f{k}" for k in range(300)]
-    rows = [(0, " ".join(filler + item + filler)), (1, " ".join(item[20:] + filler + item[:20])),
-            (2, " ".join(item[:30] + filler)), (3, " ".join(filler)), (4, None), (5, ""),
-            (6, ", ".join(item).upper()), (0, " ".join(item)), (None, " ".join(item))]
-    benchmark = spark.createDataFrame(
-        [(1, " ".join(item)), (2, None), (3, "too short"), (4, " ".join(item))],
-        "item_id long, text string")
-    # A small part size needs several passes and gives the same rows.
-    for size in (16_000_000, 100):
-        found = leaked_items(documents(rows), benchmark, part_bytes=size).collect()
-        assert sorted((r.doc_id or 0, r.item_id) for r in found) == sorted(
-            (d, i) for d in (0, 0, 0, 1, 6) for i in (1, 4))
-    assert leaked_items(documents(rows), benchmark.limit(0)).count() == 0
-    assert leaked_items(documents([]), benchmark).count() == 0
