@@ -21,8 +21,9 @@ from chainlens.llm.simhash import near_duplicate_groups
 from chainlens.llm.text import read_table
 from chainlens.session import written
 
-#: Documents whose likeliest language is less probable than this are in none that the model knows.
-LEAST_PROBABLE = 0.3
+#: How sure the model must be of a document's language: 0 is even odds among all languages it knows,
+#: 1 is certainty. Less sure documents are in none of them.
+LEAST_CERTAIN = 0.3
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +32,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_of(F.col("text"), model)
-    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= LEAST_PROBABLE))
+    found, even = language_of(F.col("text"), model), 1 / len(model.languages)
+    least = even + LEAST_CERTAIN * (1 - even) - 1e-6  # the only known language has about 1
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))
 
 
 def dedup_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
