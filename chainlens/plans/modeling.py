@@ -39,7 +39,7 @@ from chainlens.ml.models import (
 from chainlens.ml.tree_grid import score_models
 from chainlens.operators.feature_table import FEATURES, TARGET
 from chainlens.plans.features import feature_table
-from chainlens.session import checkpoint_root, work_folder, written
+from chainlens.session import checkpoint_root, work_folder, work_root, written
 from chainlens.sources.tables import input_version
 
 _WRITTEN: dict[tuple, str] = {}
@@ -47,7 +47,7 @@ _WRITTEN: dict[tuple, str] = {}
 
 def clean_features(spark: SparkSession, folder: str, period: int = 1, population: str = "selected") -> DataFrame:
     """Cleaned feature table of a period (written once per session, and again if its input changes)."""
-    key = (id(spark), folder, input_version(spark, folder), period, population)
+    key = (work_root(spark), folder, input_version(spark, folder), period, population)
     if key not in _WRITTEN:
         path = work_folder(spark, f"clean_features_p{period}")
         prep.clean_features(feature_table(spark, folder, period, population)).write.mode("overwrite").parquet(path)
@@ -56,7 +56,7 @@ def clean_features(spark: SparkSession, folder: str, period: int = 1, population
 
 
 def _split(spark: SparkSession, folder: str, period: int, seed: int) -> DataFrame:
-    key = (id(spark), folder, input_version(spark, folder), period, "split", seed)
+    key = (work_root(spark), folder, input_version(spark, folder), period, "split", seed)
     if key not in _WRITTEN:
         path = work_folder(spark, f"split_p{period}")
         prep.stratified_split(clean_features(spark, folder, period), seed).write.mode("overwrite").parquet(path)

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew joins),
 # UTC as session zone (only used for display; all day arithmetic is on epoch
-# seconds) and ANSI arithmetic.
+# seconds), and checkpoints that go when nothing refers to them any more.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_RUN_FOLDER = "chainlens.run.folder"
+
 
 def build_session(app_name: str = "chainlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -54,10 +59,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def work_root(spark: SparkSession) -> str:
+    """Where the session's intermediate tables lie: the checkpoint folder, or that of its run."""
+    return spark.conf.get(_RUN_FOLDER, None) or checkpoint_root(spark).rstrip("/")
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for the tables one run writes."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session with the same settings, whose intermediate tables are deleted at the end.
+
+    Store what is needed of them before; tables that other sessions wrote stay.
+    """
+    own, folder = spark.newSession(), work_folder(spark, "run")
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set(_RUN_FOLDER, folder)
+    try:
+        yield own
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

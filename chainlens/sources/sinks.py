@@ -8,9 +8,13 @@ as many part files in parallel; nothing is funnelled into a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from chainlens.session import temporary_tables
+
 FORMATS = ("parquet", "csv", "json")
 # Text is kept as it is: no trimming of leading or trailing blanks, and a null
 # is written as \N so that it stays apart from an empty string.
@@ -25,8 +29,9 @@ def _check(fmt: str) -> None:
         raise ValueError(f"unknown table format {fmt!r}; expected one of {FORMATS}")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path`` as Parquet, ``;``-separated CSV with header, or JSON records."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``path`` as Parquet, ``;``-separated CSV with header, or JSON records. What
+    lies there already is replaced only if ``mode`` says so."""
     _check(fmt)
     writer = df.write.mode(mode)
     if fmt == "parquet":
@@ -53,3 +58,17 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "pa
     """Write ``df`` once and return the stored table (lineage ends at the files)."""
     write_table(df, path, fmt)
     return read_written(spark, path, fmt, df.schema)
+
+
+def store_result(spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], folder: str,
+                 output: str, fmt: str = "parquet") -> DataFrame:
+    """Run ``query`` on the tables of ``folder`` and keep nothing but its result, at ``output``.
+
+    The tables that the query writes on its way are deleted, also if it fails. ``output`` must not
+    exist yet.
+    """
+    with temporary_tables(spark) as own:
+        result = query(own, folder)
+        schema = result.schema
+        write_table(result, output, fmt)
+    return read_written(spark, output, fmt, schema)
