@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from chainlens.operators.network import repeated_pairs
+from chainlens.plans.features import feature_table
 
 
 def test_each_repeated_pair_is_counted_once(spark):
@@ -13,3 +14,8 @@ def test_each_repeated_pair_is_counted_once(spark):
     assert [tuple(r) for r in repeated_pairs(rows, rows, True).collect()] == [(1, 2, 2, 1, 0)]
     own = rows.where("member = 2")
     assert [tuple(r) for r in repeated_pairs(own, rows, False).collect()] == [(2, 1, 2, 1, 0)]
+
+
+def test_feature_passes_read_stored_ledger_rows(spark, sf0001):
+    files = feature_table(spark, sf0001, 1, "all").inputFiles()
+    assert files and not any("tx_in.parquet" in f or "tx_out.parquet" in f for f in files)
