@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.operators.components import connected_components
@@ -19,17 +19,20 @@ def wallet_clusters(tx_in: DataFrame, tx_out: DataFrame, illicit: DataFrame) ->
     """
     paid = tx_out.where("address is not null").select(
         F.col("txid").alias("hashPrevOut"), F.col("indexOut").alias("indexPrevOut"), "address")
+    beside = F.min("address").over(Window.partitionBy("txid"))
     spent = written(tx_in.select("txid", "hashPrevOut", "indexPrevOut")
-                    .join(paid, ["hashPrevOut", "indexPrevOut"]).select("txid", "address").distinct(),
-                    "spending_addresses")
-    first = spent.groupBy("txid").agg(F.min("address").alias("other"))
-    links = (spent.join(first, "txid").where(F.col("address") != F.col("other"))
-             .select(F.col("address").alias("node"), "other").distinct())
-    components = connected_components(links).select(F.col("node").alias("address"), "component")
+                    .join(paid, ["hashPrevOut", "indexPrevOut"])
+                    .select("address", beside.alias("other")).distinct(), "spending_addresses", "zstd")
+    # Links are followed by number: that moves far less than addresses do.
+    numbers = written(spent.select("address").distinct().withColumn("node", F.monotonically_increasing_id()),
+                      "wallet_numbers", "zstd")
+    links = (spent.where(F.col("address") != F.col("other")).join(numbers, "address")
+             .join(numbers.select(F.col("address").alias("other"), F.col("node").alias("first")), "other")
+             .select("node", F.col("first").alias("other")))
     members = written(
-        spent.select("address").distinct().join(components, "address", "left")
+        numbers.join(connected_components(links), "node", "left")
         .join(illicit.select("address").distinct().withColumn("listed", F.lit(1)), "address", "left")
-        .select("address", F.coalesce("component", "address").alias("wallet"), "listed"), "wallets")
-    totals = members.groupBy("wallet").agg(F.count(F.lit(1)).alias("n_addresses"),
+        .select("address", F.coalesce("component", "node").alias("number"), "listed"), "wallets", "zstd")
+    totals = members.groupBy("number").agg(F.min("address").alias("wallet"), F.count(F.lit(1)).alias("n_addresses"),
                                            F.count("listed").alias("n_illicit"))
-    return members.join(totals, "wallet").select("address", "wallet", "n_addresses", "n_illicit")
+    return members.join(totals, "number").select("address", "wallet", "n_addresses", "n_illicit")

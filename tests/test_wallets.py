@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+from chainlens.operators import wallets
+from chainlens.operators.components import connected_components
 from chainlens.plans import preparation
 from chainlens.sources.reference_lists import read_illicit_addresses
 from chainlens.sources.tables import read_table
@@ -30,3 +32,16 @@ def test_wallets_equal_a_plain_search(spark, sf0001):
     found = {tuple(r) for r in preparation.wallet_clusters(spark, sf0001).collect()}
     assert found == {(a, w, sizes[w], listed[w]) for a, w in wallet.items()}
     assert len(sizes) < len(wallet)
+
+
+def test_links_are_followed_by_number(spark, sf0001, monkeypatch):
+    """Every round moves all links, so they hold no addresses."""
+    types = []
+
+    def watched(links):
+        types.extend(t for _, t in links.dtypes)
+        return connected_components(links)
+
+    monkeypatch.setattr(wallets, "connected_components", watched)
+    preparation.wallet_clusters(spark, sf0001)
+    assert types == ["bigint", "bigint"]
