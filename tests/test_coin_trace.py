@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from chainlens.operators import coin_trace
 from chainlens.plans import preparation
+from chainlens.session import written
 from chainlens.sources.reference_lists import read_illicit_addresses
 from chainlens.sources.tables import read_table
 
@@ -42,3 +44,16 @@ def test_trace_equals_a_plain_search(spark, sf0001):
         assert (row.distance, row.n_outputs) == (least, count)
         assert row.value_btc == pytest.approx(value / 1e8)
     assert max(r.distance for r in found.values()) > 1
+
+
+def test_payments_are_followed_by_number(spark, sf0001, monkeypatch):
+    """Every step reads all payments, so they hold no hashes."""
+    types = {}
+
+    def watched(df, name, *rest):
+        types[name] = {t for _, t in df.dtypes}
+        return written(df, name, *rest)
+
+    monkeypatch.setattr(coin_trace, "written", watched, raising=False)
+    preparation.illicit_coin_trace(spark, sf0001)
+    assert types["payments"] == {"bigint", "boolean"}
