@@ -16,6 +16,7 @@ from datetime import date
 
 import pytest
 
+from chainlens.operators.ledger import read_ledger_rows
 from chainlens.plans import features, preparation
 from tests.ledger_builder import DAY, T0, Ledger
 
@@ -161,3 +162,11 @@ def test_feature_table_of_selection(spark, folder):
     assert {"A", "C"} <= set(table)
     assert all(r["illicit"] == 1 for a, r in table.items() if a in ("A", "C"))
     assert len(next(iter(table.values()))) == 62
+
+
+def test_outputs_are_read_once(spark, sf0001):
+    """Outputs of the first period and those that its inputs spend are the same rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused
+    plan = read_ledger_rows(session, sf0001, 1)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "indexOut" in line for line in plan.splitlines()) == 1
