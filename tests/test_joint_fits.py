@@ -55,6 +55,43 @@ def test_block_size_does_not_change_the_trees(folds, monkeypatch):
     assert scores() == pytest.approx(whole)
 
 
+def _block(count: int) -> tuple[tree_grid.Rows, np.ndarray]:
+    """Made-up rows of three features; the first tells the classes apart."""
+    rng = np.random.default_rng(5)
+    label = (np.arange(count) % 3 == 0).astype(float)
+    cuts = [np.arange(0.1, 1, 0.1)] * 3
+    values = np.c_[0.8 * label + 0.1 * rng.random(count), rng.random((count, 2))]
+    return (tree_grid.Rows(tree_grid.bins_of(values, cuts), label, np.ones((count, 1)),
+                           np.arange(count, dtype=np.uint64), np.arange(count)), np.array([0, 10, 20, 30]))
+
+
+def test_nodes_that_no_split_improves_are_not_searched(monkeypatch):
+    rows, starts = _block(60)
+    searched, histogram = [], tree_grid.Rows.histogram
+
+    def counted(self, nodes, *rest):
+        searched.append(len(nodes))
+        return histogram(self, nodes, *rest)
+
+    monkeypatch.setattr(tree_grid.Rows, "histogram", counted)
+    tree_grid.grow_all(rows, {0: TreeModel("forest", 1, 5)}, [0], starts)
+    assert searched == [1]
+    assert rows.read[0, 0].tolist() == rows.label.tolist()
+
+
+def test_histograms_taken_from_each_other_give_the_same_trees(monkeypatch):
+    model = TreeModel("boosted", 6, 4, rate=0.3, l1=0.1, l2=0.3)
+    found = []
+    for kept in (0, 2048):
+        monkeypatch.setattr(tree_grid, "_KEPT", kept)
+        rows, starts = _block(300)
+        rows.label = np.where(np.arange(300) % 7 == 0, 1 - rows.label, rows.label)
+        tree_grid.grow_all(rows, {0: model}, [0], starts)
+        found.append(rows.read[0, 0])
+    assert len(set(found[0].round(9))) > 10
+    assert found[1] == pytest.approx(found[0], abs=1e-9)
+
+
 def test_shorter_models_are_read_from_longer_runs(folds):
     models = [TreeModel("stumps", 2, 1), TreeModel("stumps", 6, 1), TreeModel("forest", 2, 2, 9),
               TreeModel("forest", 4, 5, 9)]
