@@ -92,6 +92,19 @@ def test_histograms_taken_from_each_other_give_the_same_trees(monkeypatch):
     assert found[1] == pytest.approx(found[0], abs=1e-9)
 
 
+def test_only_the_asked_trees_are_grown(folds, monkeypatch):
+    asked, score = [], modeling.score_models
+
+    def noted(table, models, *rest, **named):
+        asked.extend(m.kind for m in models)
+        return score(table, models, *rest, **named)
+
+    monkeypatch.setattr(modeling, "score_models", noted)
+    monkeypatch.setattr(folds, "_probabilities", {})
+    assert folds.out_of_fold(("decision_tree",)).count() == 120
+    assert asked == ["forest"]
+
+
 def test_shorter_models_are_read_from_longer_runs(folds):
     models = [TreeModel("stumps", 2, 1), TreeModel("stumps", 6, 1), TreeModel("forest", 2, 2, 9),
               TreeModel("forest", 4, 5, 9)]
