@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from chainlens.operators.ledger import read_ledger_rows
 from chainlens.operators.network import counterparty_counts, repeated_pairs, repeats_of_seldom
-from chainlens.plans.features import feature_table
+from chainlens.plans.features import feature_table, stored_rows
 
 
 def test_each_repeated_pair_is_counted_once(spark):
@@ -42,3 +43,9 @@ def test_counterparties_do_not_depend_on_who_counts_as_frequent(spark):
         assert got == want
         got = {r["address"]: r["count_addresses"] for r in counterparty_counts(grain, some, often=often).collect()}
         assert got == {a: want[a] for a in ("hot", "a1", "bb2")}
+
+
+def test_ledger_rows_are_resolved_once(spark, sf0001):
+    first = stored_rows(spark, sf0001, 1)
+    assert sorted(first.inputFiles()) == sorted(stored_rows(spark, sf0001, 1).inputFiles())
+    assert first.count() == read_ledger_rows(spark, sf0001, 1).count()
