@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from chainlens.operators.address_features import time_gap_stats
 from chainlens.operators.feature_profile import feature_profile
 
 
@@ -30,3 +31,15 @@ def test_profile_equals_pandas(spark):
 
 def test_empty_table_has_no_profile(spark):
     assert feature_profile(spark.createDataFrame([], "illicit int, x double"), ("x",), "illicit").isEmpty()
+
+
+def test_rows_move_to_their_time_bucket_before_they_are_doubled(spark):
+    # Made-up ledger rows: two payments an hour apart, and one input between them.
+    rows = spark.createDataFrame([("a", 0, "out"), ("a", 3600, "out"), ("a", 1800, "in"), ("b", 60, "in")],
+                                 "address string, t long, side string")
+    gaps = time_gap_stats(rows)
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("RepartitionByExpression")
+    found = {r["address"]: r for r in gaps.collect()}
+    assert found["a"]["mean_time_diff_transaction"] == 30 and found["a"]["mean_time_diff_transaction_receiver"] == 60
+    assert found["b"]["mean_time_diff_transaction"] is None
